@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import growth, masked_pair, month_label, pearson, running, safe_div, series
+from ..functions import NOISE, growth, month_label, running, safe_div, series
 
 # The reference window lengths: a "year" of 336 trading rows and its twelfth.
 YEAR_ROWS = 336
@@ -52,18 +52,53 @@ def daily_returns(clean: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def up_down_beta_column(n: int = BETA_ROWS) -> Column:
-    """Correlation with the market on up days minus that on down days, over the
-    current and previous ``n - 1`` rows.  Needs ``ret``, ``market_ret`` and ``_rn``.
+def _masked_moments(prefix: str, x: Column, y: Column | None, keep: Column) -> dict[str, Column]:
+    """Per-row terms of the running moment sums of ``x`` (and ``y``) over kept rows.
 
-    Flat market days count in both; rows with a null return are skipped; null for the
-    first ``n - 1`` rows and when either side has under two pairs or no variance.
+    Excluded rows contribute exact zeros, so a window made only of them sums to exactly 0.
     """
-    frame = series().rowsBetween(1 - n, 0)
-    mret = F.col("market_ret")
-    up_x, up_y = masked_pair("ret", "market_ret", mret >= 0)
-    dn_x, dn_y = masked_pair("ret", "market_ret", mret <= 0)
-    return F.when(F.col("_rn") >= n, pearson(up_x, up_y, frame) - pearson(dn_x, dn_y, frame))
+    k = F.coalesce(keep, F.lit(False))
+    xv = F.when(k, x).otherwise(F.lit(0.0))
+    terms = {f"{prefix}_n": F.when(k, F.lit(1.0)).otherwise(F.lit(0.0)), f"{prefix}_x": xv, f"{prefix}_xx": xv * xv}
+    if y is not None:
+        yv = F.when(k, y).otherwise(F.lit(0.0))
+        terms.update({f"{prefix}_y": yv, f"{prefix}_yy": yv * yv, f"{prefix}_xy": xv * yv})
+    return terms
+
+
+def _running_sums(df: DataFrame, terms: dict[str, Column]) -> DataFrame:
+    """Add the running sum of every term over the symbol's rows in date order."""
+    acc = running(series())
+    return df.select("*", *[F.sum(t).over(acc).alias(name) for name, t in terms.items()])
+
+
+def _trailing(df: DataFrame, names: list[str], n: int) -> DataFrame:
+    """Replace running sums by sums over the current and previous ``n - 1`` rows.
+
+    A trailing sum is the running sum minus the running sum ``n`` rows earlier: one
+    ``lag`` per row instead of re-aggregating the whole frame on every row, so the cost
+    is linear in the history, not in history times window length.
+    """
+    ts = series()
+    return df.withColumns({c: F.col(c) - F.lag(c, n, 0.0).over(ts) for c in names})
+
+
+def _sd(n: Column, s: Column, ss: Column) -> Column:
+    """Sample standard deviation from count, sum and sum of squares."""
+    var = (ss - s * s / n) / (n - F.lit(1.0))
+    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
+def _pearson_sums(prefix: str) -> Column:
+    """Pearson correlation from the trailing moment sums named ``<prefix>_*``.
+
+    Null with fewer than two pairs or a standard deviation below :data:`NOISE`.
+    """
+    n, sx, sy = F.col(f"{prefix}_n"), F.col(f"{prefix}_x"), F.col(f"{prefix}_y")
+    sxx, syy, sxy = F.col(f"{prefix}_xx"), F.col(f"{prefix}_yy"), F.col(f"{prefix}_xy")
+    sdx, sdy = _sd(n, sx, sxx), _sd(n, sy, syy)
+    cov = (sxy - sx * sy / n) / (n - F.lit(1.0))
+    return F.when((sdx >= NOISE) & (sdy >= NOISE), cov / (sdx * sdy))
 
 
 def _rsi_weight(n: int) -> Column:
@@ -73,6 +108,8 @@ def _rsi_weight(n: int) -> Column:
     the first n changes, equals a running sum of ``w_j * gain_j`` with
     ``w_j = (n / (n - 1)) ** max(j - n, 0)`` times a factor common to gains and losses,
     which cancels in ``U / (U + D)``.  So the RSI is two running sums, no recursion.
+    The weights overflow a double after about ``700 / ln(n / (n - 1))`` rows (58,000
+    rows, over 200 years of trading days, for n = 84); longer series raise an error.
     """
     if n < 2:
         raise ValueError("the RSI needs n >= 2")
@@ -82,32 +119,60 @@ def _rsi_weight(n: int) -> Column:
     )
 
 
-def wilder_rsi_column(n: int) -> Column:
-    """Wilder RSI over ``n`` rows from ``_chg`` (price change) and ``_rn``; null before
-    row ``n + 1`` and when there was no change at all."""
-    acc = running(series())
+def _rsi_terms(n: int) -> dict[str, Column]:
     w = _rsi_weight(n)
-    gain = F.sum(w * F.greatest(F.col("_chg"), F.lit(0.0))).over(acc)
-    total = F.sum(w * F.abs(F.col("_chg"))).over(acc)
-    return F.when((F.col("_rn") >= n + 1) & (total > 0), F.lit(100.0) * gain / total)
+    chg = F.coalesce(F.col("_chg"), F.lit(0.0))
+    return {f"_rsi{n}_up": w * F.greatest(chg, F.lit(0.0)), f"_rsi{n}_all": w * F.abs(chg)}
+
 
+def _rsi_value(n: int) -> Column:
+    """RSI from the running weighted sums; null before row ``n + 1`` and with no change."""
+    up, total = F.col(f"_rsi{n}_up"), F.col(f"_rsi{n}_all")
+    return F.when((F.col("_rn") >= n + 1) & (total > 0), F.lit(100.0) * up / total)
 
-def _stage_one(df: DataFrame, *, lags: tuple[int, ...] = ()) -> DataFrame:
-    """Row number, price change and lagged prices: inputs of the windowed aggregates."""
+
+def _base(df: DataFrame, *, lags: tuple[int, ...] = (), returns: bool = False) -> DataFrame:
+    """Row number, price change, lagged prices and, on request, daily returns of stock
+    and index: the per-row inputs of every market factor."""
     ts = series()
-    extra = [F.lag("adj_close", k).over(ts).alias(f"_lag{k}") for k in lags]
-    return df.select(
-        "*",
+    cols = [
         F.row_number().over(ts).alias("_rn"),
         (F.col("adj_close") - F.lag("adj_close").over(ts)).alias("_chg"),
-        *extra,
-    )
+        *[F.lag("adj_close", k).over(ts).alias(f"_lag{k}") for k in lags],
+        # The symbol's mean price centres the running sums of the volatility.
+        F.avg("adj_close").over(Window.partitionBy("symbol")).alias("_centre"),
+    ]
+    if returns:
+        cols += [
+            growth("adj_close", F.lag("adj_close").over(ts)).alias("ret"),
+            growth("market_close", F.lag("market_close").over(ts)).alias("market_ret"),
+        ]
+    return df.select("*", *cols)
+
+
+def _volatility_terms() -> dict[str, Column]:
+    return _masked_moments("_vol", F.col("adj_close") - F.col("_centre"), None, F.lit(True))
+
+
+def _beta_terms() -> dict[str, Column]:
+    both = F.col("ret").isNotNull() & F.col("market_ret").isNotNull()
+    up = _masked_moments("_up", F.col("ret"), F.col("market_ret"), both & (F.col("market_ret") >= 0))
+    down = _masked_moments("_dn", F.col("ret"), F.col("market_ret"), both & (F.col("market_ret") <= 0))
+    return {**up, **down}
 
 
 def volatility_column(n: int = YEAR_ROWS) -> Column:
-    """Sample standard deviation of the price level over ``n`` rows."""
-    frame = series().rowsBetween(1 - n, 0)
-    return F.when(F.col("_rn") >= n, F.stddev_samp("adj_close").over(frame))
+    """Sample standard deviation of the price level over ``n`` rows, from trailing sums."""
+    return F.when(F.col("_rn") >= n, _sd(F.col("_vol_n"), F.col("_vol_x"), F.col("_vol_xx")))
+
+
+def up_down_beta_column(n: int = BETA_ROWS) -> Column:
+    """Correlation with the market on up days minus that on down days over ``n`` rows.
+
+    Flat market days count in both; rows with a null return are skipped; null for the
+    first ``n - 1`` rows and when either side has under two pairs or no variance.
+    """
+    return F.when(F.col("_rn") >= n, _pearson_sums("_up") - _pearson_sums("_dn"))
 
 
 def momentum_column(long: int = YEAR_ROWS, short: int = MONTH_ROWS) -> Column:
@@ -126,31 +191,37 @@ def ulcer_column(n: int = ULCER_ROWS) -> Column:
 
 def wilder_rsi(clean: DataFrame, short: int = RSI_SHORT, long: int = RSI_LONG) -> DataFrame:
     """RSI over ``short`` and ``long`` rows and their difference, the RSI factor."""
-    s = _stage_one(clean)
+    s = _running_sums(_base(clean), {**_rsi_terms(short), **_rsi_terms(long)})
     return s.select(
         "symbol",
         "date",
-        wilder_rsi_column(short).alias(f"rsi_{short}"),
-        wilder_rsi_column(long).alias(f"rsi_{long}"),
+        _rsi_value(short).alias(f"rsi_{short}"),
+        _rsi_value(long).alias(f"rsi_{long}"),
     ).withColumn("market_lt_st_rsi", F.col(f"rsi_{short}") - F.col(f"rsi_{long}"))
 
 
 def price_volatility(clean: DataFrame, n: int = YEAR_ROWS) -> DataFrame:
-    return _stage_one(clean).select("symbol", "date", volatility_column(n).alias("market_1_y_volatility"))
+    """Trailing ``n``-row sample standard deviation of the price level."""
+    terms = _volatility_terms()
+    s = _trailing(_running_sums(_base(clean), terms), list(terms), n)
+    return s.select("symbol", "date", volatility_column(n).alias("market_1_y_volatility"))
 
 
 def momentum_spread(clean: DataFrame, long: int = YEAR_ROWS, short: int = MONTH_ROWS) -> DataFrame:
-    s = _stage_one(clean, lags=tuple(sorted({long, short})))
+    """``long``-row return less ``short``-row return of the price."""
+    s = _base(clean, lags=tuple(sorted({long, short})))
     return s.select("symbol", "date", momentum_column(long, short).alias("market_lt_st_momentum"))
 
 
 def ulcer_index(clean: DataFrame, n: int = ULCER_ROWS) -> DataFrame:
-    return _stage_one(clean).select("symbol", "date", ulcer_column(n).alias("market_lt_ulcer_index"))
+    """Root of the scaled drawdown of today's price below its ``n``-row high."""
+    return _base(clean).select("symbol", "date", ulcer_column(n).alias("market_lt_ulcer_index"))
 
 
 def up_down_beta(clean: DataFrame, market: DataFrame, n: int = BETA_ROWS) -> DataFrame:
-    r = daily_returns(clean, market)
-    s = r.withColumn("_rn", F.row_number().over(series()))
+    """Trailing up-day minus down-day correlation of stock and index returns."""
+    terms = _beta_terms()
+    s = _trailing(_running_sums(_base(with_market(clean, market), returns=True), terms), list(terms), n)
     return s.select("symbol", "date", up_down_beta_column(n).alias("market_up_down_beta"))
 
 
@@ -160,26 +231,17 @@ def daily_price_factors(clean: DataFrame, market: DataFrame) -> DataFrame:
     All windows share the partitioning by symbol and the sort by date; a symbol whose
     history is too short keeps its rows, with nulls.
     """
-    ts = series()
-    base = with_market(clean, market)
-    s = base.select(
-        "symbol",
-        "date",
-        "adj_close",
-        F.row_number().over(ts).alias("_rn"),
-        (F.col("adj_close") - F.lag("adj_close").over(ts)).alias("_chg"),
-        F.lag("adj_close", YEAR_ROWS).over(ts).alias(f"_lag{YEAR_ROWS}"),
-        F.lag("adj_close", MONTH_ROWS).over(ts).alias(f"_lag{MONTH_ROWS}"),
-        growth("adj_close", F.lag("adj_close").over(ts)).alias("ret"),
-        growth("market_close", F.lag("market_close").over(ts)).alias("market_ret"),
-    )
+    base = _base(with_market(clean, market), lags=(MONTH_ROWS, YEAR_ROWS), returns=True)
+    vol, beta = _volatility_terms(), _beta_terms()
+    sums = _running_sums(base, {**vol, **beta, **_rsi_terms(RSI_SHORT), **_rsi_terms(RSI_LONG)})
+    s = _trailing(_trailing(sums, list(vol), YEAR_ROWS), list(beta), BETA_ROWS)
     return s.select(
         "symbol",
         "date",
         "adj_close",
         volatility_column().alias("market_1_y_volatility"),
         momentum_column().alias("market_lt_st_momentum"),
-        (wilder_rsi_column(RSI_SHORT) - wilder_rsi_column(RSI_LONG)).alias("market_lt_st_rsi"),
+        (_rsi_value(RSI_SHORT) - _rsi_value(RSI_LONG)).alias("market_lt_st_rsi"),
         ulcer_column().alias("market_lt_ulcer_index"),
         up_down_beta_column().alias("market_up_down_beta"),
     )

@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs compute.
+
+Each ``<job>.sql`` file beside the jobs module answers that job directly from the landed
+tables, registered as views under their table names.  The test suite runs them in DuckDB
+and compares the results with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """Job name -> reference SQL, for every ``.sql`` file of the plans package."""
+    out = {}
+    for entry in resources.files(__package__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[: -len(".sql")]] = entry.read_text()
+    return dict(sorted(out.items()))

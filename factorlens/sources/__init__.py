@@ -7,7 +7,6 @@ from .feeds import (
     finite_doubles,
     flag_conflicts,
     latest_price_deliveries,
-    market_index_cache,
     newest_collection,
     read_optional,
     read_table,
@@ -21,7 +20,6 @@ __all__ = [
     "finite_doubles",
     "flag_conflicts",
     "latest_price_deliveries",
-    "market_index_cache",
     "newest_collection",
     "read_optional",
     "read_table",

@@ -100,33 +100,6 @@ def newest_collection(index_levels: DataFrame) -> DataFrame:
     return finite_doubles(rows.select(*cols)).dropDuplicates(["date"])
 
 
-def market_index_cache(
-    spark: SparkSession,
-    path: str,
-    today: dt.date,
-    fetch: Callable[[], DataFrame] | None = None,
-) -> DataFrame:
-    """Serve the market index from its stored copy at ``path``.
-
-    When the newest stored collection predates ``today``, ``fetch()`` loads the full
-    history again and it is appended to the store stamped ``collected_date = today``;
-    readers always take the newest collection, so the older one is superseded without
-    deleting anything.  Otherwise the stored copy is read as it is.
-    """
-    stored = read_table(spark, path, schemas.INDEX_LEVELS)
-    newest = stored.agg(F.max("collected_date")).first()[0]
-    if newest is None or newest < today:
-        if fetch is None:
-            raise RuntimeError(
-                f"the stored market index at {path} was collected on {newest}, before {today}; "
-                "pass fetch= to reload it"
-            )
-        fresh = fetch().select("date", "open", "high", "low", "close", "adj_close", "volume")
-        fresh.withColumn("collected_date", F.lit(today).cast("date")).write.mode("append").parquet(path)
-        stored = read_table(spark, path, schemas.INDEX_LEVELS)
-    return newest_collection(stored)
-
-
 def employment_feed(filings: DataFrame) -> DataFrame:
     """Head counts per symbol dated by filing date; an empty feed gives an empty table."""
     clean = clean_feed(filings, ("symbol", "filing_date"), ["cik", "employee_count"])
