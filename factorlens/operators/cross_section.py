@@ -44,9 +44,10 @@ def factor_long_panel(panel: DataFrame) -> DataFrame:
 
 
 def coverage_counts(long: DataFrame) -> DataFrame:
-    """Per date, the number of distinct symbols with a forward return and a factor value."""
-    scored = long.where(F.col("one_month_fwd").isNotNull() & F.col("value").isNotNull())
-    return scored.groupBy("date").agg(F.count_distinct("symbol").alias("symbols"))
+    """Per date of the long panel, the number of distinct symbols with a forward return and
+    a factor value; a date where none qualifies counts 0."""
+    scored = F.col("one_month_fwd").isNotNull() & F.col("value").isNotNull()
+    return long.groupBy("date").agg(F.count_distinct(F.when(scored, F.col("symbol"))).alias("symbols"))
 
 
 def coverage_cutoff(counts: DataFrame) -> DataFrame:

@@ -189,8 +189,9 @@ def factor_coverage_by_month(panel: DataFrame) -> DataFrame:
 def approx_coverage_counts(long: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct scoreable symbols per month (HyperLogLog++, relative standard
     deviation ``rsd``); a fixed-size sketch per month however large the universe."""
-    scored = long.where(F.col("one_month_fwd").isNotNull() & F.col("value").isNotNull())
-    return scored.groupBy("date").agg(F.approx_count_distinct("symbol", rsd).cast("double").alias("symbols_approx"))
+    scored = F.col("one_month_fwd").isNotNull() & F.col("value").isNotNull()
+    approx = F.approx_count_distinct(F.when(scored, F.col("symbol")), rsd)
+    return long.groupBy("date").agg(approx.cast("double").alias("symbols_approx"))
 
 
 def approx_quintile_breaks(zs: DataFrame, accuracy: int = 10_000) -> DataFrame:
