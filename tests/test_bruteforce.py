@@ -18,7 +18,6 @@ from factorlens.sources.feeds import Feeds
 from .compare import assert_same_rows
 from .conftest import data_dir
 
-SF = "sf0.01"
 NOISE = 1e-12
 
 
@@ -37,9 +36,14 @@ def carry(daily: pd.DataFrame, source: pd.DataFrame, col: str) -> pd.Series:
     return merged.set_index("index")[col].reindex(daily.index)
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def expected_panel(spark):
-    sf = data_dir(SF)
+def expected_panel(spark, folder):
+    sf = data_dir(folder)
     f = Feeds(spark, sf)
     quarantined = set(pdf(jobs.symbol_quarantine(spark, sf)).symbol)
     daily = pdf(f.clean_prices())
@@ -69,8 +73,8 @@ def expected_panel(spark):
     return last[["date", "symbol", "adj_close", *catalog.FACTOR_COLUMNS]].reset_index(drop=True)
 
 
-def test_panel_matches_pandas(spark, expected_panel):
-    got = pdf(jobs.stored_panel(spark, data_dir(SF)))[["date", "symbol", "adj_close", *catalog.FACTOR_COLUMNS]]
+def test_panel_matches_pandas(spark, folder, expected_panel):
+    got = pdf(jobs.stored_panel(spark, data_dir(folder)))[["date", "symbol", "adj_close", *catalog.FACTOR_COLUMNS]]
     assert_same_rows(got, expected_panel, rtol=1e-7)
 
 
@@ -102,8 +106,8 @@ def combine(scores, w, match, by):
 
 
 @pytest.fixture(scope="module")
-def expected_scores(spark, expected_panel):
-    sf = data_dir(SF)
+def expected_scores(spark, folder, expected_panel):
+    sf = data_dir(folder)
     panel = expected_panel.sort_values(["symbol", "date"]).copy()
     panel["one_month_fwd"] = panel.groupby("symbol").adj_close.shift(-1) / panel.adj_close - 1
     long = panel.melt(["date", "symbol", "adj_close", "one_month_fwd"], list(catalog.FACTOR_COLUMNS), "key", "value")
@@ -136,6 +140,6 @@ def expected_scores(spark, expected_panel):
     return pd.concat([z[cols], groups[cols], alpha[cols]], ignore_index=True)
 
 
-def test_scores_match_pandas(spark, expected_scores):
-    got = pdf(jobs.complete_scores(spark, data_dir(SF)))
+def test_scores_match_pandas(spark, folder, expected_scores):
+    got = pdf(jobs.complete_scores(spark, data_dir(folder)))
     assert_same_rows(got, expected_scores, rtol=1e-6, atol=1e-8)
