@@ -31,11 +31,13 @@ _MAX_EXPONENT = 700.0
 def with_market(clean: DataFrame, market: DataFrame) -> DataFrame:
     """Add the index close of the same date as ``market_close`` (null when missing).
 
-    The index has one row per trading day, a size fixed by the calendar, so it is
-    broadcast and the price rows keep their partitioning.
+    The index has one row per trading day, so its size is fixed by the calendar (under a
+    megabyte for a century).  No hint is given: the planner's size check broadcasts it and
+    the price rows keep their partitioning, and a larger index would fall back to a
+    shuffle join.
     """
     idx = market.select("date", F.col("adj_close").alias("market_close"))
-    return clean.join(F.broadcast(idx), "date", "left")
+    return clean.join(idx, "date", "left")
 
 
 def daily_returns(clean: DataFrame, market: DataFrame) -> DataFrame:
@@ -83,6 +85,14 @@ def _trailing(df: DataFrame, names: list[str], n: int) -> DataFrame:
     return df.withColumns({c: F.col(c) - F.lag(c, n, 0.0).over(ts) for c in names})
 
 
+def _trailing_many(df: DataFrame, groups: dict[int, list[str]]) -> DataFrame:
+    """:func:`_trailing` for several window lengths in one window pass."""
+    ts = series()
+    return df.withColumns(
+        {c: F.col(c) - F.lag(c, n, 0.0).over(ts) for n, names in groups.items() for c in names}
+    )
+
+
 def _sd(n: Column, s: Column, ss: Column) -> Column:
     """Sample standard deviation from count, sum and sum of squares."""
     var = (ss - s * s / n) / (n - F.lit(1.0))
@@ -181,10 +191,29 @@ def momentum_column(long: int = YEAR_ROWS, short: int = MONTH_ROWS) -> Column:
     return growth(p, F.col(f"_lag{long}")) - growth(p, F.col(f"_lag{short}"))
 
 
+def with_trailing_max(df: DataFrame, n: int, col: str = "adj_close", out: str = "_high") -> DataFrame:
+    """Add ``out``: the maximum of ``col`` over the current and previous ``n - 1`` rows.
+
+    Rows are cut into blocks of ``n`` by row number.  A window of ``n`` rows spans the
+    tail of one block and the head of the next, so its maximum is the larger of a
+    suffix maximum ``n - 1`` rows back and today's prefix maximum: two running maxima
+    and a ``lag`` (van Herk / Gil-Werman), constant work per row instead of a sliding
+    frame re-aggregated on every row.  Needs ``_rn``.
+    """
+    block = F.floor((F.col("_rn") - 1) / n)
+    head = Window.partitionBy("symbol", "_blk").orderBy("date")
+    tail = Window.partitionBy("symbol", "_blk").orderBy(F.col("date").desc())
+    blocks = df.withColumn("_blk", block).withColumns(
+        {"_pmax": F.max(col).over(running(head)), "_smax": F.max(col).over(running(tail))}
+    )
+    high = F.greatest(F.col("_pmax"), F.lag("_smax", n - 1).over(series()))
+    return blocks.withColumn(out, high).drop("_blk", "_pmax", "_smax")
+
+
 def ulcer_column(n: int = ULCER_ROWS) -> Column:
-    """``sqrt(|100 (p - m) / m / n|)`` with m the ``n``-row high: today's drawdown only."""
-    frame = series().rowsBetween(1 - n, 0)
-    m = F.max("adj_close").over(frame)
+    """``sqrt(|100 (p - m) / m / n|)`` with m the ``n``-row high (``_high``): today's
+    drawdown only."""
+    m = F.col("_high")
     scaled = safe_div(F.lit(100.0) * (F.col("adj_close") - m), m) / F.lit(float(n))
     return F.when(F.col("_rn") >= n, F.sqrt(F.abs(scaled)))
 
@@ -215,7 +244,8 @@ def momentum_spread(clean: DataFrame, long: int = YEAR_ROWS, short: int = MONTH_
 
 def ulcer_index(clean: DataFrame, n: int = ULCER_ROWS) -> DataFrame:
     """Root of the scaled drawdown of today's price below its ``n``-row high."""
-    return _base(clean).select("symbol", "date", ulcer_column(n).alias("market_lt_ulcer_index"))
+    s = with_trailing_max(_base(clean), n)
+    return s.select("symbol", "date", ulcer_column(n).alias("market_lt_ulcer_index"))
 
 
 def up_down_beta(clean: DataFrame, market: DataFrame, n: int = BETA_ROWS) -> DataFrame:
@@ -234,7 +264,7 @@ def daily_price_factors(clean: DataFrame, market: DataFrame) -> DataFrame:
     base = _base(with_market(clean, market), lags=(MONTH_ROWS, YEAR_ROWS), returns=True)
     vol, beta = _volatility_terms(), _beta_terms()
     sums = _running_sums(base, {**vol, **beta, **_rsi_terms(RSI_SHORT), **_rsi_terms(RSI_LONG)})
-    s = _trailing(_trailing(sums, list(vol), YEAR_ROWS), list(beta), BETA_ROWS)
+    s = with_trailing_max(_trailing_many(sums, {YEAR_ROWS: list(vol), BETA_ROWS: list(beta)}), ULCER_ROWS)
     return s.select(
         "symbol",
         "date",
@@ -247,20 +277,20 @@ def daily_price_factors(clean: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def month_end_rows(df: DataFrame) -> DataFrame:
-    """Each symbol's last row of every calendar month, dated the first of the next month.
+def last_of_month(df: DataFrame) -> DataFrame:
+    """Each symbol's last row of every calendar month, keeping its own date.
 
     The month end is found with ``lead`` over the date order the caller's windows
     already sorted by, so no further shuffle or sort is needed.
     """
     nxt = F.col("_next")
-    last_of_month = nxt.isNull() | (F.trunc(nxt, "month") != F.trunc(F.col("date"), "month"))
-    return (
-        df.withColumn("_next", F.lead("date").over(series()))
-        .where(last_of_month)
-        .drop("_next")
-        .withColumn("date", month_label("date"))
-    )
+    last = nxt.isNull() | (F.trunc(nxt, "month") != F.trunc(F.col("date"), "month"))
+    return df.withColumn("_next", F.lead("date").over(series())).where(last).drop("_next")
+
+
+def month_end_rows(df: DataFrame) -> DataFrame:
+    """Each symbol's last row of every calendar month, dated the first of the next month."""
+    return last_of_month(df).withColumn("date", month_label("date"))
 
 
 def month_end_prices(clean: DataFrame) -> DataFrame:

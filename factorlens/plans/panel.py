@@ -6,8 +6,8 @@ One lazy plan for all symbols at once:
 2. the five market factors, windowed per symbol on those rows;
 3. each fundamental feed measured on its own rows (quarters, years, announcements);
 4. feed rows stacked under the price rows and every column carried forward (as-of);
-5. yields and efficiency ratios from the carried values, then carried forward themselves;
-6. each symbol's last daily row of every month, dated the first day of the next month.
+5. each symbol's last daily row of every month, dated the first day of the next month;
+6. yields and efficiency ratios from the carried values.
 
 Everything is partitioned by symbol.  A symbol's daily history is bounded by the trading
 calendar, so no task grows with the size of the universe, and the windows of steps 2 to 6
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import catalog, schemas
-from ..functions import safe_div
+from ..functions import month_label, safe_div
 from ..operators import fundamentals as fm
 from ..operators.asof import asof_fill, carry_forward
-from ..operators.timeseries import daily_price_factors, month_end_rows
+from ..operators.timeseries import daily_price_factors, last_of_month
 from ..operators.universe import stamp_snapshot, symbol_quarantine, without
 from ..sources.feeds import Feeds
 
@@ -116,36 +116,51 @@ def asof_key_metrics(feeds: Feeds, daily: DataFrame) -> DataFrame:
     return asof_fill(daily.select("symbol", "date", "adj_close"), [km])
 
 
-def daily_factors(feeds: Feeds, daily: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
-    """All 36 factors on every given clean daily price row ``(symbol, date, adj_close)``.
+def monthly_factors(feeds: Feeds, daily: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+    """All 36 factors on each symbol's last clean daily row of every month.
+
+    Every factor takes the latest non-null value for its symbol dated on or before that
+    daily row.  Two as-of passes keep the per-row work small:
+
+    * on daily rows, only what changes between month ends in a way a month-end row cannot
+      see: the five market factors and the efficiency ratios, whose carried value may come
+      from a mid-month day when today's divisor is zero;
+    * on month-end rows, every other feed column.  Yields need no carrying: prices of
+      scored symbols are positive, so a yield is null only before its input first appears.
 
-    Each factor takes the latest non-null value for its symbol dated on or before the row.
     ``symbols``, when given, limits the feed rows to those symbols before they are
     stacked, so a partial rebuild windows only the rebuilt symbols' feeds.
     """
     market = daily_price_factors(daily, feeds.market())
+    eff_frames = _restrict(efficiency_feeds(feeds), symbols)
+    eff_inputs = ["revenue", "total_stockholders_equity", "free_cash_flow", "employee_count"]
+    on_days = asof_fill(market, eff_frames, [*catalog.MARKET_FACTORS, *eff_inputs])
+    ratios = efficiency_columns()
+    on_days = carry_forward(
+        on_days.select("symbol", "date", "adj_close", *catalog.MARKET_FACTORS,
+                       *[e.alias(f) for f, e in ratios.items()]),
+        list(ratios),
+    )
+    month_ends = last_of_month(on_days)
+
     key_metrics = feeds.fundamentals("key_metrics")
     km = key_metrics.select("symbol", "date", *_KEY_METRIC_INPUTS)
-    ratios = feeds.fundamentals("ratios").select("symbol", "date", *_RATIO_INPUTS)
+    ratio_feed = feeds.fundamentals("ratios").select("symbol", "date", *_RATIO_INPUTS)
     est = fm.estimate_measures(feeds.fundamentals("analyst_estimates")).select(
         "symbol", "date", *catalog.ESTIMATE_FACTORS.values()
     )
     quality = fm.key_metric_measures(key_metrics)
     stm = statement_frame(feeds).drop("total_stockholders_equity", "free_cash_flow")
-    stacked = _restrict(
-        [km, ratios, stm, est, quality] + yield_feeds(feeds)[:2] + efficiency_feeds(feeds), symbols
-    )
-    fill = list(catalog.MARKET_FACTORS)
+    stacked = _restrict([km, ratio_feed, stm, est, quality] + yield_feeds(feeds)[:2], symbols)
+    fill: list[str] = []
     for frame in stacked:
         fill += [c for c in frame.columns if c not in ("symbol", "date") and c not in fill]
-    filled = asof_fill(market, stacked, fill)
-    derived = {**yield_columns(), **efficiency_columns()}
+    filled = asof_fill(month_ends, stacked, fill)
     plain = {f: F.col(col) for f, (_, col) in catalog.RENAMED_COLUMNS.items()}
     plain.update({f: F.col(col) for f, col in catalog.ESTIMATE_FACTORS.items()})
-    exprs = [derived.get(f, plain.get(f, F.col(f))).alias(f) for f in catalog.FACTOR_COLUMNS]
-    with_derived = filled.select("symbol", "date", "adj_close", *exprs)
-    # A derived ratio whose divisor is zero today keeps its latest known value.
-    return carry_forward(with_derived, list(derived))
+    plain.update(yield_columns())
+    exprs = [plain.get(f, F.col(f)).alias(f) for f in catalog.FACTOR_COLUMNS]
+    return filled.select("symbol", month_label("date").alias("date"), "adj_close", *exprs)
 
 
 def monthly_factor_panel(feeds: Feeds, now: dt.datetime, excluded: DataFrame | None = None) -> DataFrame:
@@ -156,7 +171,7 @@ def monthly_factor_panel(feeds: Feeds, now: dt.datetime, excluded: DataFrame | N
     if excluded is None:
         excluded = quarantine(feeds)
     daily = without(feeds.clean_prices(), excluded)
-    monthly = month_end_rows(daily_factors(feeds, daily))
+    monthly = monthly_factors(feeds, daily)
     return stamp_snapshot(monthly, now).select(*schemas.PANEL_COLUMNS)
 
 
@@ -170,5 +185,5 @@ def panel_for(feeds: Feeds, now: dt.datetime, symbols: DataFrame, excluded: Data
         excluded = quarantine(feeds)
     sym = symbols.select("symbol").distinct()
     daily = without(feeds.clean_prices().join(sym, "symbol", "left_semi"), excluded)
-    monthly = month_end_rows(daily_factors(feeds, daily, sym))
+    monthly = monthly_factors(feeds, daily, sym)
     return stamp_snapshot(monthly, now).select(*schemas.PANEL_COLUMNS)

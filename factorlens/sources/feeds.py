@@ -55,11 +55,13 @@ def flag_conflicts(df: DataFrame, key: tuple[str, str], values: list[str]) -> Da
     """Distinct ``key + values`` rows with a ``_conflict`` flag on every row of a symbol
     that has two rows for one key.
 
-    The data is hash-partitioned by symbol once; the distinct, both windows and any
-    later per-symbol time-series window reuse that partitioning.
+    Exact copies are removed first by a distinct whose partial aggregation collapses them
+    map-side, so a symbol that owns most of a feed's copies cannot overload one task; only
+    the distinct rows, one per key and symbol for clean data, are then gathered by symbol
+    for the flag.
     """
     sym, order = key
-    rows = finite_doubles(df.select(sym, order, *values)).repartition(sym).distinct()
+    rows = finite_doubles(df.select(sym, order, *values)).distinct()
     same_key = F.col(order) == F.lag(order).over(Window.partitionBy(sym).orderBy(order))
     return rows.withColumn(
         "_conflict",
