@@ -6,7 +6,7 @@ report start dates, seeds) are keyword arguments; their defaults describe the la
 snapshot the tables were delivered with.
 
 Jobs that need the factor panel or the score table build them once per session and folder
-and keep them as checkpointed tables in the shared folder, as a scheduled pipeline would
+and keep them as written tables in the shared checkpoint folder, as a scheduled pipeline would
 keep its stored panel and scores; :func:`clear_reuse` drops that reuse.
 """
 
@@ -55,7 +55,7 @@ def stored_panel(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Da
     """The monthly panel of the folder's feeds stamped ``now``, checkpointed once."""
     k = _key(spark, "panel", sf_dir, now)
     if k not in _reuse:
-        _reuse[k] = store.cut_lineage(pn.monthly_factor_panel(feeds(spark, sf_dir), now))
+        _reuse[k] = store.cut_lineage(pn.monthly_factor_panel(feeds(spark, sf_dir), now), "panel")
     return _reuse[k]
 
 
@@ -64,7 +64,7 @@ def scoring(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Scoring
     k = _key(spark, "scoring", sf_dir, now)
     if k not in _reuse:
         s = score(stored_panel(spark, sf_dir, now), feeds(spark, sf_dir).members())
-        s.scores = store.cut_lineage(s.scores)
+        s.scores = store.cut_lineage(s.scores, "scores")
         _reuse[k] = s
     return _reuse[k]
 
@@ -72,7 +72,7 @@ def scoring(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Scoring
 def _quintiled(spark: SparkSession, sf_dir: str) -> DataFrame:
     k = _key(spark, "quintiles", sf_dir)
     if k not in _reuse:
-        _reuse[k] = store.cut_lineage(rp.score_quintiles(scoring(spark, sf_dir).scores))
+        _reuse[k] = store.cut_lineage(rp.score_quintiles(scoring(spark, sf_dir).scores), "quintiles")
     return _reuse[k]
 
 

@@ -64,7 +64,7 @@ def rebuild(feeds: Feeds, root: str, now: dt.datetime, symbols: DataFrame) -> Da
 
     Returns the quarantine list of the run.
     """
-    q = store.cut_lineage(pn.quarantine(feeds))
+    q = store.cut_lineage(pn.quarantine(feeds), "quarantine")
     store.write_quarantine(q, quarantine_path(root), now)
     todo = uv.without(symbols, q)
     store.replace_symbols(pn.panel_for(feeds, now, todo, excluded=q), panel_path(root))
@@ -100,7 +100,7 @@ def stale_member_refresh(
     record_members(fresh_members, root, now)
     f = _feeds_with_history(feeds, root)
     stored = store.read_panel(feeds.spark, panel_path(root))
-    stale = store.cut_lineage(stale_members(f.members(), stored, today, days))
+    stale = store.cut_lineage(stale_members(f.members(), stored, today, days), "stale-members")
     rebuild(f, root, now, stale)
     return store.read_panel(feeds.spark, panel_path(root))
 
@@ -117,7 +117,7 @@ def choose_trial_symbols(eligible: DataFrame, seed: int, n: int = 3) -> list[str
 def trial_refresh(feeds: Feeds, root: str, now: dt.datetime, seed: int, n: int = 3) -> DataFrame:
     """Rebuild ``n`` randomly chosen current, unquarantined members and replace their
     stored rows; returns their new rows."""
-    q = store.cut_lineage(pn.quarantine(feeds))
+    q = store.cut_lineage(pn.quarantine(feeds), "quarantine")
     chosen = choose_trial_symbols(uv.without(uv.current_members(feeds.members()), q), seed, n)
     spark = feeds.spark
     symbols = spark.createDataFrame([(s,) for s in chosen], "symbol string")
@@ -141,8 +141,8 @@ def daily_dashboard_run(
     """
     panel = stale_member_refresh(feeds, root, today, now, fresh_members)
     f = _feeds_with_history(feeds, root)
-    scores = store.cut_lineage(score(panel, f.members()).scores)
-    quintiled = store.cut_lineage(rp.score_quintiles(scores))
+    scores = store.cut_lineage(score(panel, f.members()).scores, "scores")
+    quintiled = store.cut_lineage(rp.score_quintiles(scores), "quintiles")
     outputs = {
         "factor_ic_report": rp.factor_ic_report(scores),
         "quintile_spread_report": rp.quintile_spread_report(quintiled),

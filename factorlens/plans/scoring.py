@@ -9,8 +9,9 @@ from the very return being predicted, and the latest sector of a symbol is appli
 of its history.  Reported returns are therefore optimistic.  Months without twelve months
 of IC history score 0, not null.
 
-The z-scores and the group scores each feed several consumers, so both are checkpointed
-to the shared folder: every later stage reads them instead of recomputing the panel.
+The long panel, the z-scores and the group scores each feed several consumers, so each is
+written to the shared checkpoint folder: every later stage reads them instead of
+recomputing the panel.
 """
 
 from __future__ import annotations
@@ -41,13 +42,15 @@ class Scoring:
 
 def score(panel: DataFrame, members: DataFrame, checkpoint: bool = True) -> Scoring:
     """Run the scoring chain on a stored panel and the member history."""
-    keep = cut_lineage if checkpoint else (lambda df: df)
-    long = keep(xs.factor_long_panel(panel))
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        return cut_lineage(df, label) if checkpoint else df
+
+    long = keep(xs.factor_long_panel(panel), "long-panel")
     coverage = xs.coverage_cutoff(xs.coverage_counts(long))
-    zs = keep(xs.sector_zscores(long, latest_universe(members), coverage))
+    zs = keep(xs.sector_zscores(long, latest_universe(members), coverage), "zscores")
     fic = xs.factor_ic(zs)
     fw = xs.factor_weights(fic)
-    groups = keep(xs.group_scores(zs, fw))
+    groups = keep(xs.group_scores(zs, fw), "group-scores")
     gw = xs.group_weights(groups)
     alpha = xs.alpha_scores(groups, gw)
     scores = xs.complete_scores(zs, groups, alpha)

@@ -51,14 +51,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a frame reading it.
-
-    Reliable checkpoints survive the loss of executors, unlike cached or local copies,
-    and a consumer of the result no longer recomputes its whole plan.
+def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder
+    and return a frame reading it.
+
+    The table survives the loss of executors, unlike cached or local copies, and every
+    consumer reads it (column-pruned) instead of recomputing its whole plan.  Unlike an
+    RDD checkpoint, which computes its input once to count and again to save, the write
+    computes it once.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def is_empty(df: DataFrame) -> bool:
