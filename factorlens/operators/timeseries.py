@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import NOISE, growth, month_label, running, safe_div, series
 
-# The reference window lengths: a "year" of 336 trading rows and its twelfth.
+# Default window lengths: a "year" of 336 trading rows (about 16 months) and its twelfth.
 YEAR_ROWS = 336
 MONTH_ROWS = 28
 BETA_ROWS = 255

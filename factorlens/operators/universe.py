@@ -97,10 +97,6 @@ def data_age(prices: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
-def _numeric_conflicts(flagged: DataFrame) -> DataFrame:
-    return flagged.where(F.col("_conflict")).select("symbol").distinct()
-
-
 def symbol_quarantine(
     members: DataFrame,
     prices: DataFrame,
@@ -125,9 +121,10 @@ def symbol_quarantine(
     )
     dup: DataFrame | None = None
     for flagged in flagged_feeds:
-        part = _numeric_conflicts(flagged)
+        part = flagged.where(F.col("_conflict")).select("symbol")
         dup = part if dup is None else dup.unionByName(part)
     if dup is not None:
+        # One distinct over all feeds' conflicting rows: a single small shuffle.
         out = out.unionByName(dup.distinct().withColumn("reason", F.lit("duplicate_key")))
     return out.select(*[F.col(f.name).cast(f.dataType) for f in schemas.QUARANTINE.fields])
 

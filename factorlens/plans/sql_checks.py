@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs compute.
+"""SQL (DuckDB dialect) stating what several jobs compute, as independent checks.
 
 Each ``<job>.sql`` file beside the jobs module answers that job directly from the landed
 tables, registered as views under their table names.  The test suite runs them in DuckDB
@@ -10,8 +10,8 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL, for every ``.sql`` file of the plans package."""
+def sql_checks() -> dict[str, str]:
+    """Job name -> SQL of the same result, for every ``.sql`` file of the plans package."""
     out = {}
     for entry in resources.files(__package__).iterdir():
         if entry.name.endswith(".sql"):

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference results as sorted pandas frames."""
+"""Comparison of Spark results with independently computed results as sorted pandas frames."""
 
 from __future__ import annotations
 

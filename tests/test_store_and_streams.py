@@ -54,6 +54,7 @@ def test_replace_symbols_replaces_whole_symbols(spark, scratch_dir):
 def test_snapshot_append_is_idempotent(spark, scratch_dir):
     path = os.path.join(scratch_dir, "members")
     now = dt.datetime(2024, 3, 1, 12, tzinfo=UTC)
+    # A made-up member row with blanks, an accent and a null sector.
     fresh = spark.createDataFrame(
         [("AAA", " Café Inc ", 1, None, "x", 0.5, 10)],
         "symbol string, name string, cik long, sector string, sub_sector string, weight double, shares_held long",
