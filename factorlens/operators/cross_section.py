@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import catalog
 from ..functions import NOISE, clip_score, factor_labels, growth, rolling, series, sign, zero_noise
+from .projections import factor_projection
 from .universe import latest_version
 
 XS = ("date", "sector", "group", "factor")
@@ -32,11 +33,11 @@ def forward_return(panel: DataFrame) -> DataFrame:
 def factor_long_panel(panel: DataFrame) -> DataFrame:
     """The newest stored version of each symbol's panel in long form.
 
-    Forward returns are taken on the wide rows before anything is dropped; then one row
+    Factor columns a stored panel lacks are padded with nulls.  Forward returns are taken on the wide rows before anything is dropped; then one row
     per non-null factor value, ``key`` naming the factor column.
     """
     newest = latest_version(panel, ("symbol",))
-    wide = forward_return(newest.select("symbol", "date", "adj_close", *catalog.FACTOR_COLUMNS))
+    wide = forward_return(factor_projection(newest))
     long = wide.unpivot(
         ["date", "symbol", "adj_close", "one_month_fwd"], list(catalog.FACTOR_COLUMNS), "key", "value"
     )

@@ -56,7 +56,7 @@ def _feeds_with_history(feeds: Feeds, root: str) -> Feeds:
     path = members_path(root)
     if store.is_empty(store.read_stored(spark, path, schemas.MEMBERS)):
         return feeds
-    return Feeds(spark, feeds.root, {**feeds.paths, "members": path}, feeds.start)
+    return Feeds(spark, feeds.root, {**feeds.paths, "members": path}, feeds.start, feeds.fmt)
 
 
 def rebuild(feeds: Feeds, root: str, now: dt.datetime, symbols: DataFrame) -> DataFrame:

@@ -26,19 +26,24 @@ from .. import schemas
 from ..functions import finite
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``: a ``<name>.parquet`` file or folder."""
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    """Location of table ``name`` under ``root``: a ``<name>.<format>`` file or folder."""
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """A landed table read with its declared schema: Parquet, CSV (with a header) or JSON
+    lines.  Text formats get their dates and times from ISO text."""
+    reader = spark.read.schema(schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True)
+    return reader.load(path)
 
 
-def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_optional(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
     """Like :func:`read_table`, but an absent table reads as an empty one."""
     try:
-        return read_table(spark, path, schema)
+        return read_table(spark, path, schema, fmt)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return spark.createDataFrame([], schema)
@@ -111,9 +116,10 @@ def employment_feed(filings: DataFrame) -> DataFrame:
 class Feeds:
     """The landed tables of one run, read once and cleaned on demand.
 
-    ``root`` holds one ``<name>.parquet`` per table; ``paths`` overrides single tables.
-    Every accessor returns the same DataFrame object on each call, so one job plan
-    refers to a single scan of each table.
+    ``root`` holds one ``<name>.<fmt>`` per landed table (Parquet, CSV or JSON lines);
+    ``paths`` overrides single tables with stored Parquet tables.  Every accessor returns
+    the same DataFrame object on each call, so one job plan refers to a single scan of
+    each table.
     """
 
     def __init__(
@@ -122,15 +128,20 @@ class Feeds:
         root: str,
         paths: Mapping[str, str] | None = None,
         start: str = "1900-01-01",
+        fmt: str = "parquet",
     ):
         self.spark = spark
         self.root = root
         self.paths = dict(paths or {})
         self.start = start
+        self.fmt = fmt
         self._memo: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return self.paths.get(name) or table_path(self.root, name)
+        return self.paths.get(name) or table_path(self.root, name, self.fmt)
+
+    def format(self, name: str) -> str:
+        return "parquet" if name in self.paths else self.fmt
 
     def _cached(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
         if key not in self._memo:
@@ -140,7 +151,7 @@ class Feeds:
     def raw(self, name: str) -> DataFrame:
         schema = schemas.FEEDS[name]
         reader = read_optional if name == "employee_filings" else read_table
-        return self._cached("raw:" + name, lambda: reader(self.spark, self.path(name), schema))
+        return self._cached("raw:" + name, lambda: reader(self.spark, self.path(name), schema, self.format(name)))
 
     def prices(self) -> DataFrame:
         """Each symbol's latest delivery: :func:`latest_price_deliveries`."""

@@ -126,3 +126,15 @@ def test_price_stream_survives_restart_and_late_older_delivery(spark, scratch_di
     out = streams.read_price_delivery_stream(spark, sink).orderBy("date").collect()
     assert [(r.date, r.adj_close, r.delivery_id) for r in out] == [(d[0], 1.0, 2), (d[1], None, 2)]
 
+
+
+def test_text_formats_read_with_declared_schema(spark, scratch_dir):
+    from factorlens.operators.projections import coerce_dates
+
+    src = Feeds(spark, data_dir("sf0.001"))
+    for fmt in ("csv", "json"):
+        root = os.path.join(scratch_dir, fmt)
+        src.raw("key_metrics").write.format(fmt).option("header", True).save(table_path(root, "key_metrics", fmt))
+        back = coerce_dates(Feeds(spark, root, fmt=fmt).raw("key_metrics"))
+        assert back.schema == schemas.KEY_METRICS
+        assert_same_rows(back.toPandas(), src.raw("key_metrics").toPandas())
