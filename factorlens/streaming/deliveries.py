@@ -10,8 +10,9 @@ which is associative, so the result does not depend on arrival order or batch si
 * deliveries: best row per ``(symbol, date)`` by ``(retrieved_at, delivery_id)``; the
   reader keeps the rows of each symbol's latest delivery, so dates only an older delivery
   had are dropped, exactly as in the batch job;
-* month ends: last clean row per ``(symbol, month, delivery)``; the reader keeps the
-  symbol's latest delivery, so a restated delivery revises every month;
+* month ends: per ``(symbol, month)``, the last clean row of the newest delivery seen in
+  that month; the reader keeps months of the symbol's latest delivery, so a restated
+  delivery revises every month and months it lacks disappear;
 * members: newest ``(name, sector, sub_sector)`` per symbol by ``retrieved_date``.
 """
 
@@ -89,26 +90,32 @@ def start_month_end_close_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Consume price files landing in ``source``; keep each delivery's last clean row of
-    every month.  A delivery with no clean row in a month still registers the month."""
+    """Consume price files landing in ``source``; keep, per symbol and month, the best row
+    by ``(retrieved_at, delivery_id, has a price, date)``: the last clean row of the newest
+    delivery that has any row in that month.  State is one row per symbol and month,
+    however many deliveries arrive."""
     rows = _price_stream(spark, source, files_per_batch).where(F.col("date") >= F.lit(start).cast("date"))
-    last = F.max(F.when(F.col("adj_close").isNotNull(), F.struct("date", "adj_close"))).alias("last")
-    keys = ["symbol", month_label("date").alias("month"), "retrieved_at", "delivery_id"]
-    return _run(rows.groupBy(*keys).agg(last), sink, checkpoint, available_now)
+    best = F.max(
+        F.struct("retrieved_at", "delivery_id", F.col("adj_close").isNotNull().alias("clean"), "date", "adj_close")
+    ).alias("best")
+    return _run(rows.groupBy("symbol", month_label("date").alias("month")).agg(best), sink, checkpoint, available_now)
 
 
 def read_month_end_close_stream(spark: SparkSession, sink: str) -> DataFrame:
     """Month-end closes of each symbol's latest delivery, labelled with the first day of
-    the next month, from the change folders of :func:`start_month_end_close_stream`."""
+    the next month, from the change folders of :func:`start_month_end_close_stream`.
+
+    A month whose best row belongs to an older delivery is one the latest delivery lacks,
+    so it is dropped, as is a month where the latest delivery has no price."""
     changes = spark.read.schema(
-        "symbol string, month date, retrieved_at timestamp, delivery_id bigint, "
-        "last struct<date:date,adj_close:double>"
+        "symbol string, month date, best struct<retrieved_at:timestamp,delivery_id:bigint,"
+        "clean:boolean,date:date,adj_close:double>"
     ).parquet(sink)
-    rows = changes.groupBy("symbol", "month", "retrieved_at", "delivery_id").agg(F.max("last").alias("last"))
-    key = F.struct("retrieved_at", "delivery_id")
+    rows = changes.groupBy("symbol", "month").agg(F.max("best").alias("best"))
+    key = F.struct("best.retrieved_at", "best.delivery_id")
     latest = rows.groupBy("symbol").agg(F.max(key).alias("_latest"))
-    kept = rows.join(latest, "symbol").where((key == F.col("_latest")) & F.col("last").isNotNull())
-    return kept.select("symbol", F.col("month").alias("date"), F.col("last.adj_close").alias("adj_close"))
+    kept = rows.join(latest, "symbol").where((key == F.col("_latest")) & F.col("best.clean"))
+    return kept.select("symbol", F.col("month").alias("date"), F.col("best.adj_close").alias("adj_close"))
 
 
 def start_member_snapshot_stream(

@@ -138,3 +138,27 @@ def test_text_formats_read_with_declared_schema(spark, scratch_dir):
         back = coerce_dates(Feeds(spark, root, fmt=fmt).raw("key_metrics"))
         assert back.schema == schemas.KEY_METRICS
         assert_same_rows(back.toPandas(), src.raw("key_metrics").toPandas())
+
+
+def test_month_end_stream_follows_latest_delivery(spark, scratch_dir):
+    # Made-up deliveries: the newer one lacks February and has no price at the end of January.
+    t1, t2 = dt.datetime(2024, 3, 2, tzinfo=UTC), dt.datetime(2024, 3, 3, tzinfo=UTC)
+
+    def rows(delivery, when, values):
+        return [("X", day, None, None, None, None, v, None, delivery, when) for day, v in values]
+
+    old = spark.createDataFrame(
+        rows(1, t1, [(dt.date(2024, 1, 30), 1.0), (dt.date(2024, 1, 31), 2.0), (dt.date(2024, 2, 28), 3.0)]),
+        schemas.PRICE_HISTORY,
+    )
+    new = spark.createDataFrame(rows(2, t2, [(dt.date(2024, 1, 30), 5.0), (dt.date(2024, 1, 31), None)]),
+                                schemas.PRICE_HISTORY)
+    staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
+    os.makedirs(landing)
+    sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
+    for name, df in (("a", old), ("b", new)):
+        for path in land(df, staging, name):
+            os.link(path, os.path.join(landing, f"{name}-{os.path.basename(path)}"))
+        streams.start_month_end_close_stream(spark, landing, sink, ckpt, files_per_batch=1).awaitTermination()
+    out = [(r.date, r.adj_close) for r in streams.read_month_end_close_stream(spark, sink).collect()]
+    assert out == [(dt.date(2024, 2, 1), 5.0)]
