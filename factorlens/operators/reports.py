@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from .. import catalog
 from ..functions import NOISE, percent_text, rolling, running
 from .cross_section import XS, correlation, quintiles
+from .universe import latest_version
 
 ALPHA = catalog.ALPHA_LABEL
 
@@ -171,10 +172,15 @@ def monthly_ic_series(scores: DataFrame, n: int = 12) -> DataFrame:
 
 def factor_coverage_by_month(panel: DataFrame) -> DataFrame:
     """Per panel month and factor column: symbols on that month, those with a value, and
-    their share.  One aggregation pass counts all 36 columns."""
-    counts = panel.groupBy("date").agg(
-        F.count_distinct("symbol").alias("symbols"),
-        *[F.count_distinct(F.when(F.col(c).isNotNull(), F.col("symbol"))).alias(c) for c in catalog.FACTOR_COLUMNS],
+    their share.
+
+    The newest version of each symbol holds one row per month, so plain counts are
+    distinct-symbol counts; one aggregation pass counts all 36 columns without the
+    row expansion that many distinct aggregates would need.
+    """
+    newest = latest_version(panel, ("symbol",))
+    counts = newest.groupBy("date").agg(
+        F.count("symbol").alias("symbols"), *[F.count(c).alias(c) for c in catalog.FACTOR_COLUMNS]
     )
     long = counts.unpivot(["date", "symbols"], list(catalog.FACTOR_COLUMNS), "key", "filled")
     return long.select(

@@ -148,3 +148,13 @@ def test_pair_correlations_match_pandas(spark, scored):
         assert r.n == int(both.sum())
         if r.n >= 2 and a[both].std() > 1e-12 and b[both].std() > 1e-12:
             assert r.cor == pytest.approx(float(np.corrcoef(a[both], b[both])[0, 1]), abs=1e-9)
+
+
+def test_factor_coverage_counts(spark):
+    panel = jobs.stored_panel(spark, data_dir("sf0.01")).toPandas()
+    got = rp.factor_coverage_by_month(jobs.stored_panel(spark, data_dir("sf0.01"))).toPandas()
+    one = got[got.key == "value_book_price"].set_index("date")
+    for d, grp in panel.groupby("date"):
+        assert one.loc[d, "symbols"] == grp.symbol.nunique()
+        assert one.loc[d, "filled"] == grp.loc[grp.value_book_price.notna(), "symbol"].nunique()
+    assert len(got) == panel.date.nunique() * 36
