@@ -44,7 +44,7 @@ def clear_reuse() -> None:
 
 
 def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, *parts)
+    return (spark.conf.get("spark.app.id", None) or id(spark), *parts)
 
 
 def feeds(spark: SparkSession, sf_dir: str) -> Feeds:
