@@ -7,11 +7,8 @@ from .exprs import (
     factor_labels,
     finite,
     growth,
-    masked_pair,
     month_label,
-    pearson,
     percent_text,
-    quintile,
     rolling,
     running,
     safe_div,
@@ -28,11 +25,8 @@ __all__ = [
     "factor_labels",
     "finite",
     "growth",
-    "masked_pair",
     "month_label",
-    "pearson",
     "percent_text",
-    "quintile",
     "rolling",
     "running",
     "safe_div",

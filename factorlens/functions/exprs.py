@@ -99,31 +99,6 @@ def running(spec: WindowSpec) -> WindowSpec:
     return spec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def masked_pair(x: str | Column, y: str | Column, keep: Column | None = None) -> tuple[Column, Column]:
-    """Both inputs nulled wherever either is null (or ``keep`` is false), so that
-    every moment of a correlation is taken over the same complete pairs."""
-    both = col(x).isNotNull() & col(y).isNotNull()
-    if keep is not None:
-        both = both & keep
-    return F.when(both, col(x)), F.when(both, col(y))
-
-
-def pearson(x: Column, y: Column, over: WindowSpec | None = None) -> Column:
-    """Pearson correlation of already masked inputs (see :func:`masked_pair`).
-
-    Null when fewer than two pairs remain or either standard deviation is below
-    :data:`NOISE`.  Unlike ``corr``, it never raises on constant input.
-    """
-
-    def agg(e: Column) -> Column:
-        return e.over(over) if over is not None else e
-
-    sx = agg(F.stddev_samp(x))
-    sy = agg(F.stddev_samp(y))
-    cov = agg(F.covar_samp(x, y))
-    return F.when((sx >= NOISE) & (sy >= NOISE), safe_div(cov, sx * sy))
-
-
 def zero_noise(c: str | Column) -> Column:
     """Magnitudes below :data:`NOISE` become exactly 0."""
     x = col(c)
@@ -134,15 +109,3 @@ def sign(c: str | Column) -> Column:
     """``x / |x|``: 1 or -1, null for zero or null."""
     x = col(c)
     return F.when(x > 0, F.lit(1.0)).when(x < 0, F.lit(-1.0))
-
-
-def quintile(value: str | Column, partition: Sequence[str | Column], tiebreak: str = "symbol", n: int = 5) -> Column:
-    """Ascending bucket 1..n of ``value`` within ``partition``.
-
-    Values are ranked after rounding to 9 decimals, ties broken by ``tiebreak``.  With
-    m rows the first ``m mod n`` buckets hold one extra row; fewer than n rows fill
-    buckets 1..m.  A null value gets a null bucket and does not shift the others.
-    """
-    v = col(value)
-    spec = Window.partitionBy(*partition, v.isNull()).orderBy(F.round(v, 9), F.col(tiebreak))
-    return F.when(v.isNotNull(), F.ntile(n).over(spec).cast("long"))
