@@ -32,14 +32,22 @@ def _uses(text: str) -> list[str]:
 def _expand(name: str, raw: dict[str, str], done: dict[str, str]) -> str:
     if name in done:
         return done[name]
-    text = raw[name]
+    done[name] = compose(raw[name], raw)
+    return done[name]
+
+
+def compose(text: str, raw: dict[str, str] | None = None) -> str:
+    """A complete statement from ``text``, with the statements it names on a leading
+    ``-- uses:`` line (taken from ``raw``, by default this package's) placed in front of it
+    as common table expressions."""
+    if raw is None:
+        raw = _raw()
     needed: list[str] = []
     for dep in _uses(text):
         for inner in _closure(dep, raw):
             if inner not in needed:
                 needed.append(inner)
     if not needed:
-        done[name] = text
         return text
     ctes = ",\n".join(f"{d} AS (\n{_strip_uses(raw[d])}\n)" for d in needed)
     body = _strip_uses(text).lstrip()
@@ -49,7 +57,6 @@ def _expand(name: str, raw: dict[str, str], done: dict[str, str]) -> str:
         sql = f"{lead.group(1)}WITH RECURSIVE {ctes},\n{rest}"
     else:
         sql = f"WITH RECURSIVE {ctes}\n{body}"
-    done[name] = sql
     return sql
 
 
