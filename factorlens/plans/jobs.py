@@ -15,9 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from .. import schemas
 from ..operators import cross_section as xs
 from ..operators import fundamentals as fm
 from ..operators import reports as rp
