@@ -37,3 +37,18 @@ def test_coerce_dates(spark):
     row = pj.coerce_dates(df).first()
     assert row.date == dt.date(2020, 1, 31)
     assert row.retrieved_date.replace(tzinfo=None) == dt.datetime(1970, 1, 2, 0, 0, 0, 500000)
+
+
+def test_join_meta_keeps_every_sector_version(spark):
+    from factorlens.operators.universe import join_meta
+
+    # Made-up member history: one symbol changes sector between two days.
+    members = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), dt.datetime(2024, 1, 1, 9), "AAA", "Acme", 1, "Tech", "x", 0.1, 5),
+         (dt.date(2024, 1, 2), dt.datetime(2024, 1, 2, 9), "AAA", "Acme", 1, "Energy", "x", 0.1, 5)],
+        "retrieved_sys_date date, retrieved_date timestamp, symbol string, name string, cik long, "
+        "sector string, sub_sector string, weight double, shares_held long",
+    )
+    scores = spark.createDataFrame([("AAA", 1.5)], "symbol string, z_score double")
+    out = join_meta(members, scores).orderBy("sector").collect()
+    assert [(r.company, r.sector, r.z_score) for r in out] == [("Acme", "Energy", 1.5), ("Acme", "Tech", 1.5)]
