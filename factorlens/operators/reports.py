@@ -170,6 +170,20 @@ def monthly_ic_series(scores: DataFrame, n: int = 12) -> DataFrame:
     return ic.withColumn("mean_ic_12", rolling(F.avg, "ic", n, spec))
 
 
+def score_autocorrelation(scores: DataFrame) -> DataFrame:
+    """Stability of every score label: per month, the correlation across symbols between
+    each symbol's score and its score on its previous scored month, sectors pooled.
+
+    A label whose ranking barely changes from month to month has a correlation near 1
+    and needs little trading to follow.  Each symbol's series per label holds one row per
+    month, so the ``lag`` window is bounded by the calendar.
+    """
+    prev = F.lag("z_score").over(Window.partitionBy("symbol", "group", "factor").orderBy("date"))
+    paired = scores.withColumn("prev_z_score", prev)
+    return correlation(paired, ("date", "group", "factor"), x="z_score", y="prev_z_score",
+                       out="autocorrelation", with_count="n")
+
+
 def factor_coverage_by_month(panel: DataFrame) -> DataFrame:
     """Per panel month and factor column: symbols on that month, those with a value, and
     their share.

@@ -294,6 +294,10 @@ def monthly_ic_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.monthly_ic_series(scoring(spark, sf_dir).scores)
 
 
+def score_autocorrelation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return rp.score_autocorrelation(scoring(spark, sf_dir).scores)
+
+
 def invest_list(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.invest_list(scoring(spark, sf_dir).scores)
 
