@@ -106,7 +106,7 @@ def zscore(df: DataFrame, partition: Sequence[str] = XS, value: str = "value", o
         F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd")
     )
     j = _null_safe_join(df, stats, partition)
-    z = F.when(F.col("_sd") >= NOISE, (F.col(value) - F.col("_mean")) / F.col("_sd"))
+    z = F.when(F.col("_sd") >= NOISE, F.try_divide(F.col(value) - F.col("_mean"), F.col("_sd")))
     return j.withColumn(out, z).drop("_mean", "_sd")
 
 
@@ -135,7 +135,7 @@ def _pair_moments(x: Column, y: Column) -> list[Column]:
 
 def _corr_from(n: str = "_n") -> Column:
     ok = (F.col(n) >= 2) & (F.col("_sx") >= NOISE) & (F.col("_sy") >= NOISE)
-    return F.when(ok, F.col("_cov") / (F.col("_sx") * F.col("_sy")))
+    return F.when(ok, F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
 
 
 def correlation(df: DataFrame, keys: Sequence[str], x: str = "z_score", y: str = "one_month_fwd",

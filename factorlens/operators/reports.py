@@ -122,7 +122,7 @@ def top_quintile_turnover(scores: DataFrame) -> DataFrame:
         "date",
         held.alias("held"),
         entered.alias("entered"),
-        F.when(held > 0, entered / held).alias("turnover"),
+        F.when(held > 0, F.try_divide(entered, held)).alias("turnover"),
     )
 
 
@@ -202,7 +202,7 @@ def factor_coverage_by_month(panel: DataFrame) -> DataFrame:
         "key",
         F.col("symbols").cast("long").alias("symbols"),
         F.col("filled").cast("long").alias("filled"),
-        (F.col("filled") / F.col("symbols")).alias("share"),
+        F.try_divide(F.col("filled"), F.col("symbols")).alias("share"),
     )
 
 
@@ -294,9 +294,9 @@ def factor_pair_correlations(zs: DataFrame) -> DataFrame:
     out = pairs.join(sums, ["i", "j"], "left")
     n = F.coalesce(F.col("sum(n)"), F.lit(0.0))
     sa, sb, saa, sbb, sab = (F.col(f"sum({c})") for c in ("sa", "sb", "saa", "sbb", "sab"))
-    var_a = (saa - sa * sa / n) / (n - 1)
-    var_b = (sbb - sb * sb / n) / (n - 1)
+    var_a = F.try_divide(saa - F.try_divide(sa * sa, n), n - 1)
+    var_b = F.try_divide(sbb - F.try_divide(sb * sb, n), n - 1)
     sd_a, sd_b = F.sqrt(F.greatest(var_a, F.lit(0.0))), F.sqrt(F.greatest(var_b, F.lit(0.0)))
-    cov = (sab - sa * sb / n) / (n - 1)
-    cor = F.when((n >= 2) & (sd_a >= NOISE) & (sd_b >= NOISE), cov / (sd_a * sd_b))
+    cov = F.try_divide(sab - F.try_divide(sa * sb, n), n - 1)
+    cor = F.when((n >= 2) & (sd_a >= NOISE) & (sd_b >= NOISE), F.try_divide(cov, sd_a * sd_b))
     return out.select("group_a", "factor_a", "group_b", "factor_b", cor.alias("cor"), n.cast("long").alias("n"))

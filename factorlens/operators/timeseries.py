@@ -95,7 +95,7 @@ def _trailing_many(df: DataFrame, groups: dict[int, list[str]]) -> DataFrame:
 
 def _sd(n: Column, s: Column, ss: Column) -> Column:
     """Sample standard deviation from count, sum and sum of squares."""
-    var = (ss - s * s / n) / (n - F.lit(1.0))
+    var = F.try_divide(ss - F.try_divide(s * s, n), n - F.lit(1.0))
     return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
@@ -107,8 +107,8 @@ def _pearson_sums(prefix: str) -> Column:
     n, sx, sy = F.col(f"{prefix}_n"), F.col(f"{prefix}_x"), F.col(f"{prefix}_y")
     sxx, syy, sxy = F.col(f"{prefix}_xx"), F.col(f"{prefix}_yy"), F.col(f"{prefix}_xy")
     sdx, sdy = _sd(n, sx, sxx), _sd(n, sy, syy)
-    cov = (sxy - sx * sy / n) / (n - F.lit(1.0))
-    return F.when((sdx >= NOISE) & (sdy >= NOISE), cov / (sdx * sdy))
+    cov = F.try_divide(sxy - F.try_divide(sx * sy, n), n - F.lit(1.0))
+    return F.when((sdx >= NOISE) & (sdy >= NOISE), F.try_divide(cov, sdx * sdy))
 
 
 def _rsi_weight(n: int) -> Column:
@@ -138,7 +138,7 @@ def _rsi_terms(n: int) -> dict[str, Column]:
 def _rsi_value(n: int) -> Column:
     """RSI from the running weighted sums; null before row ``n + 1`` and with no change."""
     up, total = F.col(f"_rsi{n}_up"), F.col(f"_rsi{n}_all")
-    return F.when((F.col("_rn") >= n + 1) & (total > 0), F.lit(100.0) * up / total)
+    return F.when((F.col("_rn") >= n + 1) & (total > 0), F.try_divide(F.lit(100.0) * up, total))
 
 
 def _base(df: DataFrame, *, lags: tuple[int, ...] = (), returns: bool = False) -> DataFrame:
