@@ -5,13 +5,15 @@ One lazy plan for all symbols at once:
 1. clean daily prices (latest delivery, non-null ``adj_close``) of unquarantined symbols;
 2. the five market factors, windowed per symbol on those rows;
 3. each fundamental feed measured on its own rows (quarters, years, announcements);
-4. feed rows stacked under the price rows and every column carried forward (as-of);
-5. each symbol's last daily row of every month, dated the first day of the next month;
-6. yields and efficiency ratios from the carried values.
+4. on daily rows, the efficiency operands carried forward (as-of) and the efficiency
+   ratios carried forward in turn;
+5. each symbol's last daily row of every month;
+6. on those month-end rows, every other feed column carried forward and the yields
+   computed; the date becomes the first day of the next month.
 
 Everything is partitioned by symbol.  A symbol's daily history is bounded by the trading
-calendar, so no task grows with the size of the universe, and the windows of steps 2 to 6
-share one hash partitioning.
+calendar, so no task grows with the size of the universe; the stacked feed rows are
+already hash-partitioned by symbol, so the unions add no shuffle.
 """
 
 from __future__ import annotations
