@@ -46,7 +46,12 @@ def _key(spark: SparkSession, *parts) -> tuple:
 
 
 def feeds(spark: SparkSession, sf_dir: str) -> Feeds:
-    return Feeds(spark, sf_dir)
+    """The folder's feeds, one reader per session, so jobs of one session share the same
+    analysed DataFrames instead of planning every scan and cleaning step again."""
+    k = _key(spark, "feeds", sf_dir)
+    if k not in _reuse:
+        _reuse[k] = Feeds(spark, sf_dir)
+    return _reuse[k]
 
 
 def stored_panel(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
