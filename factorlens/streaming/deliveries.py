@@ -67,13 +67,40 @@ def start_price_delivery_stream(
     return _run(rows.groupBy("symbol", "date").agg(best), sink, checkpoint, available_now)
 
 
-def read_price_delivery_stream(spark: SparkSession, sink: str) -> DataFrame:
+_BEST = "struct<retrieved_at:timestamp,delivery_id:bigint,open:double,high:double,low:double,close:double," \
+    "adj_close:double,volume:bigint>"
+
+
+def _price_changes(spark: SparkSession, sink: str, after: int | None = None) -> DataFrame:
+    """Best rows of the change folders, optionally only of batches after ``after``; the
+    batch filter prunes whole folders."""
+    changes = spark.read.schema(f"symbol string, date date, best {_BEST}, batch bigint").parquet(sink)
+    if after is not None:
+        changes = changes.where(F.col("batch") > F.lit(after))
+    return changes.select("symbol", "date", "best")
+
+
+def compact_price_delivery_sink(spark: SparkSession, sink: str, snapshot: str) -> int:
+    """Fold every change folder written so far into one table at ``snapshot`` (a new
+    path), so readers scan the snapshot plus newer batches instead of every batch ever
+    written.  Returns the last batch folded; change folders are left in place.
+    """
+    last = spark.read.schema("batch bigint").parquet(sink).agg(F.max("batch")).first()[0]
+    changes = spark.read.schema(f"symbol string, date date, best {_BEST}, batch bigint").parquet(sink)
+    folded = changes.where(F.col("batch") <= F.lit(last)).groupBy("symbol", "date").agg(F.max("best").alias("best"))
+    folded.withColumn("through_batch", F.lit(last).cast("long")).write.parquet(snapshot)
+    return int(last)
+
+
+def read_price_delivery_stream(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
     """Each symbol's latest delivery, one row per ``(symbol, date)``, from the change
-    folders of :func:`start_price_delivery_stream`."""
-    best_type = schemas.PRICE_HISTORY
-    fields = ["retrieved_at", "delivery_id", *_PRICE_VALUES]
-    struct_schema = "struct<" + ",".join(f"{f}:{best_type[f].dataType.simpleString()}" for f in fields) + ">"
-    changes = spark.read.schema(f"symbol string, date date, best {struct_schema}").parquet(sink)
+    folders of :func:`start_price_delivery_stream` (and a compacted ``snapshot``)."""
+    if snapshot is None:
+        changes = _price_changes(spark, sink)
+    else:
+        snap = spark.read.schema(f"symbol string, date date, best {_BEST}, through_batch bigint").parquet(snapshot)
+        through = snap.agg(F.max("through_batch")).first()[0]
+        changes = snap.select("symbol", "date", "best").unionByName(_price_changes(spark, sink, through))
     rows = changes.groupBy("symbol", "date").agg(F.max("best").alias("best"))
     key = F.struct("best.retrieved_at", "best.delivery_id")
     latest = rows.groupBy("symbol").agg(F.max(key).alias("_latest"))

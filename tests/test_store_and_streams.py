@@ -119,12 +119,18 @@ def test_price_stream_survives_restart_and_late_older_delivery(spark, scratch_di
     staging, landing = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "landing")
     os.makedirs(landing)
     sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
+    snapshot = os.path.join(scratch_dir, "snapshot")
     for name, df in (("a", new), ("b", old)):
         for path in land(df, staging, name):
             os.link(path, os.path.join(landing, f"{name}-{os.path.basename(path)}"))
         streams.start_price_delivery_stream(spark, landing, sink, ckpt, files_per_batch=1).awaitTermination()
+        if name == "a":
+            assert streams.compact_price_delivery_sink(spark, sink, snapshot) == 0
+    expected = [(d[0], 1.0, 2), (d[1], None, 2)]
     out = streams.read_price_delivery_stream(spark, sink).orderBy("date").collect()
-    assert [(r.date, r.adj_close, r.delivery_id) for r in out] == [(d[0], 1.0, 2), (d[1], None, 2)]
+    assert [(r.date, r.adj_close, r.delivery_id) for r in out] == expected
+    compacted = streams.read_price_delivery_stream(spark, sink, snapshot).orderBy("date").collect()
+    assert [(r.date, r.adj_close, r.delivery_id) for r in compacted] == expected
 
 
 
