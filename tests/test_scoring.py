@@ -158,3 +158,30 @@ def test_factor_coverage_counts(spark):
         assert one.loc[d, "symbols"] == grp.symbol.nunique()
         assert one.loc[d, "filled"] == grp.loc[grp.value_book_price.notna(), "symbol"].nunique()
     assert len(got) == panel.date.nunique() * 36
+
+
+def test_approx_coverage_within_five_percent(spark):
+    sf = data_dir("sf0.01")
+    exact = {r.date: r.symbols for r in jobs.coverage_cutoff(spark, sf).collect()}
+    approx = {r.date: r.symbols_approx for r in jobs.approx_coverage_counts(spark, sf).collect()}
+    assert set(exact) == set(approx)
+    for d, n in exact.items():
+        assert abs(approx[d] - n) <= 0.05 * n
+
+
+def test_approx_quintile_breaks_positions(spark):
+    sf = data_dir("sf0.01")
+    z = jobs.sector_zscores(spark, sf).toPandas()
+    breaks = jobs.approx_quintile_breaks(spark, sf).toPandas()
+    z["sector"] = z.sector.fillna("<none>")
+    breaks["sector"] = breaks.sector.fillna("<none>")
+    groups = {k: np.sort(g.z_score.dropna().to_numpy())
+              for k, g in z.groupby(["date", "sector", "group", "factor"], dropna=False)}
+    assert len(breaks) == sum(1 for v in groups.values() if len(v))
+    for r in breaks.itertuples():
+        values = groups[(r.date, r.sector, r.group, r.factor)]
+        assert r.n == len(values)
+        for q, got in ((0.2, r.p20), (0.4, r.p40), (0.6, r.p60), (0.8, r.p80)):
+            target = int(np.ceil(q * r.n))
+            hits = np.flatnonzero(values == got) + 1
+            assert len(hits) and min(abs(hits - target)) <= max(1, 0.01 * r.n)
