@@ -168,3 +168,18 @@ def test_month_end_stream_follows_latest_delivery(spark, scratch_dir):
         streams.start_month_end_close_stream(spark, landing, sink, ckpt, files_per_batch=1).awaitTermination()
     out = [(r.date, r.adj_close) for r in streams.read_month_end_close_stream(spark, sink).collect()]
     assert out == [(dt.date(2024, 2, 1), 5.0)]
+
+
+def test_replace_symbols_keeps_symbols_exactly(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "panel")
+    when = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    # Made-up symbols with a class suffix, blanks, lower case and path characters.
+    odd = ["BRK.B", " abc ", "abc", "A/B", "x=y", "ÄÖ", "100"]
+    rows = None
+    for i, sym in enumerate(odd):
+        part = panel_row(spark, sym, dt.date(2023, 12, 1), float(i), when)
+        rows = part if rows is None else rows.unionByName(part)
+    store.replace_symbols(rows, path)
+    store.replace_symbols(panel_row(spark, "abc", dt.date(2023, 12, 1), 99.0, when), path)
+    got = {r.symbol: r.adj_close for r in store.read_panel(spark, path).collect()}
+    assert got == {**{s: float(i) for i, s in enumerate(odd)}, "abc": 99.0}
