@@ -183,3 +183,26 @@ def test_replace_symbols_keeps_symbols_exactly(spark, scratch_dir):
     store.replace_symbols(panel_row(spark, "abc", dt.date(2023, 12, 1), 99.0, when), path)
     got = {r.symbol: r.adj_close for r in store.read_panel(spark, path).collect()}
     assert got == {**{s: float(i) for i, s in enumerate(odd)}, "abc": 99.0}
+
+
+def test_daily_run_writes_every_report(spark):
+    summary = {r.report: r.rows for r in jobs.daily_dashboard_run(spark, data_dir("sf0.01")).collect()}
+    assert set(summary) == {"factor_ic_report", "quintile_spread_report", "invest_list", "alpha_quintile_curves",
+                            "benchmark_curve", "data_age_report"}
+    assert summary["factor_ic_report"] == 44 and summary["data_age_report"] > 0
+
+
+def test_stale_refresh_rerun_changes_nothing(spark, scratch_dir):
+    from factorlens.operators.universe import stamp_snapshot
+
+    sf = data_dir("sf0.001")
+    today, now = dt.date(2027, 1, 8), dt.datetime(2027, 1, 8, 12, tzinfo=UTC)
+    old = dt.datetime(2026, 12, 1, 9, tzinfo=UTC)
+    # A stored panel last refreshed a month ago, so every member is stale.
+    store.replace_symbols(stamp_snapshot(jobs.stored_panel(spark, sf), old), refresh.panel_path(scratch_dir))
+    first = refresh.stale_member_refresh(Feeds(spark, sf), scratch_dir, today, now).toPandas()
+    again = refresh.stale_member_refresh(Feeds(spark, sf), scratch_dir, today, now).toPandas()
+    assert_same_rows(again, first)
+    members = set(jobs.latest_universe(spark, sf).toPandas().symbol)
+    refreshed = set(first[first.retrieved_sys_date == today].symbol)
+    assert refreshed and refreshed <= members
