@@ -28,22 +28,23 @@ from .. import schemas
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_local_folders: dict[object, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
 
-    When the session does not name one (a local run), a fresh local folder is taken and
-    set, so checkpoints still work; a cluster must always name a shared one.
+    The setting is fixed when the session starts.  When a session does not name one (a
+    local run), one fresh local folder per session is taken instead; a cluster must always
+    name shared storage.
     """
     root = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="factorlens-")
-        spark.conf.set(_CHECKPOINT_CONF, root)
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        # Sessions without a SparkContext take the folder from the configuration alone.
-        pass
-    return root
+    if root:
+        return root
+    key = spark.conf.get("spark.app.id", None) or id(spark)
+    if key not in _local_folders:
+        _local_folders[key] = tempfile.mkdtemp(prefix="factorlens-")
+    return _local_folders[key]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -206,3 +206,10 @@ def test_stale_refresh_rerun_changes_nothing(spark, scratch_dir):
     members = set(jobs.latest_universe(spark, sf).toPandas().symbol)
     refreshed = set(first[first.retrieved_sys_date == today].symbol)
     assert refreshed and refreshed <= members
+
+
+def test_shared_folder_is_the_sessions_setting(spark):
+    folder = store.shared_folder(spark)
+    assert folder == spark.conf.get("spark.checkpoint.dir")
+    assert store.scratch_path(spark, "x").startswith(folder.rstrip("/") + "/x-")
+    assert store.cut_lineage(spark.range(3), "probe").count() == 3
