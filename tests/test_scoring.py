@@ -185,3 +185,14 @@ def test_approx_quintile_breaks_positions(spark):
             target = int(np.ceil(q * r.n))
             hits = np.flatnonzero(values == got) + 1
             assert len(hits) and min(abs(hits - target)) <= max(1, 0.01 * r.n)
+
+
+def test_score_autocorrelation_small(spark):
+    d1, d2 = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    rows = [(s, d1, "G", "F", z) for s, z in (("A", 1.0), ("B", 2.0), ("C", 3.0))]
+    rows += [(s, d2, "G", "F", z) for s, z in (("A", 2.0), ("B", 4.0), ("C", 7.0), ("D", 9.0))]
+    df = spark.createDataFrame(rows, "symbol string, date date, group string, factor string, z_score double")
+    out = {r.date: (r.autocorrelation, r.n) for r in rp.score_autocorrelation(df).collect()}
+    assert out[d1] == (None, 0)
+    assert out[d2][1] == 3
+    assert out[d2][0] == pytest.approx(float(np.corrcoef([1, 2, 3], [2, 4, 7])[0, 1]))
