@@ -92,14 +92,15 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
 def suspected_repeats(rows: DataFrame, window: int) -> DataFrame:
     """All windows of ``text`` that occur twice or more, and few others: ``key``, ``start``
     and 96 bits of hash."""
-    sketch = rows.sparkSession.sparkContext.broadcast(merged_sketch(rows, window))
+    packed = rows.sparkSession.sparkContext.broadcast(merged_sketch(rows, window))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch = _unpacked(packed.value)
         for part in text_slices(batches, "text"):
             hashes, starts, owner = _windows(part.column("text"), window)
             for row in range(SKETCH_ROWS):
                 cells = _cells(hashes, row)
-                seen = (sketch.value[row][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
+                seen = (sketch[row][cells >> 3] >> (cells & 7).astype(np.uint8)) & 1 == 1
                 hashes, starts, owner = hashes[seen], starts[seen], owner[seen]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -115,8 +116,9 @@ def suspected_repeats(rows: DataFrame, window: int) -> DataFrame:
     return rows.mapInArrow(found, f"hash long, check int, key {kind}, start int")
 
 
-def merged_sketch(rows: DataFrame, window: int) -> np.ndarray:
-    """Per sketch row, one bit for each cell that two windows or more fall into."""
+def merged_sketch(rows: DataFrame, window: int) -> dict[int, bytes]:
+    """For each slice of the sketch with any, the cells that two windows or more fall into,
+    as compressed bits."""
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -134,8 +136,10 @@ def merged_sketch(rows: DataFrame, window: int) -> np.ndarray:
             for gaps in (cells, again):
                 counts[_opened(gaps)] += 1  # a partition names a cell once in each
             np.minimum(counts, 2, out=counts)
-        bits = zstandard.compress(np.packbits(counts > 1, bitorder="little").tobytes(), 1)
-        return pd.DataFrame({"slice": [group["slice"].iloc[0]], "bits": [bits]})
+        bits = np.packbits(counts > 1, bitorder="little")
+        return pd.DataFrame({"slice": group["slice"].iloc[:1], "bits": [zstandard.compress(bits.tobytes(), 1)]}).iloc[
+            : int(bits.any())
+        ]
 
     slices = (
         rows.select("text")
@@ -143,10 +147,14 @@ def merged_sketch(rows: DataFrame, window: int) -> np.ndarray:
         .groupBy("slice")
         .applyInPandas(merged, "slice int, bits binary")
     )
-    size = 1 << (SLICE_BITS - 3)
-    sketch = np.zeros((SKETCH_ROWS << (ROW_BITS - SLICE_BITS), size), np.uint8)
-    for row in slices.toLocalIterator():
-        sketch[row.slice] = np.frombuffer(zstandard.decompress(bytes(row.bits)), np.uint8)
+    return {row.slice: bytes(row.bits) for row in slices.toLocalIterator()}
+
+
+def _unpacked(slices: dict[int, bytes]) -> np.ndarray:
+    """The bits of each row of the merged sketch."""
+    sketch = np.zeros((SKETCH_ROWS << (ROW_BITS - SLICE_BITS), 1 << (SLICE_BITS - 3)), np.uint8)
+    for number, bits in slices.items():
+        sketch[number] = np.frombuffer(zstandard.decompress(bits), np.uint8)
     return sketch.reshape(SKETCH_ROWS, -1)
 
 
