@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from .contamination import contamination
 from .licenses import license_scan
 from .mixing import mixed_documents, word_count
+from .near_duplicates import near_duplicates
 from .packing import packed_tokens
 from .quality import quality_report
 from .repeated_passages import without_repeats
@@ -70,3 +71,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixed.select(
         "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates(_table(spark, folder, "documents"))

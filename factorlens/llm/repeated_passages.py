@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
+from .links import split_by_keys
 from .words import covered, mixed, spaced_words, text_slices, window_hashes, word_hashes
 
 WINDOW = 13
@@ -36,9 +37,6 @@ SKETCH_ROWS = 2
 ROW_BITS = 29
 SLICE_BITS = 19
 
-#: As a power of two, the bits that tell documents with repeats from others: 8 MB.
-KEY_BITS = 26
-
 #: Windows that a task marks at once.
 MARKED = 8_000_000
 
@@ -88,35 +86,11 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             )
 
     kind = rows.schema["key"].dataType.simpleString()
-    whole, touched = _split_by_keys(rows, removed)
+    whole, touched = split_by_keys(rows, "key", removed)
     every = touched.join(removed, "key", "left").unionByName(whole.withColumn("starts", F.lit(None).cast("array<int>")))
     return every.mapInArrow(cleaned, f"`{key}` {kind}, n_words long, n_removed long, kept string")
 
 
-def _split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key is surely not in ``keys``, and the others, so that only the
-    latter have to be shuffled to meet theirs.  A bitmap of hashed keys tells them apart."""
-    place = F.pmod(F.xxhash64("key"), F.lit(1 << KEY_BITS)) + 1  # bitmaps count from 1
-    maps = keys.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    known = rows.sparkSession.sparkContext.broadcast({row.number: bytes(row.bits) for row in maps.collect()})
-
-    def chosen(wanted: bool) -> DataFrame:
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = np.zeros((1 << KEY_BITS) // 8, np.uint8)
-            for number, found in known.value.items():
-                bits[(number - 1) * len(found) : number * len(found)] = np.frombuffer(found, np.uint8)
-            for batch in batches:
-                at = batch.column("place").to_numpy(zero_copy_only=False) - 1
-                there = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-                yield batch.select(["key", "text"]).filter(pa.array(there == wanted))
-
-        return rows.withColumn("place", place).mapInArrow(split, rows.schema)
-
-    return chosen(False), chosen(True)
-
-
 def suspected_repeats(rows: DataFrame, window: int) -> DataFrame:
     """All windows of ``text`` that occur twice or more, and few others: ``key``, ``start``
     and 96 bits of hash."""
