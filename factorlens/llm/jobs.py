@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .contamination import contamination
+from .fuzzy_lines import repeated_lines
 from .licenses import license_scan
 from .mixing import mixed_documents, word_count
 from .near_duplicates import near_duplicates
 from .packing import packed_tokens
 from .quality import quality_report
 from .repeated_passages import without_repeats
+from .toxicity import ToxicityChain
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +78,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is of good quality and, given that, toxic."""
+    documents = _table(spark, folder, "documents")
+    chain = ToxicityChain.fit(documents, _table(spark, folder, "labels"), ["quality", "toxic"])
+    return chain.score(documents).select(
+        "doc_id",
+        F.col("quality").alias("quality_probability"),
+        F.col("toxic").alias("toxic_probability"),
+        (F.col("toxic") > 0.5).alias("toxic"),
+    )
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every document that repeat an earlier line of the corpus."""
+    found = repeated_lines(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
