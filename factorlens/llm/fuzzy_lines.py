@@ -1,23 +1,29 @@
 """Removal of lines that a corpus repeats, also where a copy differs slightly.
 
 Lines are normalised to lower-case letters and digits, and equal ones are counted as one.
-The SimHash of a line's words is split into four blocks: two signatures that differ in at
-most three bits have a block in common, so joining on blocks finds every such pair.  Pairs
-are verified by edit similarity, and each connected group of lines keeps the occurrence
-that comes first by document and line.
+The SimHash of a line's words is split into five blocks, and lines meet that have two
+blocks in common: by the pigeonhole principle every two signatures that differ in at most
+three bits, and most of those that differ in a few more.  Pairs are verified by edit
+similarity, and each connected group of lines keeps the occurrence that comes first by
+document and line.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .links import linked_groups
+from .links import groups_of_similar, likely_in
+
+#: Where the blocks of a signature begin, and where the last one ends.
+BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 
-MOST_BITS = 3
-BLOCKS = MOST_BITS + 1
-BLOCK_BITS = 64 // BLOCKS
+#: Signatures that differ in more bits are not compared: words of lines with an edit
+#: similarity of ``SIMILARITY`` hardly ever do.
+MOST_BITS = 12
 SIMILARITY = 0.8
 
 
@@ -31,27 +37,25 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     rows = documents.select(F.col(key).alias("key"), F.split(text, "\n").alias("lines"))
     lines = rows.select("key", F.posexplode("lines").alias("line", "words")).withColumn("words", _normalised("words"))
     lines = lines.where("words <> ''")
-    distinct = cut_lineage(
-        lines.groupBy("words")
-        .agg(F.min(F.struct("key", "line")).alias("first"), F.count("*").alias("n"))
-        .withColumn("node", F.monotonically_increasing_id()),
-        "distinct-lines",
-    )
-    groups = linked_groups(_similar(distinct))
-    member = distinct.select("node", "first", "n", F.struct(F.xxhash64("words"), F.hash("words")).alias("same"))
-    member = cut_lineage(member.join(groups, "node", "left").where("n > 1 or group is not null"), "repeated-lines")
-    kept = member.groupBy("group").agg(F.min("first").alias("kept")).where("group is not null")
+    place = F.struct("key", "line")
+    distinct = lines.groupBy("words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    distinct = cut_lineage(_signed(distinct), "distinct-lines")
+
+    near = F.bit_count(F.col("l.node").bitwiseXOR(F.col("r.node"))) <= MOST_BITS
+    groups = groups_of_similar(_blocks(distinct), lambda pairs: _similar(pairs, distinct), near)
+    member = _members(distinct, cut_lineage(groups, "signature-groups"))
+    kept = member.where("group is not null").groupBy("group").agg(F.min("first").alias("kept"))
     member = member.join(kept, "group", "left").select("same", F.coalesce("kept", "first").alias("kept"))
 
     removed = (
-        lines.select("key", "line", F.struct(F.xxhash64("words"), F.hash("words")).alias("same"))
+        lines.select("key", "line", _same().alias("same"))
         .join(cut_lineage(member, "kept-lines"), "same")
         .where("struct(key, line) <> kept")
         .groupBy("key")
         .agg(F.array_sort(F.collect_set("line")).alias("removed"))
     )
     return (
-        rows.select("key", F.greatest(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"))
+        rows.groupBy("key").agg(F.max(F.greatest(F.size("lines"), F.lit(0))).cast("long").alias("n_lines"))
         .join(removed, "key", "left")
         .select(F.col("key").alias(key), "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
     )
@@ -140,3 +144,80 @@ def _signatures(distinct: DataFrame) -> DataFrame:
 
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
+
+
+def _normalised(line: str) -> F.Column:
+    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+
+
+def _same() -> F.Column:
+    """96 bits that tell normalised lines apart."""
+    return F.struct(F.xxhash64("words"), F.hash("words"))
+
+
+def _signed(distinct: DataFrame) -> DataFrame:
+    """Add the 64-bit SimHash of each line: a bit is set if most of its words' hashes have it.
+
+    Four counters of 16 bits share one sum, so 16 sums count all bits.  In a line of more
+    than 65,535 words counters can run over, which changes its signature but not the
+    verification of what it is compared with.
+    """
+    columns = distinct.columns
+    hashed = distinct.select(*columns, F.explode(F.split("words", " ")).alias("word"))
+    hashed = hashed.select(*columns, F.xxhash64("word").alias("hash"))
+    every_16th = F.lit(0x0001_0001_0001_0001)
+    sums = hashed.groupBy(*columns).agg(
+        F.count("*").alias("n"),
+        *(F.sum(F.shiftright("hash", i).bitwiseAND(every_16th)).alias(f"s{i}") for i in range(16)),
+    )
+    signature = F.lit(0).cast("long")
+    for i in range(16):
+        for at in range(0, 64, 16):
+            often = F.shiftright(f"s{i}", at).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n")
+            signature = signature.bitwiseOR(F.shiftleft(often.cast("long"), i + at))
+    return sums.select(*columns, signature.alias("signature"))
+
+
+def _blocks(distinct: DataFrame) -> DataFrame:
+    """Every signature as a ``node``, with a ``key`` for each two of its blocks."""
+    edges = [*zip(BLOCK_EDGES, BLOCK_EDGES[1:], strict=False)]
+    blocks = [F.shiftrightunsigned("node", start).bitwiseAND(F.lit((1 << end - start) - 1)) for start, end in edges]
+    keys = [
+        F.shiftleft(F.lit(i).cast("long"), 32).bitwiseOR(F.shiftleft(a, 13)).bitwiseOR(b)
+        for i, (a, b) in enumerate(combinations(blocks, 2))
+    ]
+    return distinct.select(F.col("signature").alias("node")).distinct().select("node", F.explode(F.array(*keys)).alias("key"))
+
+
+def _similar(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The pairs of signatures whose lines are similar.  The least line of a signature
+    stands for it."""
+    pairs = cut_lineage(pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS), "line-pairs")
+    needed = pairs.select(F.col("a").alias("signature")).union(pairs.select("b"))
+    words = likely_in(distinct.select("signature", "words"), "signature", needed)
+    words = cut_lineage(words.groupBy("signature").agg(F.min("words").alias("words")), "pair-words")
+    both = pairs.join(words.toDF("a", "words"), "a").join(words.toDF("b", "others"), "b")
+    return both.where(_edited_little("words", "others")).select("a", "b")
+
+
+def _members(distinct: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lines that stand more than once or are similar to another, as ``same``, with
+    their ``first`` place and their ``group``, if any.
+
+    Lines of one signature belong together if they are similar to the least of them.
+    """
+    shared = distinct.groupBy("signature").agg(F.min("words").alias("least"), F.count("*").alias("n")).where("n > 1")
+    shared = cut_lineage(shared.drop("n"), "shared-signatures")
+    found = distinct.join(groups.toDF("signature", "group"), "signature", "left").join(shared, "signature", "left")
+    group = F.when(F.col("least").isNull(), F.col("group")).when(
+        _edited_little("words", "least"), F.coalesce("group", "signature")
+    )
+    found = found.select(_same().alias("same"), "first", "last", group.alias("group"))
+    return found.where("first < last or group is not null")
+
+
+def _edited_little(a: str, b: str) -> F.Column:
+    longest = F.greatest(F.length(a), F.length(b))
+    most = F.floor((1 - SIMILARITY) * longest + 1e-9).cast("int")
+    sizes = F.abs(F.length(a) - F.length(b)) <= most
+    return sizes & (F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0)

@@ -53,33 +53,31 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
 
 def groups_of_similar(
-    close: DataFrame, wide: DataFrame, verify: Callable[[DataFrame], DataFrame], near: F.Column | None = None
+    keys: DataFrame, verify: Callable[[DataFrame], DataFrame], near: F.Column | None = None
 ) -> DataFrame:
     """Groups of nodes that are connected by verified links, without comparing all pairs.
 
-    ``close`` and ``wide`` have a ``key`` and a ``node``; nodes with a common key are
-    candidates.  ``verify`` takes pairs ``a`` and ``b`` and returns those that are similar.
+    ``keys`` has a ``key`` and a ``node``; nodes with a common key are candidates.
+    ``verify`` takes pairs ``a`` and ``b`` and returns those that are similar.
 
-    First every node of a key in ``close`` is compared with the key's least node, which
-    joins large groups of copies with one comparison each.  Then, in ``wide``, nodes that
-    are still in different groups are compared with each other.  So any two similar nodes
-    with a common key in ``wide`` end in one group, though most are never compared.
-    ``near`` is a cheap condition on ``l`` and ``r``, rows of ``wide``, that similar nodes meet.
+    First every node of a key is compared with the key's least node, which joins large
+    groups of copies with one comparison each.  Then nodes that are still in different
+    groups are compared with each other.  So any two similar nodes with a common key end
+    in one group, though most are never compared.  ``near`` is a cheap condition on ``l``
+    and ``r``, rows of ``keys``, that similar nodes meet.
     """
-    heads = close.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("last"))
-    heads = cut_lineage(heads.where("a < last").select("key", "a"), "heads")
-    stars = close.join(heads, "key").where("node <> a").select("a", F.col("node").alias("b")).distinct()
+    heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    shared = cut_lineage(keys.join(heads.where("head < last").drop("last"), "key"), "shared-keys")
+    stars = shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     links = cut_lineage(verify(stars), "star-links")
     groups = linked_groups(links)
 
-    labelled = wide.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    labelled = shared.drop("head").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     labelled = cut_lineage(labelled, "labelled")
     mixed = labelled.groupBy("key").agg(
         F.min_by("group", "node").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
-    rows = cut_lineage(
-        labelled.join(cut_lineage(mixed.where("low < high").select("key", "main"), "mixed-keys"), "key"), "mixed"
-    )
+    rows = cut_lineage(labelled.join(mixed.where("low < high").select("key", "main"), "key"), "mixed")
     once = (F.col("r.group") == F.col("r.main")) | (F.col("l.node") < F.col("r.node"))
     pairs = (
         rows.where("group <> main").alias("l")
@@ -92,11 +90,24 @@ def groups_of_similar(
     return groups if more.isEmpty() else linked_groups(links.union(more))
 
 
+def likely_in(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``keys``, and few others, without a
+    shuffle of ``rows``.
+
+    Hashed keys are marked in a bitmap, which is broadcast in words of 64 bits.  However
+    many keys there are, it has at most ``2 ** (KEY_BITS - 6)`` words.
+    """
+    marks = keys.select(_place(keys.columns[0]).alias("place")).groupBy(F.shiftright("place", 6).alias("at"))
+    marks = marks.agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+    found = rows.withColumn("place", _place(key)).join(F.broadcast(marks), F.shiftright("place", 6) == F.col("at"))
+    return found.where(F.expr("bit_get(bits, cast(place & 63 as int)) = 1")).select(*rows.columns)
+
+
 def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` is surely not in ``keys``, and the others, so that only the
     latter have to be shuffled to meet theirs.  A bitmap of hashed keys tells them apart."""
     columns = rows.columns
-    place = F.pmod(F.xxhash64(key), F.lit(1 << KEY_BITS)) + 1  # bitmaps count from 1
+    place = _place(key) + 1  # bitmaps count from 1
     maps = keys.groupBy(F.bitmap_bucket_number(place).alias("number")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
@@ -115,3 +126,7 @@ def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame
         return rows.withColumn("place", place).mapInArrow(split, rows.schema)
 
     return chosen(False), chosen(True)
+
+
+def _place(key: str) -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(1 << KEY_BITS))

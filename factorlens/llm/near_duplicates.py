@@ -60,7 +60,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     keys = cut_lineage(keys.join(distinct, "node", "left_semi"), "sample-keys")
     similar_sizes = F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size")
     groups = groups_of_similar(
-        keys.select("key", "node"), keys, lambda pairs: _aligned(pairs, sampled.select("node", "letters")), similar_sizes
+        keys, lambda pairs: _aligned(pairs, sampled.select("node", "letters")), similar_sizes
     )
     groups = groups.withColumnRenamed("node", "first")
     return of_copy.join(groups, "first", "left").select(F.col("node").alias(key), F.coalesce("group", "first").alias("class_id"))
@@ -115,14 +115,17 @@ def _order_minhash(runs: np.ndarray) -> np.ndarray:
     """For each hash function, one number for its lowest runs in text order."""
     if len(runs) == 0:
         return np.zeros(0, np.int64)
-    ranked = runs * _FUNCTIONS[:, None]
-    if len(runs) > SAMPLED:
-        lowest = np.sort(np.argpartition(ranked, SAMPLED - 1, axis=1)[:, :SAMPLED], axis=1)
-        ranked = np.take_along_axis(ranked, lowest, axis=1)
-    sample = _FUNCTIONS.copy()
-    for column in ranked.T:
-        sample = (sample ^ (column >> np.uint64(29)) ^ column) * np.uint64(0x9E3779B97F4A7C15)
-    return sample.view(np.int64)
+    samples = []
+    for functions in np.array_split(_FUNCTIONS, min(SAMPLES, 1 + len(runs) // 100_000)):  # long texts a few at a time
+        ranked = runs * functions[:, None]
+        if len(runs) > SAMPLED:
+            lowest = np.sort(np.argpartition(ranked, SAMPLED - 1, axis=1)[:, :SAMPLED], axis=1)
+            ranked = np.take_along_axis(ranked, lowest, axis=1)
+        sample = functions.copy()
+        for column in ranked.T:
+            sample = (sample ^ (column >> np.uint64(29)) ^ column) * np.uint64(0x9E3779B97F4A7C15)
+        samples.append(sample)
+    return np.concatenate(samples).view(np.int64)
 
 
 def _letters(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -2,7 +2,9 @@
 
 A message quotes by starting lines with ``>``, once for every level.  The lines that stand
 one level deep are what it replies to: each is normalised, hashed and joined to the first
-message that wrote it, and the message with most of them is the parent.
+message that wrote it, and the message with most of them is the parent.  Where several
+messages wrote the same, the one that itself quoted the same as the reply repeats two
+levels deep goes first.
 """
 
 from __future__ import annotations
@@ -28,18 +30,22 @@ def linked_messages(messages: DataFrame, key: str = "message_id", text: str = "t
     Repeated rows of a key are one message.
     """
     rows = messages.select(F.col(key).alias("node"), F.col(text).alias("text"))
-    lines = rows.select("node", F.explode(F.split("text", "\n")).alias("line")).select(
-        "node", _level("line").alias("level"), _passage("line").alias("passage")
-    )
-    lines = lines.where("passage <> '' and level < 2").select(
-        "node", "level", F.struct(F.xxhash64("passage"), F.hash("passage")).alias("passage")
-    )
-    authors = cut_lineage(
-        lines.where("level = 0").groupBy("passage").agg(F.min("node").alias("parent")), "authors"
-    )
-    votes = lines.where("level = 1").join(authors, "passage").where("parent < node").groupBy("node", "parent").count()
+    lines = F.split("text", "\n")
+    quoted = [
+        F.xxhash64(F.array_join(F.transform(F.filter(lines, lambda x, k=k: _level(x) == k), _passage), " ")) for k in (1, 2)
+    ]
+    lines = rows.select("node", *(q.alias(f"quoted_{k}") for k, q in enumerate(quoted)), F.explode(lines).alias("line"))
+    lines = lines.withColumns({"level": _level("line"), "passage": _passage("line")}).where("passage <> '' and level < 2")
+    above = F.when(F.col("level") == 0, F.col("quoted_0")).otherwise(F.col("quoted_1"))
+    known = F.array(F.struct(F.lit(1).alias("weight"), above.alias("above")), F.struct(F.lit(0).alias("weight"), F.lit(0).cast("long").alias("above")))
+    lines = lines.select("node", "level", F.struct(F.xxhash64("passage"), F.hash("passage")).alias("passage"), F.inline(known))
+    lines = cut_lineage(lines, "quoted-lines")
+    wanted = ["passage", "weight", "above"]
+    authors = lines.where("level = 0").groupBy(*wanted).agg(F.min("node").alias("parent"))
+    votes = lines.where("level = 1").join(authors, wanted).where("parent < node")
+    votes = votes.groupBy("node", "parent").agg(F.sum("weight").alias("alike"), F.count("*").alias("lines"))
     parents = cut_lineage(
-        votes.groupBy("node").agg(F.max_by("parent", F.struct("count", "parent")).alias("parent")), "parents"
+        votes.groupBy("node").agg(F.max_by("parent", F.struct("alike", "lines", "parent")).alias("parent")), "parents"
     )
     placed = _depths(parents)
     levels = F.array_max(F.transform(F.split("text", "\n"), _level))
