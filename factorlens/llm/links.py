@@ -60,17 +60,28 @@ def groups_of_similar(
     ``keys`` has a ``key`` and a ``node``; nodes with a common key are candidates.
     ``verify`` takes pairs ``a`` and ``b`` and returns those that are similar.
 
-    First every node of a key is compared with the key's least node, which joins large
-    groups of copies with one comparison each.  Then nodes that are still in different
+    First every node is compared with one other: of the least nodes of its keys, the one
+    that most of its keys have.  That joins large groups of copies with one comparison for
+    each copy.  Next come the other least nodes, where they are in another group.  Then nodes that are still in different
     groups are compared with each other.  So any two similar nodes with a common key end
     in one group, though most are never compared.  ``near`` is a cheap condition on ``l``
     and ``r``, rows of ``keys``, that similar nodes meet.
     """
     heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
     shared = cut_lineage(keys.join(heads.where("head < last").drop("last"), "key"), "shared-keys")
-    stars = shared.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
-    links = cut_lineage(verify(stars), "star-links")
-    groups = linked_groups(links)
+    common = shared.where("node <> head").groupBy("node", "head").count()
+    nearest = common.groupBy("node").agg(F.min_by("head", F.struct(-F.col("count"), "head")).alias("a"))
+    links = cut_lineage(verify(nearest.select("a", F.col("node").alias("b"))), "star-links")
+    groups = cut_lineage(linked_groups(links), "star-groups")
+    apart = (
+        common.select(F.col("head").alias("a"), F.col("node").alias("b"))
+        .join(groups.toDF("a", "left_group"), "a", "left")
+        .join(groups.toDF("b", "right_group"), "b", "left")
+        .where(F.coalesce("left_group", "a") != F.coalesce("right_group", "b"))
+        .select("a", "b")
+    )
+    links = links.union(cut_lineage(verify(apart), "other-links"))
+    groups = cut_lineage(linked_groups(links), "groups")
 
     labelled = shared.drop("head").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     labelled = cut_lineage(labelled, "labelled")

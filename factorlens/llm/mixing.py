@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import cut_lineage
+
 #: Parts into which the seeded order divides each source.  Only the part in which the
 #: selection ends is sorted, so no task ever holds a whole source.
 PARTS = 1024
@@ -95,7 +97,8 @@ def mixed_documents(
         .groupBy("of")
         .agg(F.max("part").alias("last_part"), F.max("before").alias("before"))
     )
-    plan = plan.join(last_part, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
+    # read from a table of known size, a plan for few sources is broadcast and documents stay where they are
+    plan = cut_lineage(plan.join(last_part, F.col("source").eqNullSafe(F.col("of")), "left").drop("of"), "source-plan")
     planned = rows.join(plan.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
     in_part = Window.partitionBy("source").orderBy("turn", "size").rowsBetween(Window.unboundedPreceding, -1)

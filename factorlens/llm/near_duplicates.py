@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
 from .links import groups_of_similar, split_by_keys
-from .words import owners, plain_words, text_slices, window_hashes, word_hashes
+from .words import mixed, owners, plain_words, text_slices, window_hashes, word_hashes
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -31,6 +31,11 @@ SIMILARITY = 0.8
 SAMPLES = 32
 SAMPLED = 3
 
+#: Each sample also gives two bits of a sketch.  Sketches differ in 32 bits on average if
+#: documents have no runs in common, in 6 if they have four fifths, and then never in more
+#: than this.  So most documents that only share a common passage are not aligned.
+MOST_BITS = 24
+
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key and ``class_id``, the least key of its group.
@@ -44,7 +49,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     kind = documents.schema[key].dataType.simpleString()
     sampled = cut_lineage(
         documents.select(F.col(key).alias("node"), F.col(text).alias("text")).mapInArrow(
-            _sampled, f"node {kind}, letters string, samples array<long>"
+            _sampled, f"node {kind}, letters string, samples array<long>, sketch long"
         ),
         "samples",
     )
@@ -56,12 +61,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     of_copy = of_copy.select("node", F.coalesce("first", "node").alias("first"))
 
     distinct = of_copy.where("node = first").select("node").distinct()
-    keys = sampled.select("node", F.length("letters").alias("size"), F.explode("samples").alias("key"))
+    keys = sampled.select("node", F.length("letters").alias("size"), "sketch", F.explode("samples").alias("key"))
     keys = cut_lineage(keys.join(distinct, "node", "left_semi"), "sample-keys")
-    similar_sizes = F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size")
-    groups = groups_of_similar(
-        keys, lambda pairs: _aligned(pairs, sampled.select("node", "letters")), similar_sizes
+    near = (F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size")) & (
+        F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= MOST_BITS
     )
+    groups = groups_of_similar(keys, lambda pairs: _aligned(pairs, sampled.select("node", "letters")), near)
     groups = groups.withColumnRenamed("node", "first")
     return of_copy.join(groups, "first", "left").select(F.col("node").alias(key), F.coalesce("group", "first").alias("class_id"))
 
@@ -89,10 +94,15 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, starts = window_hashes(hashes, bounds, SHINGLE)
         runs = _labelled(runs, owners(bounds)[starts])
         ends = np.searchsorted(starts, bounds)
-        samples = [_order_minhash(runs[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
+        samples, sketches = zip(*(_order_minhash(runs[a:b]) for a, b in zip(ends, ends[1:], strict=False)), strict=True)
         yield pa.RecordBatch.from_arrays(
-            [part.column("node"), _letters(hashes, bounds), pa.array(samples, pa.list_(pa.int64()))],
-            ["node", "letters", "samples"],
+            [
+                part.column("node"),
+                _letters(hashes, bounds),
+                pa.array(samples, pa.list_(pa.int64())),
+                pa.array(np.array(sketches, np.uint64).view(np.int64)),
+            ],
+            ["node", "letters", "samples", "sketch"],
         )
 
 
@@ -111,11 +121,15 @@ def _labelled(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
 _FUNCTIONS = np.random.default_rng(5).integers(0, 2**64, SAMPLES, np.uint64) | np.uint64(1)
 
 
-def _order_minhash(runs: np.ndarray) -> np.ndarray:
-    """For each hash function, one number for its lowest runs in text order."""
+_BITS = np.arange(0, 2 * SAMPLES, 2, np.uint64)
+
+
+def _order_minhash(runs: np.ndarray) -> tuple[np.ndarray, int]:
+    """For each hash function, one number for its lowest runs in text order; and a sketch of
+    two bits of each function's very lowest run."""
     if len(runs) == 0:
-        return np.zeros(0, np.int64)
-    samples = []
+        return np.zeros(0, np.int64), 0
+    samples, least = [], []
     for functions in np.array_split(_FUNCTIONS, min(SAMPLES, 1 + len(runs) // 100_000)):  # long texts a few at a time
         ranked = runs * functions[:, None]
         if len(runs) > SAMPLED:
@@ -125,7 +139,9 @@ def _order_minhash(runs: np.ndarray) -> np.ndarray:
         for column in ranked.T:
             sample = (sample ^ (column >> np.uint64(29)) ^ column) * np.uint64(0x9E3779B97F4A7C15)
         samples.append(sample)
-    return np.concatenate(samples).view(np.int64)
+        least.append(ranked.min(axis=1))
+    bits = mixed(np.concatenate(least)) >> np.uint64(62)
+    return np.concatenate(samples).view(np.int64), int(np.bitwise_or.reduce(bits << _BITS))
 
 
 def _letters(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:

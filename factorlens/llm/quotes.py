@@ -31,9 +31,7 @@ def linked_messages(messages: DataFrame, key: str = "message_id", text: str = "t
     """
     rows = messages.select(F.col(key).alias("node"), F.col(text).alias("text"))
     lines = F.split("text", "\n")
-    quoted = [
-        F.xxhash64(F.array_join(F.transform(F.filter(lines, lambda x, k=k: _level(x) == k), _passage), " ")) for k in (1, 2)
-    ]
+    quoted = [_passages(lines, level) for level in (1, 2)]
     lines = rows.select("node", *(q.alias(f"quoted_{k}") for k, q in enumerate(quoted)), F.explode(lines).alias("line"))
     lines = lines.withColumns({"level": _level("line"), "passage": _passage("line")}).where("passage <> '' and level < 2")
     above = F.when(F.col("level") == 0, F.col("quoted_0")).otherwise(F.col("quoted_1"))
@@ -75,6 +73,11 @@ def _passage(line: F.Column | str) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"[^\p{L}\p{N}]+", " "))
 
 
+def _passages(lines: F.Column, level: int) -> F.Column:
+    """A hash of all lines of one level."""
+    return F.xxhash64(F.array_join(F.transform(F.filter(lines, lambda line: _level(line) == level), _passage), " "))
+
+
 def _depths(parents: DataFrame) -> DataFrame:
     """For every message with a parent, the first message above it and how far up it is.
 
