@@ -1,5 +1,5 @@
 """Small projections and filters shared by the jobs: the panel projection, padding of
-absent factor columns, join-suffix cleanup, null filters, date bounds, magnitude ordering
+absent factor columns, null filters, date bounds, magnitude ordering
 and date/time coercion.  Each is one ``select`` or ``where``, so it fuses into the
 surrounding code-generated stage."""
 
@@ -27,15 +27,6 @@ def factor_projection(df: DataFrame) -> DataFrame:
     return pad_missing_columns(df).select("date", "symbol", "adj_close", *catalog.FACTOR_COLUMNS)
 
 
-def clean_join_suffixes(df: DataFrame) -> DataFrame:
-    """Drop columns named ``*.y`` and strip a literal trailing ``.x`` from the others.
-
-    Only the exact suffix is removed, so a name such as ``capex`` keeps its letters.
-    """
-    keep = [c for c in df.columns if not c.endswith(".y")]
-    return df.select(*[F.col(f"`{c}`").alias(c[:-2] if c.endswith(".x") else c) for c in keep])
-
-
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with a value in every listed column."""
     return df.dropna(subset=list(columns))

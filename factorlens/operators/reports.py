@@ -227,40 +227,50 @@ def approx_quintile_breaks(zs: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 _PAIR_STATS = StructType(
     [StructField("i", LongType()), StructField("j", LongType())]
-    + [StructField(c, DoubleType()) for c in ("n", "sa", "sb", "saa", "sbb", "sab")]
+    + [StructField(c, DoubleType()) for c in ("n", "ma", "mb", "daa", "dbb", "dab")]
 )
 
 
-def _pair_sums(width: int):
-    """Per Arrow batch, the masked moment sums of every column pair ``i < j``.
+def _pair_moments(width: int):
+    """Per task, for every column pair ``i < j`` over the rows that have both: their
+    number, both means, and the sums of squared and multiplied deviations from them.
 
-    For a batch of rows X (missing as NaN) and mask M, the pair sums are matrix products:
-    ``n = M'M``, ``sa = (X0)'M``, ``saa = (X0^2)'M``, ``sab = X0'X0`` with X0 the values
-    zero-filled.  Each batch emits one row per pair; Spark adds them up.
+    With X0 the values zero-filled and M the mask, the pair sums are matrix products:
+    ``n = M'M``, ``sa = X0'M``, ``saa = (X0^2)'M``, ``sab = X0'X0``.  Columns are centred
+    first, on a value of their own, so a constant one has deviations of exactly 0.
     """
     iu, ju = np.triu_indices(width, k=1)
 
+    def moments(x: np.ndarray) -> np.ndarray:
+        m = ~np.isnan(x)
+        centre = np.where(m.any(axis=0), x[m.argmax(axis=0), np.arange(width)], 0.0)
+        x0 = np.where(m, x - centre, 0.0)
+        mf = m.astype(float)
+        sums, squares = x0.T @ mf, (x0 * x0).T @ mf
+        n = (mf.T @ mf)[iu, ju]
+        n1 = np.maximum(n, 1.0)
+        sa, sb = sums[iu, ju], sums[ju, iu]
+        dab = (x0.T @ x0)[iu, ju] - sa * sb / n1
+        daa, dbb = squares[iu, ju] - sa * sa / n1, squares[ju, iu] - sb * sb / n1
+        return np.stack([n, centre[iu] + sa / n1, centre[ju] + sb / n1, daa, dbb, dab])
+
+    def merged(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        n = p[0] + q[0]
+        share = q[0] / np.maximum(n, 1.0)
+        a, b = np.where(p[0] > 0, q[1] - p[1], 0.0), np.where(p[0] > 0, q[2] - p[2], 0.0)
+        first = np.where(p[0] > 0, p[1:3], q[1:3])
+        both = np.stack([a * a, b * b, a * b]) * p[0] * share
+        return np.concatenate([[n], first + share * np.stack([a, b]), p[3:] + q[3:] + both])
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+        total = None
         for pdf in batches:
-            x = pdf.to_numpy(dtype=float, na_value=np.nan)
-            m = ~np.isnan(x)
-            x0 = np.where(m, x, 0.0)
-            mf = m.astype(float)
-            n = mf.T @ mf
-            sa = x0.T @ mf
-            saa = (x0 * x0).T @ mf
-            sab = x0.T @ x0
-            part = np.stack([n, sa, sa.T, saa, saa.T, sab])
-            acc = part if acc is None else acc + part
-        if acc is not None:
-            yield pd.DataFrame(
-                {
-                    "i": iu.astype("int64"),
-                    "j": ju.astype("int64"),
-                    **{name: acc[k][iu, ju] for k, name in enumerate(("n", "sa", "sb", "saa", "sbb", "sab"))},
-                }
-            )
+            if len(pdf):
+                part = moments(pdf.to_numpy(dtype=float, na_value=np.nan))
+                total = part if total is None else merged(total, part)
+        if total is not None:
+            found = pd.DataFrame({"i": iu, "j": ju, **dict(zip(("n", "ma", "mb", "daa", "dbb", "dab"), total, strict=True))})
+            yield found[found["n"] > 0]
 
     return run
 
@@ -280,7 +290,16 @@ def factor_pair_correlations(zs: DataFrame) -> DataFrame:
     )
     wide = keyed.groupBy("symbol", "date").pivot("_k", list(range(len(labels)))).agg(F.first("z_score"))
     wide = wide.select(*[F.col(str(k)).cast("double").alias(f"_l{k}") for k in range(len(labels))])
-    sums = wide.mapInPandas(_pair_sums(len(labels)), _PAIR_STATS).groupBy("i", "j").sum()
+    parts = wide.mapInPandas(_pair_moments(len(labels)), _PAIR_STATS)
+    # Deviations from the parts' means, plus those of the parts' means from one of them.
+    pair = Window.partitionBy("i", "j")
+    a, b = (F.col(c) - F.min(c).over(pair) for c in ("ma", "mb"))
+    n = F.col("n")
+    sums = parts.select("i", "j", "n", "daa", "dbb", "dab", a.alias("a"), b.alias("b")).groupBy("i", "j").agg(
+        F.sum("n").alias("n"),
+        *(F.sum(n * F.col(c)).alias(f"s{c}") for c in "ab"),
+        *(F.sum(F.col(f"d{c}{d}") + n * F.col(c) * F.col(d)).alias(f"s{c}{d}") for c, d in ("aa", "bb", "ab")),
+    )
     spark = zs.sparkSession
     # The pairs of the fixed label catalog, i < j in (group, factor) order.
     catalog_pairs = spark.createDataFrame(
@@ -292,8 +311,8 @@ def factor_pair_correlations(zs: DataFrame) -> DataFrame:
     pb = present.select(F.col("group").alias("group_b"), F.col("factor").alias("factor_b"))
     pairs = catalog_pairs.join(pa, ["group_a", "factor_a"], "left_semi").join(pb, ["group_b", "factor_b"], "left_semi")
     out = pairs.join(sums, ["i", "j"], "left")
-    n = F.coalesce(F.col("sum(n)"), F.lit(0.0))
-    sa, sb, saa, sbb, sab = (F.col(f"sum({c})") for c in ("sa", "sb", "saa", "sbb", "sab"))
+    n = F.coalesce("n", F.lit(0.0))
+    sa, sb, saa, sbb, sab = (F.col(c) for c in ("sa", "sb", "saa", "sbb", "sab"))
     var_a = F.try_divide(saa - F.try_divide(sa * sa, n), n - 1)
     var_b = F.try_divide(sbb - F.try_divide(sb * sb, n), n - 1)
     sd_a, sd_b = F.sqrt(F.greatest(var_a, F.lit(0.0))), F.sqrt(F.greatest(var_b, F.lit(0.0)))

@@ -24,8 +24,8 @@ ULCER_ROWS = 300
 RSI_SHORT = 84
 RSI_LONG = 336
 
-# exp() of more than this overflows a double; see wilder_rsi.
-_MAX_EXPONENT = 700.0
+# The greatest exponent of a weight; exp() of more than 709 overflows a double.
+_MAX_EXPONENT = 300.0
 
 
 def with_market(clean: DataFrame, market: DataFrame) -> DataFrame:
@@ -85,12 +85,21 @@ def _trailing(df: DataFrame, names: list[str], n: int) -> DataFrame:
     return df.withColumns({c: F.col(c) - F.lag(c, n, 0.0).over(ts) for c in names})
 
 
-def _trailing_many(df: DataFrame, groups: dict[int, list[str]]) -> DataFrame:
-    """:func:`_trailing` for several window lengths in one window pass."""
-    ts = series()
-    return df.withColumns(
-        {c: F.col(c) - F.lag(c, n, 0.0).over(ts) for n, names in groups.items() for c in names}
+def _trailing_sums(df: DataFrame, terms: dict[str, Column], n: int) -> DataFrame:
+    """Add the sum of every term over the current and previous ``n - 1`` rows.
+
+    As in :func:`with_trailing_max`, the window is the tail of one block of ``n`` rows and
+    the head of the next.  Nothing is subtracted, so a value that dwarfs the others costs
+    no digits once it has left the window.  Needs ``_rn``.
+    """
+    head = Window.partitionBy("symbol", "_blk").orderBy("date")
+    after = Window.partitionBy("symbol", "_blk").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = df.withColumn("_blk", F.floor((F.col("_rn") - 1) / n)).withColumns(
+        {c: F.sum(t).over(running(head)) for c, t in terms.items()}
+        | {f"{c}_after": F.sum(t).over(after) for c, t in terms.items()}
     )
+    tails = {c: F.coalesce(F.lag(f"{c}_after", n).over(series()), F.lit(0.0)) for c in terms}
+    return blocks.withColumns({c: F.col(c) + tail for c, tail in tails.items()}).drop("_blk", *(f"{c}_after" for c in terms))
 
 
 def _sd(n: Column, s: Column, ss: Column) -> Column:
@@ -111,28 +120,44 @@ def _pearson_sums(prefix: str) -> Column:
     return F.when((sdx >= NOISE) & (sdy >= NOISE), F.try_divide(cov, sdx * sdy))
 
 
-def _rsi_weight(n: int) -> Column:
-    """Weight of the j-th price change in the closed form of Wilder's smoothing.
+def _with_rsi_sums(df: DataFrame, *lengths: int) -> DataFrame:
+    """Add the weighted sums of gains and of all changes that :func:`_rsi_value` divides.
 
     Wilder's recursion ``U = U_prev + (gain - U_prev) / n``, seeded with the mean of
     the first n changes, equals a running sum of ``w_j * gain_j`` with
     ``w_j = (n / (n - 1)) ** max(j - n, 0)`` times a factor common to gains and losses,
     which cancels in ``U / (U + D)``.  So the RSI is two running sums, no recursion.
-    The weights overflow a double after about ``700 / ln(n / (n - 1))`` rows (58,000
-    rows, over 200 years of trading days, for n = 84); longer series raise an error.
+
+    The weights grow without end, so they restart in every block of rows, and the totals
+    of the two blocks before are added at what they have decayed to.  What is older is
+    less than the rounding error.  Needs ``_rn`` and ``_chg``.
     """
-    if n < 2:
+    if min(lengths) < 2:
         raise ValueError("the RSI needs n >= 2")
-    exponent = F.greatest(F.col("_rn") - F.lit(1 + n), F.lit(0)) * F.lit(math.log(n / (n - 1)))
-    return F.when(exponent <= _MAX_EXPONENT, F.exp(exponent)).otherwise(
-        F.raise_error(F.lit(f"price series too long for a {n}-row RSI in double precision"))
-    )
-
-
-def _rsi_terms(n: int) -> dict[str, Column]:
-    w = _rsi_weight(n)
-    chg = F.coalesce(F.col("_chg"), F.lit(0.0))
-    return {f"_rsi{n}_up": w * F.greatest(chg, F.lit(0.0)), f"_rsi{n}_all": w * F.abs(chg)}
+    growths = {n: math.log(n / (n - 1)) for n in lengths}
+    size = max(max(lengths), int(_MAX_EXPONENT / max(growths.values())))
+    block = Window.partitionBy("symbol", "_blk").orderBy("date")
+    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    change = F.coalesce(F.col("_chg"), F.lit(0.0))
+
+    def grown(n: int, row: Column) -> Column:
+        return F.greatest(row - F.lit(n), F.lit(0)) * F.lit(growths[n])
+
+    def start(back: int) -> Column:
+        return (F.col("_blk") - back) * size
+
+    sums, totals, carried = {}, {}, {}
+    for n in lengths:
+        weight = F.exp(grown(n, F.col("_rn") - 1) - grown(n, start(0)))
+        for name, x in ((f"_rsi{n}_up", F.greatest(change, F.lit(0.0))), (f"_rsi{n}_all", F.abs(change))):
+            sums[name] = F.sum(weight * x).over(running(block))
+            totals[f"{name}_total"] = F.sum(weight * x).over(whole)
+            carried[name] = F.col(name)
+            for back in (1, 2):
+                earlier = F.coalesce(F.lag(f"{name}_total", back * size).over(series()), F.lit(0.0))
+                carried[name] += earlier * F.exp(grown(n, start(back)) - grown(n, start(0)))
+    blocks = df.withColumn("_blk", F.floor((F.col("_rn") - 1) / size)).withColumns(sums | totals)
+    return blocks.withColumns(carried).drop("_blk", *totals)
 
 
 def _rsi_value(n: int) -> Column:
@@ -220,7 +245,7 @@ def ulcer_column(n: int = ULCER_ROWS) -> Column:
 
 def wilder_rsi(clean: DataFrame, short: int = RSI_SHORT, long: int = RSI_LONG) -> DataFrame:
     """RSI over ``short`` and ``long`` rows and their difference, the RSI factor."""
-    s = _running_sums(_base(clean), {**_rsi_terms(short), **_rsi_terms(long)})
+    s = _with_rsi_sums(_base(clean), short, long)
     return s.select(
         "symbol",
         "date",
@@ -251,7 +276,7 @@ def ulcer_index(clean: DataFrame, n: int = ULCER_ROWS) -> DataFrame:
 def up_down_beta(clean: DataFrame, market: DataFrame, n: int = BETA_ROWS) -> DataFrame:
     """Trailing up-day minus down-day correlation of stock and index returns."""
     terms = _beta_terms()
-    s = _trailing(_running_sums(_base(with_market(clean, market), returns=True), terms), list(terms), n)
+    s = _trailing_sums(_base(with_market(clean, market), returns=True), terms, n)
     return s.select("symbol", "date", up_down_beta_column(n).alias("market_up_down_beta"))
 
 
@@ -262,9 +287,9 @@ def daily_price_factors(clean: DataFrame, market: DataFrame) -> DataFrame:
     history is too short keeps its rows, with nulls.
     """
     base = _base(with_market(clean, market), lags=(MONTH_ROWS, YEAR_ROWS), returns=True)
-    vol, beta = _volatility_terms(), _beta_terms()
-    sums = _running_sums(base, {**vol, **beta, **_rsi_terms(RSI_SHORT), **_rsi_terms(RSI_LONG)})
-    s = with_trailing_max(_trailing_many(sums, {YEAR_ROWS: list(vol), BETA_ROWS: list(beta)}), ULCER_ROWS)
+    vol = _volatility_terms()
+    s = _trailing(_running_sums(base, vol), list(vol), YEAR_ROWS)
+    s = with_trailing_max(_with_rsi_sums(_trailing_sums(s, _beta_terms(), BETA_ROWS), RSI_SHORT, RSI_LONG), ULCER_ROWS)
     return s.select(
         "symbol",
         "date",

@@ -5,8 +5,8 @@ returns a DataFrame.  Run parameters (the run clock ``now``, the calendar day ``
 report start dates, seeds) are keyword arguments; their defaults describe the landed
 snapshot the tables were delivered with.
 
-Jobs that need the factor panel or the score table build them once per session and folder
-and keep them as written tables in the shared checkpoint folder, as a scheduled pipeline would
+Jobs that need the factor panel or the score table build them once per session and state of
+the folder's tables, and keep them as written tables in the shared checkpoint folder, as a scheduled pipeline would
 keep its stored panel and scores; :func:`clear_reuse` drops that reuse.
 """
 
@@ -41,8 +41,13 @@ def clear_reuse() -> None:
     _reuse.clear()
 
 
-def _key(spark: SparkSession, *parts) -> tuple:
-    return (spark.conf.get("spark.app.id", None) or id(spark), *parts)
+def _key(spark: SparkSession, what: str, sf_dir: str, *parts) -> tuple:
+    """The key of a reused result.  It holds the state of the folder's tables; what was
+    built from an earlier state is forgotten."""
+    session, state = spark.sparkContext.applicationId, store.folder_state(spark, sf_dir)
+    for old in [k for k in _reuse if k[:2] == (session, sf_dir) and k[2] != state]:
+        del _reuse[old]
+    return (session, sf_dir, state, what, *parts)
 
 
 def feeds(spark: SparkSession, sf_dir: str) -> Feeds:

@@ -32,16 +32,19 @@ _local_folders: dict[object, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, named by ``spark.checkpoint.dir``.
+    """The cluster's shared checkpoint folder: the one given to ``setCheckpointDir``, or else
+    named by ``spark.checkpoint.dir``.
 
-    The setting is fixed when the session starts.  When a session does not name one (a
-    local run), one fresh local folder per session is taken instead; a cluster must always
-    name shared storage.
+    A local session without either gets one fresh local folder.  On a cluster executors
+    would each write to their own disk there, so a missing setting is an error.
     """
-    root = spark.conf.get(_CHECKPOINT_CONF, None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get(_CHECKPOINT_CONF, None)
     if root:
         return root
-    key = spark.conf.get("spark.app.id", None) or id(spark)
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {_CHECKPOINT_CONF} to a folder that all executors share")
+    key = context.applicationId
     if key not in _local_folders:
         _local_folders[key] = tempfile.mkdtemp(prefix="factorlens-")
     return _local_folders[key]
@@ -78,19 +81,29 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, asked of the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
-    except Exception:
-        # Sessions without a local JVM gateway: probe the path with a read instead.
-        try:
-            spark.read.format("binaryFile").load(path).limit(0).collect()
-            return True
-        except Exception:
-            return False
+    """Whether ``path`` exists.  Storage errors are raised: a table that cannot be read is
+    not an empty one."""
+    files, found = _file_system(spark, path)
+    return bool(files.exists(found))
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple:
+    """The names, sizes and change times of the tables in a folder, which differ once any
+    of them has changed."""
+    files, found = _file_system(spark, path)
+    return tuple(
+        sorted(
+            (table.getPath().getName(), table.getModificationTime(), files.getContentSummary(table.getPath()).getLength())
+            for table in files.listStatus(found)
+        )
+    )
 
 
 def append_snapshot(df: DataFrame, path: str) -> bool:
@@ -112,16 +125,14 @@ def append_snapshot(df: DataFrame, path: str) -> bool:
     return True
 
 
-def replace_symbols(df: DataFrame, path: str) -> bool:
+def replace_symbols(df: DataFrame, path: str) -> None:
     """Replace all stored panel rows of each incoming symbol with the incoming rows.
 
     The panel is partitioned by symbol and written with dynamic partition overwrite: the
     folders of incoming symbols are replaced, including months the new rows lack, and
     every other symbol keeps its rows.  Writing the same rows again gives the same table;
-    an empty input writes nothing.  Returns whether rows were written.
+    an empty input leaves the table as it is.
     """
-    if is_empty(df):
-        return False
     (
         df.select(*schemas.PANEL_COLUMNS)
         .repartition("symbol")
@@ -130,7 +141,6 @@ def replace_symbols(df: DataFrame, path: str) -> bool:
         .partitionBy("symbol")
         .parquet(path)
     )
-    return True
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:

@@ -17,12 +17,6 @@ def test_pad_and_project(spark):
     assert row.profitability_roe == 2.0 and row.market_up_down_beta is None
 
 
-def test_join_suffixes_only_literal(spark):
-    df = spark.createDataFrame([(1, 2, 3, 4)], "`capex` int, `a.x` int, `a.y` int, `ex` int")
-    out = pj.clean_join_suffixes(df)
-    assert out.columns == ["capex", "a", "ex"] and tuple(out.first()) == (1, 2, 4)
-
-
 def test_filters_and_ordering(spark):
     rows = [("a", dt.date(2020, 1, d), v) for d, v in ((1, -3.0), (2, None), (3, 1.0), (4, 2.0))]
     df = spark.createDataFrame(rows, "k string, date date, x double")

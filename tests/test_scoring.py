@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from factorlens import catalog
 from factorlens.functions import age_text, clip_score, month_label, percent_text
 from factorlens.operators import cross_section as xs
 from factorlens.operators import reports as rp
@@ -196,3 +197,14 @@ def test_score_autocorrelation_small(spark):
     assert out[d1] == (None, 0)
     assert out[d2][1] == 3
     assert out[d2][0] == pytest.approx(float(np.corrcoef([1, 2, 3], [2, 4, 7])[0, 1]))
+
+
+def test_pair_correlation_of_a_constant_factor_is_null(spark):
+    labels = sorted({catalog.split_label(c) for c in catalog.FACTOR_COLUMNS})[:3]
+    values = [(0.7071, i * i / 7, 3.0 - i) for i in range(7)]
+    rows = [(f"S{i}", dt.date(2020, 1, 1), *label, v) for i, row in enumerate(values) for label, v in zip(labels, row)]
+    zs = spark.createDataFrame(rows, "symbol string, date date, group string, factor string, z_score double")
+    found = {(r.factor_a, r.factor_b): r.cor for r in rp.factor_pair_correlations(zs.repartition(4)).collect()}
+    a, b, c = (label[1] for label in labels)
+    assert found[a, b] is None and found[a, c] is None
+    assert abs(found[b, c] - np.corrcoef([r[1] for r in values], [r[2] for r in values])[0, 1]) < 1e-12

@@ -210,6 +210,20 @@ def test_stale_refresh_rerun_changes_nothing(spark, scratch_dir):
 
 def test_shared_folder_is_the_sessions_setting(spark):
     folder = store.shared_folder(spark)
-    assert folder == spark.conf.get("spark.checkpoint.dir")
+    assert spark.conf.get("spark.checkpoint.dir") in folder
     assert store.scratch_path(spark, "x").startswith(folder.rstrip("/") + "/x-")
     assert store.cut_lineage(spark.range(3), "probe").count() == 3
+
+
+def test_new_deliveries_are_seen_in_the_same_session(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    for name in os.listdir(source):
+        if name.endswith(".parquet"):
+            os.symlink(os.path.join(source, name), os.path.join(scratch_dir, name))
+    before = jobs.latest_price_deliveries(spark, scratch_dir).select("symbol").distinct().count()
+    symbols = [r.symbol for r in jobs.latest_price_deliveries(spark, scratch_dir).select("symbol").distinct().limit(2).collect()]
+    fewer = spark.read.parquet(os.path.join(source, "price_history.parquet")).where(F.col("symbol").isin(symbols))
+    os.unlink(os.path.join(scratch_dir, "price_history.parquet"))
+    fewer.write.parquet(os.path.join(scratch_dir, "price_history.parquet"))
+    assert before > 2 == jobs.latest_price_deliveries(spark, scratch_dir).select("symbol").distinct().count()
+    assert jobs.stored_panel(spark, scratch_dir).select("symbol").distinct().count() <= 2

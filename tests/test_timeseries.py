@@ -173,3 +173,27 @@ def test_rsi_rejects_one_row_window(spark):
 def test_constant_prices_have_zero_volatility(spark):
     out = column(ts.price_volatility(prices(spark, [7.0] * 6), n=3), "market_1_y_volatility")
     assert out[:2] == [None, None] and all(math.isclose(v, 0.0, abs_tol=1e-7) for v in out[2:])
+
+
+def test_wilder_rsi_has_no_length_limit(spark):
+    rng = np.random.default_rng(4)
+    steps = rng.normal(0, 1, 20_000)
+    steps[11_000:14_000] = 0  # a long flat stretch
+    p = 1000 + np.cumsum(steps)
+    out = ts.wilder_rsi(prices(spark, p, start=dt.date(1950, 1, 1)), short=14, long=84)
+    approx(column(out, "rsi_14"), wilder_loop(p, 14), tol=1e-6)
+    approx(column(out, "rsi_84"), wilder_loop(p, 84), tol=1e-6)
+
+
+def test_up_down_beta_recovers_from_an_extreme_price(spark):
+    rng = np.random.default_rng(5)
+    p, m = (50 * np.exp(np.cumsum(rng.normal(0, 0.01, 200))) for _ in range(2))
+    p[40] = 0.00005
+    market = prices(spark, m).select("date", "adj_close")
+    found = column(ts.up_down_beta(prices(spark, p), market, n=30), "market_up_down_beta")
+    r, q = np.diff(p) / p[:-1], np.diff(m) / m[:-1]
+    expected = []
+    for end in range(75, 200):
+        a, b = r[end - 30 : end], q[end - 30 : end]
+        expected.append(np.corrcoef(a[b >= 0], b[b >= 0])[0, 1] - np.corrcoef(a[b <= 0], b[b <= 0])[0, 1])
+    approx(found[75:], expected, tol=1e-9)
