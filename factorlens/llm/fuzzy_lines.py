@@ -23,7 +23,7 @@ BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
 
 #: Signatures that differ in more bits are not compared: words of lines with an edit
 #: similarity of ``SIMILARITY`` hardly ever do.
-MOST_BITS = 12
+MOST_BITS = 8
 SIMILARITY = 0.8
 
 
@@ -76,80 +76,6 @@ def _normalised(line: str) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
 
 
-def _similar(distinct: DataFrame) -> DataFrame:
-    """Links between similar lines.
-
-    The least line of each signature stands for it: the signature's other lines are
-    compared with it, and signatures within ``MOST_BITS`` through theirs.
-    """
-    signed = cut_lineage(_signatures(distinct), "signatures")
-    heads = cut_lineage(signed.groupBy("signature").agg(F.min("node").alias("a")), "signature-heads")
-    same = signed.join(heads, "signature").where("a < node").select("a", F.col("node").alias("b"))
-
-    block = F.posexplode(F.array(*(F.shiftright("signature", BLOCK_BITS * i).cast("short") for i in range(BLOCKS))))
-    blocks = heads.select("a", "signature", block.alias("block", "bits"))
-    near = (
-        blocks.alias("l")
-        .join(
-            blocks.alias("r"),
-            (F.col("l.block") == F.col("r.block"))
-            & (F.col("l.bits") == F.col("r.bits"))
-            & (F.col("l.a") < F.col("r.a"))
-            & (F.bit_count(F.col("l.signature").bitwiseXOR(F.col("r.signature"))) <= MOST_BITS),
-        )
-        .select("l.a", F.col("r.a").alias("b"))
-        .distinct()
-    )
-    pairs = cut_lineage(same.union(near), "line-pairs")
-
-    words = distinct.select("node", "words")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    words = cut_lineage(words.join(needed, "node", "left_semi"), "pair-words")
-    most = F.floor((1 - SIMILARITY) * F.greatest(F.length("left_words"), F.length("right_words")) + 1e-9).cast("int")
-    return (
-        pairs.join(words.toDF("a", "left_words"), "a")
-        .join(words.toDF("b", "right_words"), "b")
-        .withColumn("most", most)
-        .where("levenshtein(left_words, right_words, most) >= 0")
-        .select("a", "b")
-    )
-
-
-def _signatures(distinct: DataFrame) -> DataFrame:
-    """The 64-bit SimHash of each line: a bit is set if most of its words' hashes have it.
-
-    Four counters of 16 bits share one sum, so 16 sums count all bits.  In a line of more
-    than 65,535 words counters can run over, which changes its signature but not the
-    verification of what it is compared with.
-    """
-    four = 0x0001_0001_0001_0001
-    hashed = distinct.select("node", F.explode(F.split("words", " ")).alias("word")).select(
-        "node", F.xxhash64("word").alias("hash")
-    )
-    sums = hashed.groupBy("node").agg(
-        F.count("*").alias("n"),
-        *(F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(four))).alias(f"s{i}") for i in range(16)),
-    )
-    bits = [
-        F.when(F.shiftright(f"s{i}", 16 * field).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.lit(_signed(1 << i + 16 * field)))
-        .otherwise(F.lit(0).cast("long"))
-        for i in range(16)
-        for field in range(4)
-    ]
-    signature = bits[0]
-    for bit in bits[1:]:
-        signature = signature.bitwiseOR(bit)
-    return sums.select("node", signature.alias("signature"))
-
-
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _normalised(line: str) -> F.Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
-
-
 def _same() -> F.Column:
     """96 bits that tell normalised lines apart."""
     return F.struct(F.xxhash64("words"), F.hash("words"))
@@ -158,22 +84,21 @@ def _same() -> F.Column:
 def _signed(distinct: DataFrame) -> DataFrame:
     """Add the 64-bit SimHash of each line: a bit is set if most of its words' hashes have it.
 
-    Four counters of 16 bits share one sum, so 16 sums count all bits.  In a line of more
-    than 65,535 words counters can run over, which changes its signature but not the
-    verification of what it is compared with.
+    Long words weigh more, as the short ones of a language are in most of its lines.  Two
+    counters of 32 bits share one sum, so 32 sums count all bits.
     """
     columns = distinct.columns
-    hashed = distinct.select(*columns, F.explode(F.split("words", " ")).alias("word"))
-    hashed = hashed.select(*columns, F.xxhash64("word").alias("hash"))
-    every_16th = F.lit(0x0001_0001_0001_0001)
+    word = F.explode(F.split("words", " ")).alias("word")
+    weight = F.greatest(2 * F.length("word") - 5, F.lit(1)).cast("long")
+    hashed = distinct.select(*columns, word).select(*columns, F.xxhash64("word").alias("hash"), weight.alias("weight"))
     sums = hashed.groupBy(*columns).agg(
-        F.count("*").alias("n"),
-        *(F.sum(F.shiftright("hash", i).bitwiseAND(every_16th)).alias(f"s{i}") for i in range(16)),
+        F.sum("weight").alias("total"),
+        *(F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(0x1_0000_0001)) * F.col("weight")).alias(f"s{i}") for i in range(32)),
     )
     signature = F.lit(0).cast("long")
-    for i in range(16):
-        for at in range(0, 64, 16):
-            often = F.shiftright(f"s{i}", at).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n")
+    for i in range(32):
+        for at in (0, 32):
+            often = F.shiftright(f"s{i}", at).bitwiseAND(F.lit(0xFFFF_FFFF)) * 2 > F.col("total")
             signature = signature.bitwiseOR(F.shiftleft(often.cast("long"), i + at))
     return sums.select(*columns, signature.alias("signature"))
 
@@ -217,7 +142,12 @@ def _members(distinct: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def _edited_little(a: str, b: str) -> F.Column:
+    """Whether at most a fifth of the characters differ.  The work grows with the number of
+    edits allowed, so a few are tried first: most copies of long lines have no more."""
     longest = F.greatest(F.length(a), F.length(b))
     most = F.floor((1 - SIMILARITY) * longest + 1e-9).cast("int")
     sizes = F.abs(F.length(a) - F.length(b)) <= most
-    return sizes & (F.call_function("levenshtein", F.col(a), F.col(b), most) >= 0)
+    few, all_of_them = (
+        F.call_function("levenshtein", F.col(a), F.col(b), edits) >= 0 for edits in (F.floor(most / 16).cast("int"), most)
+    )
+    return sizes & (few | all_of_them)
