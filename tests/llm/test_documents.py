@@ -230,8 +230,8 @@ def test_best_fit_chooses_the_fullest_row():
 
 
 def test_fuzzy_lines(spark):
-    line = prose(11, 60)
-    near = [*line[:30], "changed", *line[31:]]
+    line = prose(11, 150)
+    near = [*line[:30], "ab", *line[31:]]
     rows = [
         (0, "Menu | Home\n" + " ".join(line)),
         (1, "menu - home\n" + " ".join(prose(12, 60))),
@@ -250,6 +250,16 @@ def test_fuzzy_lines(spark):
     assert (left[1].text, left[2].text, left[3].text) == (" ".join(prose(12, 60)), "---\n---\n", None)
 
 
+def test_most_lines_with_a_changed_word_are_found(spark):
+    rows = []
+    for i in range(200):
+        line = prose(i, 150)
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[:75], "changed", *line[76:]]))]
+    found = by_id(repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all(not found[i].removed for i in range(0, 400, 2))
+    assert np.mean([len(found[i].removed) for i in range(1, 400, 2)]) > 0.7
+
+
 def test_toxicity_on_unseen_documents(spark):
     draw = random.Random(5)
     rows, labels = [], []
