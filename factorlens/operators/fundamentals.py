@@ -103,3 +103,50 @@ def statement_measures(cash_flows: DataFrame, balance_sheets: DataFrame) -> Data
         "total_stockholders_equity",
         "free_cash_flow",
     )
+
+
+def piotroski_scores(income: DataFrame, cash_flows: DataFrame, balance_sheets: DataFrame) -> DataFrame:
+    """Piotroski's nine points of financial strength for each quarter with all three
+    statements, and their sum.
+
+    Changes are measured against the latest quarter dated 360 to 370 days earlier.  A point
+    is null if one of its values is unknown or a divisor is zero, and so is then the score.
+    """
+    keys = ["symbol", "date"]
+    values = {
+        "income": F.col("net_income"),
+        "cash": F.col("operating_cash_flow"),
+        "roa": safe_div("net_income", "total_assets"),
+        "debt": safe_div("long_term_debt", "total_assets"),
+        "liquidity": safe_div("total_current_assets", "total_current_liabilities"),
+        "shares": F.col("weighted_average_shs_out"),
+        "margin": safe_div("gross_profit", "revenue"),
+        "turnover": safe_div("revenue", "total_assets"),
+    }
+    quarters = (
+        income.select(*keys, "net_income", "weighted_average_shs_out", "gross_profit", "revenue")
+        .join(cash_flows.select(*keys, "operating_cash_flow"), keys)
+        .join(
+            balance_sheets.select(
+                *keys, "total_assets", "long_term_debt", "total_current_assets", "total_current_liabilities"
+            ),
+            keys,
+        )
+        .select(*keys, F.struct(*[v.alias(k) for k, v in values.items()]).alias("now"))
+    )
+    year_before = series(order=(F.unix_date("date"),)).rangeBetween(-370, -360)
+    q = quarters.withColumn("prior", F.last("now").over(year_before))
+    now, prior = q["now"], q["prior"]
+    points = {
+        "profitable": now["income"] > 0,
+        "cash_positive": now["cash"] > 0,
+        "roa_up": now["roa"] > prior["roa"],
+        "cash_above_income": now["cash"] > now["income"],
+        "debt_down": now["debt"] < prior["debt"],
+        "liquidity_up": now["liquidity"] > prior["liquidity"],
+        "no_dilution": now["shares"] <= prior["shares"],
+        "margin_up": now["margin"] > prior["margin"],
+        "turnover_up": now["turnover"] > prior["turnover"],
+    }
+    scored = q.select(*keys, *[holds.cast("long").alias(name) for name, holds in points.items()])
+    return scored.withColumn("score", sum((F.col(name) for name in points), F.lit(0).cast("long")))

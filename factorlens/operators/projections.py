@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampType
 
 from .. import catalog
+from ..functions import finite
 
 
 def pad_missing_columns(df: DataFrame, columns: Sequence[str] = catalog.FACTOR_COLUMNS) -> DataFrame:
@@ -54,16 +55,22 @@ def rank_by_magnitude(df: DataFrame, col: str, *ties: str) -> DataFrame:
 
 
 def coerce_dates(df: DataFrame) -> DataFrame:
-    """ISO date text to dates and epoch seconds to timestamps, for columns named like the
-    stored tables' date and time columns; other columns pass through."""
+    """Text of the form YYYY-MM-DD to dates and epoch seconds to timestamps, for columns named
+    like the stored tables' date and time columns; other columns pass through.
+
+    Text that is no real date in that form and seconds that are not finite become null.
+    Seconds are rounded to the microsecond.
+    """
     out = []
     for field in df.schema.fields:
         name, kind = field.name, field.dataType
         if name in ("date", "retrieved_sys_date", "collected_date", "filing_date") and not isinstance(kind, DateType):
-            out.append(F.to_date(F.col(name)).alias(name))
+            iso = F.when(F.col(name).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.col(name))
+            out.append(iso.try_cast("date").alias(name))
         elif name in ("retrieved_date", "retrieved_at") and not isinstance(kind, TimestampType):
             numeric = kind.typeName() in ("double", "long", "integer", "float", "decimal")
-            value = F.timestamp_seconds(F.col(name)) if numeric else F.to_timestamp(F.col(name))
+            micros = F.round(F.col(name).cast("double") * 1_000_000)
+            value = F.timestamp_micros(finite(micros).try_cast("long")) if numeric else F.to_timestamp(F.col(name))
             out.append(value.alias(name))
         else:
             out.append(F.col(name))

@@ -25,6 +25,7 @@ from ..operators.deliveries import delivery_restatements as _restatements
 from ..sources import store
 from ..sources.feeds import Feeds, table_path
 from . import panel as pn
+from . import walk_forward as wf
 from .scoring import Scoring, score
 
 UTC = dt.timezone.utc
@@ -84,6 +85,14 @@ def _quintiled(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _reuse[k]
 
 
+def _walk_forward(spark: SparkSession, sf_dir: str) -> wf.WalkForward:
+    k = _key(spark, "walk-forward", sf_dir)
+    if k not in _reuse:
+        s = scoring(spark, sf_dir)
+        _reuse[k] = wf.walk_forward(s.zscores, s.factor_weights)
+    return _reuse[k]
+
+
 # Prices and market factors ---------------------------------------------------------
 
 
@@ -192,6 +201,11 @@ def efficiency_ratios(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pn.efficiency_ratios(f, f.clean_prices())
 
 
+def piotroski_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    f = feeds(spark, sf_dir)
+    return fm.piotroski_scores(*[f.fundamentals(n) for n in ("income_statements", "cash_flows", "balance_sheets")])
+
+
 # Members and quarantine -----------------------------------------------------------
 
 
@@ -273,6 +287,52 @@ def factor_pair_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.factor_pair_correlations(scoring(spark, sf_dir).zscores)
 
 
+def walk_forward_group_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group scores with the factor weights of the month before."""
+    return _walk_forward(spark, sf_dir).group_scores.select("symbol", "sector", "date", "group", "z_score", "one_month_fwd")
+
+
+def walk_forward_group_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group weights that follow from those scores."""
+    return _walk_forward(spark, sf_dir).group_weights
+
+
+def walk_forward_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Monthly returns of the top alpha quintile when only earlier months set the weights."""
+    return wf.backtest(_walk_forward(spark, sf_dir))
+
+
+def current_alpha_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stock scored for the latest month, whose returns are not known yet."""
+    s, universe = scoring(spark, sf_dir), uv.latest_universe(feeds(spark, sf_dir).members())
+    return wf.current_ranking(s.long, universe, _walk_forward(spark, sf_dir))
+
+
+# Panels stored by older installations ----------------------------------------------
+
+
+def stored_panel_import(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The typed table of all stored versions.  Rows with unreadable dates or times go to a
+    table of their own beside it."""
+    k = _key(spark, "imported panel", sf_dir)
+    if k not in _reuse:
+        path, aside = (store.scratch_path(spark, label) for label in ("imported-panel", "unreadable-panel-rows"))
+        store.import_text_panel(spark, table_path(sf_dir, "stored_panels"), path, aside)
+        _reuse[k] = store.read_panel(spark, path)
+    return _reuse[k]
+
+
+def monthly_factor_panel_long_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Long form of each symbol's newest stored version, with the next month's return."""
+    long = xs.factor_long_panel(stored_panel_import(spark, sf_dir))
+    return long.select("date", "symbol", "adj_close", "one_month_fwd", "key", "value")
+
+
+def company_panel(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored panel rows under each company name and sector that their symbol was listed with."""
+    return uv.join_meta(feeds(spark, sf_dir).members(), uv.latest_daily_version(stored_panel_import(spark, sf_dir)))
+
+
 # Reports --------------------------------------------------------------------------
 
 

@@ -228,6 +228,16 @@ PANEL = StructType(
 
 PANEL_COLUMNS: list[str] = [f.name for f in PANEL.fields]
 
+# The panel as older installations stored it: dates as text, times in epoch seconds.
+TEXT_PANEL = _schema(
+    ("retrieved_sys_date", StringType),
+    ("retrieved_date", DoubleType),
+    ("date", StringType),
+    ("symbol", StringType),
+    ("adj_close", DoubleType),
+    *_doubles(*FACTOR_COLUMNS),
+)
+
 QUARANTINE = _schema(("symbol", StringType), ("reason", StringType))
 
 SCORES = _schema(

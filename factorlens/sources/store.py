@@ -147,6 +147,22 @@ def read_panel(spark: SparkSession, path: str) -> DataFrame:
     return read_stored(spark, path, schemas.PANEL)
 
 
+def import_text_panel(spark: SparkSession, source: str, path: str, aside: str) -> None:
+    """Store a panel with text dates and epoch seconds as a typed table at ``path``, all
+    versions of it, and its rows with unreadable dates or times unchanged at ``aside``.
+
+    Exact repeats count once; NaN and infinities become null.
+    """
+    from ..operators.projections import coerce_dates
+    from .feeds import finite_doubles, read_table
+
+    rows = read_table(spark, source, schemas.TEXT_PANEL)
+    checked = coerce_dates(rows.distinct().withColumn("stored", F.struct(*rows.columns)))
+    unreadable = F.greatest(*[F.col(name).isNull() for name in ("retrieved_sys_date", "retrieved_date", "date")])
+    finite_doubles(checked.where(~unreadable).drop("stored")).write.parquet(path)
+    checked.where(unreadable).select("stored.*").write.parquet(aside)
+
+
 def write_quarantine(df: DataFrame, path: str, now: dt.datetime) -> None:
     """Store a run's quarantine list, stamped with the run and partitioned by run day;
     rerunning the same day replaces that day's list."""
