@@ -37,6 +37,9 @@ SKETCH_ROWS = 2
 ROW_BITS = 29
 SLICE_BITS = 19
 
+#: Bytes of text that a task takes apart at once, which leaves room for the sketch.
+TEXT_BYTES = 4 << 20
+
 #: Windows that a task marks at once.
 MARKED = 8_000_000
 
@@ -68,7 +71,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     )
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             words, bounds = spaced_words(part.column("text"))
             lengths = np.diff(bounds)
             spelled = words.to_pylist()
@@ -98,7 +101,7 @@ def suspected_repeats(rows: DataFrame, window: int) -> DataFrame:
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch = _unpacked(packed.value)
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             hashes, starts, owner = _windows(part.column("text"), window)
             for row in range(SKETCH_ROWS):
                 cells = _cells(hashes, row)
@@ -124,13 +127,13 @@ def merged_sketch(rows: DataFrame, window: int) -> dict[int, bytes]:
 
     def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
-        for part in text_slices(batches, "text"):
+        for part in text_slices(batches, "text", TEXT_BYTES):
             waiting.append(_windows(part.column("text"), window)[0])
             if sum(map(len, waiting)) >= MARKED:
-                yield _partition_sketch(np.concatenate(waiting))
+                yield _partition_sketch(waiting)
                 waiting = []
         if waiting:
-            yield _partition_sketch(np.concatenate(waiting))
+            yield _partition_sketch(waiting)
 
     def merged(group: pd.DataFrame) -> pd.DataFrame:
         counts = np.zeros(1 << SLICE_BITS, np.uint8)
@@ -172,11 +175,12 @@ def _cells(hashes: np.ndarray, row: int) -> np.ndarray:
     return (mixed(hashes, row) >> np.uint64(64 - ROW_BITS)).astype(np.int64)
 
 
-def _partition_sketch(hashes: np.ndarray) -> pa.RecordBatch:
-    """The marked cells of each slice, and those marked again."""
+def _partition_sketch(parts: list[np.ndarray]) -> pa.RecordBatch:
+    """The cells of each slice that the hashes in ``parts`` mark, and those marked again."""
     numbers, columns = [], ([], [])
     for row in range(SKETCH_ROWS):
-        cells = np.sort(_cells(hashes, row).astype(np.uint32))
+        cells = np.concatenate([_cells(hashes, row).astype(np.uint32) for hashes in parts])
+        cells.sort()
         new = np.diff(cells, prepend=np.uint32(2**32 - 1)) != 0
         again = cells[1:][~new[1:]]
         again = again[np.diff(again, prepend=np.uint32(2**32 - 1)) != 0]
