@@ -4,7 +4,8 @@ Prose compresses within a narrow band.  Boilerplate, repeated phrases and genera
 compress much further; encoded or random data hardly at all.  A text is judged by its ratio
 of raw to compressed bytes as a whole, within limits that depend on its length (a longer
 text repeats more of itself), and by the ratios of its fixed chunks, which expose a long
-repetitive part within otherwise sound text.
+repetitive part within otherwise sound text.  Upper limits count characters, not bytes: a
+script with two or three bytes a letter compresses further without repeating more.
 
 A null text has no words and fails the base rules, as does an empty one.  Rows are judged
 one by one: repeated rows get equal results, and other columns play no part.
@@ -23,21 +24,21 @@ from pyspark.sql import DataFrame
 
 from .words import covered, owners, spaced_words, text_slices, window_hashes, word_hashes
 
-#: (bytes up to which the limits hold, least ratio, greatest ratio).  Short texts get no
-#: lower limit of weight, since the format's own overhead pulls their ratio down.
+#: (bytes up to which the limits hold, least ratio, greatest ratio in characters).  Short
+#: texts get no lower limit of weight, since the format's own overhead pulls their ratio
+#: down.  The upper limits lie above nearly all of the technical prose in 12 languages they
+#: were measured on, which repeats more of itself than other prose does.
 RATIO_BANDS = (
-    (256, 0.0, 2.0),
-    (512, 1.0, 2.05),
-    (1_024, 1.2, 2.2),
-    (2_048, 1.3, 2.4),
-    (4_096, 1.4, 2.5),
-    (8_192, 1.5, 2.6),
-    (16_384, 1.5, 2.7),
-    (65_536, 1.5, 2.85),
-    (float("inf"), 1.5, 3.2),
+    (256, 0.0, 3.0),
+    (512, 1.0, 4.0),
+    (1_024, 1.2, 4.5),
+    (2_048, 1.3, 5.0),
+    (4_096, 1.4, 5.0),
+    (65_536, 1.5, 5.0),
+    (float("inf"), 1.5, 6.0),
 )
 CHUNK_BYTES = 4_096
-CHUNK_RATIOS = (1.4, 2.5)
+CHUNK_RATIOS = (1.4, 5.0)
 #: The greatest share of a text's whole chunks that may lie outside ``CHUNK_RATIOS``.
 BAD_CHUNKS = 0.25
 
@@ -119,6 +120,7 @@ def _compression(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     packer = zstandard.ZstdCompressor(level=3)
     ratios, chunks, bad = np.zeros(len(texts)), np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
     sizes = pc.binary_length(texts).to_numpy(zero_copy_only=False)
+    widths = sizes / np.maximum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), 1)  # bytes a character
     for i, value in enumerate(texts.cast("binary")):
         data = value.as_py()
         ratios[i] = len(data) / len(packer.compress(data))
@@ -128,7 +130,8 @@ def _compression(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
                 CHUNK_BYTES / len(packer.compress(view[at : at + CHUNK_BYTES]))
                 for at in range(0, len(data) - CHUNK_BYTES + 1, CHUNK_BYTES)
             ]
-            chunks[i], bad[i] = len(each), sum(not CHUNK_RATIOS[0] <= x <= CHUNK_RATIOS[1] for x in each)
+            most = CHUNK_RATIOS[1] * widths[i]
+            chunks[i], bad[i] = len(each), sum(not CHUNK_RATIOS[0] <= x <= most for x in each)
     band = np.searchsorted([most for most, _, _ in RATIO_BANDS], sizes)
     low, high = (np.array([x[side] for x in RATIO_BANDS])[band] for side in (1, 2))
-    return ratios, chunks, bad, (low <= ratios) & (ratios <= high) & (bad <= BAD_CHUNKS * chunks)
+    return ratios, chunks, bad, (low <= ratios) & (ratios <= high * widths) & (bad <= BAD_CHUNKS * chunks)

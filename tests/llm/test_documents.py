@@ -1,6 +1,6 @@
 """Every operation on documents, against plain Python on rows that the tests build.
 
-All texts here are made up for the tests.
+All texts here are made up for the tests, except Python's own help texts.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
@@ -93,6 +94,19 @@ def test_quality_counts(documents):
     assert {row.doc_id for row in kept.collect()} == {i for i, row in found.items() if row.kept}
 
 
+def test_real_prose_is_kept_in_any_script(spark):
+    """Python's help texts, as they are and in Cyrillic letters; and one sentence with a
+    new number each time, which the base rules let pass."""
+    cyrillic = str.maketrans("abcdefghijklmnopqrstuvwxyz", "абцдефгхийклмнопярстувжщыз")
+    help_texts = [text for text in topics.values() if len(text) >= 500]
+    form = " ".join(f"Page {i} of {i} has {i} words." for i in range(2000))
+    rows = [*help_texts, *(text.lower().translate(cyrillic) for text in help_texts), form]
+    found = by_id(quality_report(spark.createDataFrame([*enumerate(rows)], "doc_id long, text string")))
+    sound = [row.kept for i, row in found.items() if i < len(rows) - 1 and not row.base_failed]
+    assert len(sound) > 100 and np.mean(sound) > 0.97
+    assert not found[len(rows) - 1].base_failed and not found[len(rows) - 1].kept
+
+
 def test_repeated_passages(documents):
     found, seen = by_id(without_repeats(documents)), {}
     for i, text in enumerate(texts()):
