@@ -8,8 +8,8 @@ no task gathers them.
 ``find_items`` looks benchmark items up in that index.  Every window of consecutive item
 words starts from the postings of its rarest word, shifted by the word's place in the
 window; the remaining lists, next rarest first, are intersected with what is left.
-Passages that only resemble an item are found by proximity: its rarest words standing
-close together.
+Passages that only resemble an item are found by proximity: most of the rarest words of one
+of its stretches standing close together.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
-from .words import covered, plain_words, text_slices
+from .words import covered, owners, plain_words, text_slices
 
 WINDOW = 10
 
@@ -32,10 +32,13 @@ WINDOW = 10
 BLOCK_BYTES = 2 << 20
 ITEM_WORDS = 200_000
 
-#: An item is near a passage that has this many of the item's rarest distinct words within
-#: this many words.
+#: Items are taken in overlapping stretches of ``STRETCH`` words.  An item is near a passage
+#: that has ``NEAR_LEAST`` of the ``NEAR_WORDS`` rarest distinct words of a stretch within
+#: ``NEAR_SPAN`` words, which leaves room for added ones.
+STRETCH = 30
 NEAR_WORDS = 5
-NEAR_SPAN = 30
+NEAR_LEAST = 4
+NEAR_SPAN = 40
 
 INDEX = "doc_ids array<long>, doc_ends binary, words binary, word_ends binary, postings binary"
 
@@ -81,7 +84,7 @@ def find_items(index: DataFrame, items: DataFrame, item_key: str = "item_id", te
     The items are looked up in blocks of ``ITEM_WORDS`` words against every row of the
     index, so a task holds one block of each at a time.
     """
-    blocks = _item_blocks(items.select(F.col(item_key).cast("string").alias("item"), F.col(text).alias("text")))
+    blocks = _item_blocks(items.select(F.col(item_key).cast("string").alias("item"), F.col(text).alias("text")), index)
 
     def looked_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -124,8 +127,9 @@ aggregate(
 """
 
 
-def _item_blocks(items: DataFrame) -> DataFrame:
-    """The items in rows of about ``ITEM_WORDS`` words: one row with empty lists at least."""
+def _item_blocks(items: DataFrame, index: DataFrame) -> DataFrame:
+    """The items in rows of about ``ITEM_WORDS`` words, with how often the corpus has each of
+    their words: one row with empty lists at least."""
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     count = 1 + characters // (6 * ITEM_WORDS)
     grouped = (
@@ -133,16 +137,39 @@ def _item_blocks(items: DataFrame) -> DataFrame:
         .groupBy(F.pmod(F.xxhash64("text", "item"), F.lit(count)).alias("block"))
         .agg(F.collect_list(F.struct("item", "text")).alias("found"))
     )
-    return (
-        items.sparkSession.range(count)
-        .join(grouped, F.col("id") == F.col("block"), "left")
+    words = grouped.select("block", F.explode("found.text").alias("text")).mapInArrow(_worded, "block long, word string")
+    words = cut_lineage(words.distinct(), "item-words")
+    counts = index.select("words", "word_ends").mapInArrow(_counted, "word string, count long")
+    counts = counts.join(words.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.sum("count").alias("count"))
+    known = words.join(counts, "word").groupBy("block").agg(F.collect_list(F.struct("word", "count")).alias("known"))
+    blocks = items.sparkSession.range(count).join(grouped, F.col("id") == F.col("block"), "left").drop("block")
+    return cut_lineage(
+        blocks.join(known, F.col("id") == F.col("block"), "left")
         .select(
             F.coalesce("found.item", F.array().cast("array<string>")).alias("item_keys"),
             F.coalesce("found.text", F.array().cast("array<string>")).alias("item_texts"),
-        )
+            F.coalesce("known.word", F.array().cast("array<string>")).alias("known_words"),
+            F.coalesce("known.count", F.array().cast("array<long>")).alias("known_counts"),
+        ),
+        "item-blocks",
     )
 
 
+def _worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in text_slices(batches, "text"):
+        words, bounds = plain_words(part.column("text"))
+        yield pa.RecordBatch.from_arrays([part.column("block").take(pa.array(owners(bounds))), words], ["block", "word"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each row of the index, and how often they stand there."""
+    for batch in batches:
+        for words, ends in zip(batch.column("words"), batch.column("word_ends"), strict=True):
+            counts = np.diff(np.frombuffer(ends.as_py(), "<i4").astype(np.int64), prepend=0)
+            terms = words.as_py().decode().split("\n")[: len(counts)]
+            yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), pa.array(counts)], ["word", "count"])
+
+
 def _packed(numbers: np.ndarray) -> bytes:
     return numbers.astype("<i4").tobytes()
 
@@ -202,7 +229,8 @@ def _lookup(row: tuple) -> pd.DataFrame:
     run_ends = np.minimum(falls[np.searchsorted(falls, run_starts)], block.doc_ends[doc])
 
     exact = {*zip(block.doc_of(starts).tolist(), item.tolist(), strict=True)}
-    near = {*_neighbours(block, spelled, numbers, bounds)} - exact
+    counts = dict(zip(row.known_words, row.known_counts, strict=True))
+    near = {*_neighbours(block, spelled, numbers, bounds, counts)} - exact
     out = pd.DataFrame({"doc_id": block.doc_ids, "n_words": block.doc_ends - block.doc_starts})
     for name, values in (("hit_starts", run_starts), ("hit_ends", run_ends)):
         out[name] = np.split(values - block.doc_starts[doc], np.searchsorted(doc, np.arange(1, len(out))))
@@ -245,22 +273,23 @@ def _phrases(block: Postings, numbers: np.ndarray, bounds: np.ndarray) -> tuple[
 
 
 def _neighbours(
-    block: Postings, spelled: np.ndarray, numbers: np.ndarray, bounds: np.ndarray
+    block: Postings, spelled: np.ndarray, numbers: np.ndarray, bounds: np.ndarray, counts: dict[str, int]
 ) -> Iterator[tuple[int, int]]:
-    """Documents and items that have the item's rarest words close together.
+    """Documents and items that have the rarest words of a stretch of the item close together.
 
-    Long words stand for rare ones: they are rare in any language, and the choice is the
-    same in every block.
+    ``counts`` are those of the whole corpus, so the choice is the same in every block.  Words
+    that the corpus does not have are passed over.
     """
     for item, (start, end) in enumerate(zip(bounds, bounds[1:], strict=False)):
-        known = dict(zip(spelled[start:end], numbers[start:end], strict=True))
-        rare = sorted(known, key=lambda word: (-len(word), word))[:NEAR_WORDS]
-        if len(rare) < NEAR_WORDS or min(known[word] for word in rare) < 0:
-            continue
-        at, _ = block.listed(np.array([known[rare[0]]]))
-        doc = block.doc_of(at)
-        first, last = np.maximum(at - NEAR_SPAN, block.doc_starts[doc]), np.minimum(at + NEAR_SPAN, block.doc_ends[doc] - 1)
-        together = np.ones(len(at), bool)
-        for word in rare[1:]:
-            together &= block.stands_within(np.full(len(at), known[word]), first, last)
-        yield from ((int(i), item) for i in np.unique(doc[together]))
+        for at in range(start, max(start + 1, end - STRETCH // 2), STRETCH // 2):
+            stretch = slice(at, min(at + STRETCH, end))
+            known = {word: number for word, number in zip(spelled[stretch], numbers[stretch], strict=True) if word in counts}
+            rare = sorted(known, key=lambda word: (counts[word], word))[:NEAR_WORDS]
+            terms = np.array([known[word] for word in rare if known[word] >= 0], np.int64)
+            if len(rare) < NEAR_WORDS or len(terms) < NEAR_LEAST:
+                continue
+            first, _ = block.listed(terms)
+            doc = block.doc_of(first)
+            last = np.minimum(first + NEAR_SPAN, block.doc_ends[doc]) - 1
+            together = sum(block.stands_within(np.full(len(first), term), first, last).astype(int) for term in terms)
+            yield from ((int(i), item) for i in np.unique(doc[together >= NEAR_LEAST]))

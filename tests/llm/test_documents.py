@@ -136,6 +136,15 @@ def test_benchmark_passages(spark, documents):
         assert (found[i].n_words, found[i].n_hit, list(found[i]["items"])) == (len(words), len(hit), sorted(names))
 
 
+def test_edited_benchmark_item_is_near(spark):
+    item = prose(21, 200)
+    copy = [word if i % 8 else "changed" for i, word in enumerate(item)]
+    rows = [(0, " ".join(copy)), (1, " ".join(prose(22, 300))), (2, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(contamination(documents, spark.createDataFrame([("long", " ".join(item))], "item_id string, text string")))
+    assert [(found[i].n_hit, list(found[i].near_items)) for i in range(3)] == [(0, ["long"]), (0, []), (0, [])]
+
+
 def test_licenses(documents):
     phrases = {"mit": "under the mit license", "apache-2": "apache license version 2", "cc-by-nc": "cc by nc"}
     found = by_id(license_scan(documents))
