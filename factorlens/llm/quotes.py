@@ -2,7 +2,9 @@
 
 A message quotes by starting lines with ``>``, once for every level.  The lines that stand
 one level deep are what it replies to: each is normalised, hashed and joined to the first
-message that wrote it, and the message with most of them is the parent.  Where several
+message that wrote it, and the message with most of them is the parent.  All of them as one
+passage are joined to whole messages too, which counts for more: a message can be the only
+one with its text though each of its lines stands in earlier ones.  Where several
 messages wrote the same, the one that itself quoted the same as the reply repeats two
 levels deep goes first.
 """
@@ -32,18 +34,25 @@ def linked_messages(messages: DataFrame, key: str = "message_id", text: str = "t
     rows = messages.select(F.col(key).alias("node"), F.col(text).alias("text"))
     lines = F.split("text", "\n")
     quoted = [_passages(lines, level) for level in (1, 2)]
-    lines = rows.select("node", *(q.alias(f"quoted_{k}") for k, q in enumerate(quoted)), F.explode(lines).alias("line"))
-    lines = lines.withColumns({"level": _level("line"), "passage": _passage("line")}).where("passage <> '' and level < 2")
+    each = F.transform(lines, lambda line: _part(_level(line), _passage(line), 0))
+    whole = F.array(*(_part(F.lit(level), _joined(lines, level), 1) for level in (0, 1)))
+    lines = rows.select("node", *(q.alias(f"quoted_{k}") for k, q in enumerate(quoted)), F.inline(F.concat(each, whole)))
+    lines = lines.where("passage <> '' and level < 2")
     above = F.when(F.col("level") == 0, F.col("quoted_0")).otherwise(F.col("quoted_1"))
     known = F.array(F.struct(F.lit(1).alias("weight"), above.alias("above")), F.struct(F.lit(0).alias("weight"), F.lit(0).cast("long").alias("above")))
-    lines = lines.select("node", "level", F.struct(F.xxhash64("passage"), F.hash("passage")).alias("passage"), F.inline(known))
+    lines = lines.select("node", "level", "whole", F.struct(F.xxhash64("passage"), F.hash("passage")).alias("passage"), F.inline(known))
     lines = cut_lineage(lines, "quoted-lines")
-    wanted = ["passage", "weight", "above"]
+    wanted = ["passage", "whole", "weight", "above"]
     authors = lines.where("level = 0").groupBy(*wanted).agg(F.min("node").alias("parent"))
     votes = lines.where("level = 1").join(authors, wanted).where("parent < node")
-    votes = votes.groupBy("node", "parent").agg(F.sum("weight").alias("alike"), F.count("*").alias("lines"))
+    votes = votes.groupBy("node", "parent").agg(
+        F.max(F.col("whole") * F.col("weight")).alias("same"),
+        F.sum("weight").alias("alike"),
+        F.max("whole").alias("whole"),
+        F.count("*").alias("lines"),
+    )
     parents = cut_lineage(
-        votes.groupBy("node").agg(F.max_by("parent", F.struct("alike", "lines", "parent")).alias("parent")), "parents"
+        votes.groupBy("node").agg(F.max_by("parent", F.struct("same", "alike", "whole", "lines", "parent")).alias("parent")), "parents"
     )
     placed = _depths(parents)
     levels = F.array_max(F.transform(F.split("text", "\n"), _level))
@@ -73,9 +82,19 @@ def _passage(line: F.Column | str) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(F.regexp_replace(line, QUOTE_MARKS, "")), r"[^\p{L}\p{N}]+", " "))
 
 
+def _part(level: F.Column, passage: F.Column, whole: int) -> F.Column:
+    return F.struct(level.cast("int").alias("level"), passage.alias("passage"), F.lit(whole).alias("whole"))
+
+
+def _joined(lines: F.Column, level: int) -> F.Column:
+    """All lines of one level as one passage."""
+    passages = F.transform(F.filter(lines, lambda line: _level(line) == level), _passage)
+    return F.array_join(F.filter(passages, lambda passage: passage != ""), " ")
+
+
 def _passages(lines: F.Column, level: int) -> F.Column:
     """A hash of all lines of one level."""
-    return F.xxhash64(F.array_join(F.transform(F.filter(lines, lambda line: _level(line) == level), _passage), " "))
+    return F.xxhash64(_joined(lines, level))
 
 
 def _depths(parents: DataFrame) -> DataFrame:

@@ -33,5 +33,12 @@ def test_long_threads_keep_their_first_message(spark):
     assert {(row.conversation_id, row.depth - row.message_id) for row in found} == {(1, -1)}
 
 
+def test_a_whole_message_outweighs_its_lines(spark):
+    """Every line of message 3 stands in an earlier one, but only 3 has them all."""
+    messages = [(1, "Hello all\nThe build is red"), (2, "Good morning\nKind regards"), (3, "Hello all\n\nKind regards"), (4, "> Hello all\n>\n> Kind regards\nHello.")]
+    found = {row.message_id: row.parent_id for row in linked_messages(spark.createDataFrame(messages, "message_id long, text string")).collect()}
+    assert found == {1: None, 2: None, 3: None, 4: 3}
+
+
 def test_no_messages(spark):
     assert linked_messages(spark.createDataFrame([], "message_id long, text string")).count() == 0
