@@ -11,10 +11,12 @@ words differ.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,13 +51,11 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     kind = documents.schema[key].dataType.simpleString()
     sampled = cut_lineage(
         documents.select(F.col(key).alias("node"), F.col(text).alias("text")).mapInArrow(
-            _sampled, f"node {kind}, letters string, samples array<long>, sketch long"
+            _sampled, f"node {kind}, same binary, letters string, samples array<long>, sketch long"
         ),
         "samples",
     )
-    copies = sampled.select(
-        "node", F.when(F.length("letters") > 0, F.struct(F.xxhash64("letters"), F.hash("letters"))).alias("same")
-    )
+    copies = sampled.select("node", "same")
     first = copies.where("same is not null").groupBy("same").agg(F.min("node").alias("first"))
     of_copy = cut_lineage(copies.join(cut_lineage(first, "first-copies"), "same", "left"), "copies")
     of_copy = of_copy.select("node", F.coalesce("first", "node").alias("first"))
@@ -98,11 +98,12 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("node"),
+                _digests(words, bounds),
                 _letters(hashes, bounds),
                 pa.array(samples, pa.list_(pa.int64())),
                 pa.array(np.array(sketches, np.uint64).view(np.int64)),
             ],
-            ["node", "letters", "samples", "sketch"],
+            ["node", "same", "letters", "samples", "sketch"],
         )
 
 
@@ -144,6 +145,12 @@ def _order_minhash(runs: np.ndarray) -> tuple[np.ndarray, int]:
     return np.concatenate(samples).view(np.int64), int(np.bitwise_or.reduce(bits << _BITS))
 
 
+def _digests(words: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """128 bits that tell the words of each text from others; null for a text without words."""
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ").cast("binary")
+    return pa.array([blake2b(text.as_py(), digest_size=16).digest() if len(text.as_py()) else None for text in texts], pa.binary())
+
+
 def _letters(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each text with one character for every word, so that edits of characters are edits
     of words.  The characters are the 53,248 from U+0800 to U+D7FF, of three bytes each."""

@@ -170,6 +170,11 @@ def test_edited_license_text_is_found(spark):
     assert row.labels == ["isc"] and 0.8 <= row.score < 1
 
 
+def test_different_single_words_are_not_copies(spark):
+    documents = spark.createDataFrame([(i, f"word{i}") for i in range(3000)], "doc_id long, text string")
+    assert near_duplicates(documents).where("doc_id <> class_id").count() == 0
+
+
 def test_near_duplicates(documents):
     classes = {i: row.class_id for i, row in by_id(near_duplicates(documents)).items()}
     assert classes == {i: 4 if i in (5, 6) else i for i in range(len(texts()))}
