@@ -3,8 +3,9 @@
 Every run of three words of every document is hashed and joined to the places where a
 license template has the same run.  Hits whose distance between document and template
 place is equal lie on one diagonal: the template read without a gap.  Diagonals next to
-each other belong to one copy with words added or left out and are merged to a span, and
-each span that covers enough of its template is verified against the words themselves.
+each other belong to one copy with words added or left out and are merged to a span.  Spans
+that may be parts of one copy are also tried together.  What covers enough of its template is
+verified against the words themselves, and the closest match of a copy counts.
 """
 
 from __future__ import annotations
@@ -71,8 +72,12 @@ NOTICES = (
 LONG_TEMPLATE = 20
 LEAST_GRAMS = 0.4
 LEAST_SIMILARITY = 0.8
-#: The most words added or left out at one place of an edited copy.
+#: The most words added or left out at one place of an edited copy.  Parts with at least
+#: ``PART_GRAMS`` of the template may stand further apart, by this share of its words: as much
+#: added text as ``LEAST_SIMILARITY`` permits.
 DIAGONAL_GAP = 4
+PART_GRAMS = 0.1
+PART_GAP = 0.25
 
 
 def license_spans(
@@ -103,6 +108,7 @@ def license_spans(
         "template int, label string, wording string, size int",
     )
 
+    copy = ["key", "template", "label", "wording", "size"]
     by_diagonal = Window.partitionBy("key", "template").orderBy("diagonal")
     new_span = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > F.col("reach"), F.lit(True))
     spans = (
@@ -113,20 +119,40 @@ def license_spans(
         .join(F.broadcast(described), "template")
         .withColumn("reach", F.when(F.col("size") >= LONG_TEMPLATE, DIAGONAL_GAP).otherwise(0))
         .withColumn("span", F.sum(new_span.cast("int")).over(by_diagonal))
-        .groupBy("key", "template", "label", "wording", "size", "span")
+        .groupBy(*copy, "span")
         .agg(
             F.sum("hits").alias("hits"),
             F.min("first").alias("first_word"),
             (F.max("last") + GRAM - 1).alias("last_word"),
+            F.min("diagonal").alias("diagonal"),
+            F.max("diagonal").alias("last_diagonal"),
         )
-        .where(
-            F.col("hits")
-            >= F.when(F.col("size") >= LONG_TEMPLATE, LEAST_GRAMS * (F.col("size") - GRAM + 1)).otherwise(
-                F.col("size") - GRAM + 1
-            )
+        .where(F.col("hits") >= _least_hits(PART_GRAMS))
+    )
+    apart = F.col("diagonal") - F.lag("last_diagonal").over(by_diagonal)
+    new_copy = F.coalesce(apart > F.when(F.col("size") >= LONG_TEMPLATE, PART_GAP * F.col("size")).otherwise(0), F.lit(True))
+    part = F.struct("hits", "first_word", "last_word")
+    parts = (
+        spans.withColumn("copy", F.sum(new_copy.cast("int")).over(by_diagonal))
+        .groupBy(*copy, "copy")
+        .agg(
+            F.collect_list(part).alias("parts"),
+            F.struct(F.sum("hits").alias("hits"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word")).alias("all"),
         )
+        .select(*copy, "copy", F.inline(F.array_distinct(F.concat("parts", F.array("all")))))
+        .where(F.col("hits") >= _least_hits(LEAST_GRAMS))
     )
-    return _verified(spans, rows).withColumnRenamed("key", key)
+    found = F.struct("first_word", "last_word", "similarity")
+    best = _verified(parts, rows).groupBy("key", "template", "label", "copy").agg(
+        F.max_by(found, F.struct("similarity", -F.col("first_word"))).alias("best")
+    )
+    return best.select(F.col("key").alias(key), "template", "label", "best.*")
+
+
+def _least_hits(share: float) -> F.Column:
+    """The runs of its template that a span needs: this share if it is long, else all."""
+    runs = F.col("size") - GRAM + 1
+    return F.when(F.col("size") >= LONG_TEMPLATE, share * runs).otherwise(runs)
 
 
 def license_scan(
@@ -199,5 +225,5 @@ def _verified(spans: DataFrame, rows: DataFrame) -> DataFrame:
         .withColumn("there", there)
         .withColumn("similarity", 1 - F.levenshtein("there", "wording") / longest)
         .where(F.col("similarity") >= F.when(F.col("size") >= LONG_TEMPLATE, LEAST_SIMILARITY).otherwise(1.0))
-        .select("key", "template", "label", F.col("first_word").cast("long"), F.col("last_word").cast("long"), "similarity")
+        .select("key", "template", "label", "copy", F.col("first_word").cast("long"), F.col("last_word").cast("long"), "similarity")
     )

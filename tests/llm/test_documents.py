@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from factorlens.llm.contamination import contamination
 from factorlens.llm.fuzzy_lines import repeated_lines, without_lines
-from factorlens.llm.licenses import license_scan
+from factorlens.llm.licenses import NOTICES, license_scan
 from factorlens.llm.mixing import mixed_documents, word_count
 from factorlens.llm.near_duplicates import near_duplicates
 from factorlens.llm.packing import best_fit, packed_tokens
@@ -175,6 +175,13 @@ def test_different_single_words_are_not_copies(spark):
     assert near_duplicates(documents).where("doc_id <> class_id").count() == 0
 
 
+def test_license_text_with_words_added_in_the_middle_is_found(spark):
+    notice = dict(NOTICES[5:])["isc"].split()
+    text = " ".join([*prose(1, 30), *notice[:15], "at home or at work", *notice[15:], *prose(2, 30)])
+    (row,) = license_scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.labels == ["isc"] and 0.8 <= row.score < 1
+
+
 def test_near_duplicates(documents):
     classes = {i: row.class_id for i, row in by_id(near_duplicates(documents)).items()}
     assert classes == {i: 4 if i in (5, 6) else i for i in range(len(texts()))}
