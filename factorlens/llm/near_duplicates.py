@@ -43,10 +43,16 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     """One row per document: its key and ``class_id``, the least key of its group.
 
     Texts with equal words (letters and digits, whatever their case and punctuation) are
-    copies; others are linked if their similarity, 1 - edits / words of the longer, is
-    ``SIMILARITY`` or more, and groups are connected by links.  A document without
-    duplicates is its own class, as is a null text or one without words.  Texts of fewer
-    than five words have only copies.  Rows with equal keys are one document.
+    copies; others are linked if they share a sample and their similarity, 1 - edits / words
+    of the longer, is ``SIMILARITY`` or more, and groups are connected by links.  A document
+    without duplicates is its own class, as is a null text or one without words.  Texts of
+    fewer than five words have only copies.  Rows with equal keys are one document.
+
+    Copies are always found, and pairs with four fifths of their runs of five words in common
+    practically always.  Scattered changes break more runs: in texts of 400 words, 90 % of
+    pairs share a sample with a tenth of the words changed, 51 % with 15 % and 21 % with a
+    fifth.  If neither text is the least with the sample, the sketches have to be alike too,
+    which leaves 83, 35 and 9 %.
     """
     kind = documents.schema[key].dataType.simpleString()
     sampled = cut_lineage(
