@@ -1,31 +1,28 @@
 """Removal of lines that a corpus repeats, also where a copy differs slightly.
 
 Lines are normalised to lower-case letters and digits, and equal ones are counted as one.
-The SimHash of a line's words is split into five blocks, and lines meet that have two
-blocks in common: by the pigeonhole principle every two signatures that differ in at most
-three bits, and most of those that differ in a few more.  Pairs are verified by edit
-similarity, and each connected group of lines keeps the occurrence that comes first by
-document and line.
+The hashes of a line's words, or of the character runs of a short line, lie on a circle.
+From several fixed places on it the next few are read, and lines meet that read the same
+from one of them.  Pairs are verified by edit similarity, and each connected group of lines
+keeps the occurrence that comes first by document and line.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
 from .links import groups_of_similar, likely_in
 
-#: Where the blocks of a signature begin, and where the last one ends.
-BLOCK_EDGES = (0, 13, 26, 39, 52, 64)
-
-#: Signatures that differ in more bits are not compared: words of lines with an edit
-#: similarity of ``SIMILARITY`` hardly ever do.
-MOST_BITS = 8
 SIMILARITY = 0.8
 
+#: Lines of up to so many characters are compared by runs of three or four characters, as
+#: are those with many characters to a word (in scripts without spaces); others by words.
+TINY_LINE = 40
+SHORT_LINE = 100
+LONG_WORD = 16
+
 
 def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, ``n_lines`` and ``removed``, the numbers (from 0) of
@@ -39,11 +36,12 @@ def repeated_lines(documents: DataFrame, key: str = "doc_id", text: str = "text"
     lines = lines.where("words <> ''")
     place = F.struct("key", "line")
     distinct = lines.groupBy("words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    distinct = cut_lineage(_signed(distinct), "distinct-lines")
+    distinct = cut_lineage(distinct.withColumn("node", F.xxhash64("words")), "distinct-lines")
 
-    near = F.bit_count(F.col("l.node").bitwiseXOR(F.col("r.node"))) <= MOST_BITS
-    groups = groups_of_similar(_blocks(distinct), lambda pairs: _similar(pairs, distinct), near)
-    member = _members(distinct, cut_lineage(groups, "signature-groups"))
+    near = F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size")
+    groups = groups_of_similar(_keys(distinct), lambda pairs: _similar(pairs, distinct), near)
+    member = distinct.join(cut_lineage(groups, "line-groups"), "node", "left").where("first < last or group is not null")
+    member = member.select(_same().alias("same"), "first", "group")
     kept = member.where("group is not null").groupBy("group").agg(F.min("first").alias("kept"))
     member = member.join(kept, "group", "left").select("same", F.coalesce("kept", "first").alias("kept"))
 
@@ -81,66 +79,54 @@ def _same() -> F.Column:
     return F.struct(F.xxhash64("words"), F.hash("words"))
 
 
-def _signed(distinct: DataFrame) -> DataFrame:
-    """Add the 64-bit SimHash of each line: a bit is set if most of its words' hashes have it.
+def _keys(distinct: DataFrame) -> DataFrame:
+    """Every line as a ``node`` with its ``size``, and a ``key`` for each place on the circle.
 
-    Long words weigh more, as the short ones of a language are in most of its lines.  Two
-    counters of 32 bits share one sum, so 32 sums count all bits.
+    Lines near the border between short and long ones have keys of both kinds, so two
+    similar lines always have a kind in common.
     """
-    columns = distinct.columns
-    word = F.explode(F.split("words", " ")).alias("word")
-    weight = F.greatest(2 * F.length("word") - 5, F.lit(1)).cast("long")
-    hashed = distinct.select(*columns, word).select(*columns, F.xxhash64("word").alias("hash"), weight.alias("weight"))
-    sums = hashed.groupBy(*columns).agg(
-        F.sum("weight").alias("total"),
-        *(F.sum(F.shiftright("hash", i).bitwiseAND(F.lit(0x1_0000_0001)) * F.col("weight")).alias(f"s{i}") for i in range(32)),
+    size, words = F.length("words"), F.split("words", " ")
+    lines = distinct.select("node", size.alias("size"), "words")
+    tiny = lines.where(size <= TINY_LINE)
+    short = (size > SIMILARITY * TINY_LINE) & ((size <= SHORT_LINE) | (size > LONG_WORD * F.size(words)))
+    long = (size > SIMILARITY * SHORT_LINE) & (size <= LONG_WORD / SIMILARITY * F.size(words))
+    keys = _read(tiny, _runs(3), "tiny", 16, 3).union(_read(lines.where(short), _runs(4), "short", 16, 4))
+    return keys.union(_read(lines.where(long), words, "long", 8, 5))
+
+
+def _runs(size: int) -> F.Column:
+    """Every run of so many characters of the line, or the line if it is shorter."""
+    runs = F.regexp_extract_all("words", F.lit(f"(?=(.{{{size}}}))"), F.lit(1))
+    return F.when(F.length("words") < size, F.array("words")).otherwise(runs)
+
+
+def _read(lines: DataFrame, parts: F.Column, kind: str, places: int, count: int) -> DataFrame:
+    """The keys of lines: for each of the ``places``, the next ``count`` hashes of their ``parts``."""
+    marks = [((2 * i + 1 - places) << 63) // places for i in range(places)]
+    hashes = F.sort_array(F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part))))
+    lines = lines.select("node", "size", hashes.alias("hashes"))
+    lines = lines.select(
+        "node",
+        "size",
+        F.concat("hashes", "hashes").alias("circle"),
+        F.sort_array(F.concat("hashes", F.array(*map(F.lit, marks)))).alias("marked"),
     )
-    signature = F.lit(0).cast("long")
-    for i in range(32):
-        for at in (0, 32):
-            often = F.shiftright(f"s{i}", at).bitwiseAND(F.lit(0xFFFF_FFFF)) * 2 > F.col("total")
-            signature = signature.bitwiseOR(F.shiftleft(often.cast("long"), i + at))
-    return sums.select(*columns, signature.alias("signature"))
-
-
-def _blocks(distinct: DataFrame) -> DataFrame:
-    """Every signature as a ``node``, with a ``key`` for each two of its blocks."""
-    edges = [*zip(BLOCK_EDGES, BLOCK_EDGES[1:], strict=False)]
-    blocks = [F.shiftrightunsigned("node", start).bitwiseAND(F.lit((1 << end - start) - 1)) for start, end in edges]
     keys = [
-        F.shiftleft(F.lit(i).cast("long"), 32).bitwiseOR(F.shiftleft(a, 13)).bitwiseOR(b)
-        for i, (a, b) in enumerate(combinations(blocks, 2))
+        F.xxhash64(F.lit(f"{kind}{i}"), F.slice("circle", (F.array_position("marked", F.lit(mark)) - i).cast("int"), count))
+        for i, mark in enumerate(marks)
     ]
-    return distinct.select(F.col("signature").alias("node")).distinct().select("node", F.explode(F.array(*keys)).alias("key"))
+    return lines.select("node", "size", F.explode(F.array(*keys)).alias("key"))
 
 
 def _similar(pairs: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The pairs of signatures whose lines are similar.  The least line of a signature
-    stands for it."""
-    pairs = cut_lineage(pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS), "line-pairs")
-    needed = pairs.select(F.col("a").alias("signature")).union(pairs.select("b"))
-    words = likely_in(distinct.select("signature", "words"), "signature", needed)
-    words = cut_lineage(words.groupBy("signature").agg(F.min("words").alias("words")), "pair-words")
+    """The pairs whose lines are similar."""
+    pairs = cut_lineage(pairs, "line-pairs")
+    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    words = cut_lineage(likely_in(distinct.select("node", "words"), "node", needed), "pair-words")
     both = pairs.join(words.toDF("a", "words"), "a").join(words.toDF("b", "others"), "b")
     return both.where(_edited_little("words", "others")).select("a", "b")
 
 
-def _members(distinct: DataFrame, groups: DataFrame) -> DataFrame:
-    """The lines that stand more than once or are similar to another, as ``same``, with
-    their ``first`` place and their ``group``, if any.
-
-    Lines of one signature belong together if they are similar to the least of them.
-    """
-    shared = distinct.groupBy("signature").agg(F.min("words").alias("least"), F.count("*").alias("n")).where("n > 1")
-    shared = cut_lineage(shared.drop("n"), "shared-signatures")
-    found = distinct.join(groups.toDF("signature", "group"), "signature", "left").join(shared, "signature", "left")
-    group = F.when(F.col("least").isNull(), F.col("group")).when(
-        _edited_little("words", "least"), F.coalesce("group", "signature")
-    )
-    found = found.select(_same().alias("same"), "first", "last", group.alias("group"))
-    return found.where("first < last or group is not null")
-
-
 def _edited_little(a: str, b: str) -> F.Column:
     """Whether at most a fifth of the characters differ.  The work grows with the number of
     edits allowed, so a few are tried first: most copies of long lines have no more."""

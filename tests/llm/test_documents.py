@@ -170,11 +170,6 @@ def test_edited_license_text_is_found(spark):
     assert row.labels == ["isc"] and 0.8 <= row.score < 1
 
 
-def test_different_single_words_are_not_copies(spark):
-    documents = spark.createDataFrame([(i, f"word{i}") for i in range(3000)], "doc_id long, text string")
-    assert near_duplicates(documents).where("doc_id <> class_id").count() == 0
-
-
 def test_license_text_with_words_added_in_the_middle_is_found(spark):
     notice = dict(NOTICES[5:])["isc"].split()
     text = " ".join([*prose(1, 30), *notice[:15], "at home or at work", *notice[15:], *prose(2, 30)])
@@ -182,6 +177,11 @@ def test_license_text_with_words_added_in_the_middle_is_found(spark):
     assert row.labels == ["isc"] and 0.8 <= row.score < 1
 
 
+def test_different_single_words_are_not_copies(spark):
+    documents = spark.createDataFrame([(i, f"word{i}") for i in range(3000)], "doc_id long, text string")
+    assert near_duplicates(documents).where("doc_id <> class_id").count() == 0
+
+
 def test_near_duplicates(documents):
     classes = {i: row.class_id for i, row in by_id(near_duplicates(documents)).items()}
     assert classes == {i: 4 if i in (5, 6) else i for i in range(len(texts()))}
@@ -265,8 +265,8 @@ def test_best_fit_chooses_the_fullest_row():
 
 
 def test_fuzzy_lines(spark):
-    line = prose(11, 150)
-    near = [*line[:30], "ab", *line[31:]]
+    line = prose(11, 60)
+    near = [*line[:30], "changed", *line[31:]]
     rows = [
         (0, "Menu | Home\n" + " ".join(line)),
         (1, "menu - home\n" + " ".join(prose(12, 60))),
@@ -285,14 +285,15 @@ def test_fuzzy_lines(spark):
     assert (left[1].text, left[2].text, left[3].text) == (" ".join(prose(12, 60)), "---\n---\n", None)
 
 
-def test_most_lines_with_a_changed_word_are_found(spark):
+@pytest.mark.parametrize("size", [12, 40, 150])
+def test_most_lines_with_a_changed_word_are_found(spark, size):
     rows = []
     for i in range(200):
-        line = prose(i, 150)
-        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[:75], "changed", *line[76:]]))]
+        line = prose(i, size)
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join([*line[: size // 2], "changed", *line[size // 2 + 1 :]]))]
     found = by_id(repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")))
     assert all(not found[i].removed for i in range(0, 400, 2))
-    assert np.mean([len(found[i].removed) for i in range(1, 400, 2)]) > 0.7
+    assert np.mean([len(found[i].removed) for i in range(1, 400, 2)]) > 0.95
 
 
 def test_toxicity_on_unseen_documents(spark):
