@@ -296,6 +296,12 @@ def test_most_lines_with_a_changed_word_are_found(spark, size):
     assert np.mean([len(found[i].removed) for i in range(1, 400, 2)]) > 0.95
 
 
+def test_short_lines_with_one_long_word_are_compared_with_each_other(spark):
+    lines = ["international bank a", "international zone 12", "international zone 13", "国際的な銀行の窓口は三番です", "国際的な銀行の窓口は四番です"]
+    found = by_id(repeated_lines(spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")))
+    assert [len(found[i].removed) for i in range(5)] == [0, 0, 1, 0, 1]
+
+
 def test_toxicity_on_unseen_documents(spark):
     draw = random.Random(5)
     rows, labels = [], []
