@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.store import cut_lineage
 from .contamination import contamination
+from .conversation_repair import checked_turns, conversation_hashes, repair_plan, repaired_turns
 from .fuzzy_lines import repeated_lines
 from .licenses import license_scan
 from .mixing import mixed_documents, word_count
 from .near_duplicates import near_duplicates
+from .nearest import best_matches
 from .packing import packed_tokens
 from .quality import quality_report
 from .repeated_passages import without_repeats
@@ -96,3 +99,32 @@ def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of every document that repeat an earlier line of the corpus."""
     found = repeated_lines(_table(spark, folder, "documents"))
     return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return best_matches(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def conversation_report(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The faults of every conversation, its cheapest repair and a hash of the repaired turns.
+
+    ``conversations`` has the ``conv_id`` of those to report on, also where no turn is left:
+    they have no faults and an empty repair.
+    """
+    checked = cut_lineage(checked_turns(turns), "checked-turns")
+    plan = cut_lineage(repair_plan(checked), "repair-plan")
+    hashes = conversation_hashes(repaired_turns(checked, plan))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (
+        conversations.select("conv_id")
+        .distinct()
+        .join(plan, "conv_id", "left")
+        .join(hashes, "conv_id", "left")
+        .select(
+            "conv_id",
+            *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
+            F.coalesce("audit", F.lit("")).alias("audit"),
+            F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+        )
+    )
