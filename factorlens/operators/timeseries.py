@@ -10,10 +10,14 @@ of the universe.  The stages of one operator share one partitioning and one sort
 from __future__ import annotations
 
 import math
+import operator
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ..catalog import MARKET_FACTORS
 from ..functions import NOISE, growth, month_label, running, safe_div, series
 
 # Default window lengths: a "year" of 336 trading rows (about 16 months) and its twelfth.
@@ -54,58 +58,71 @@ def daily_returns(clean: DataFrame, market: DataFrame) -> DataFrame:
     )
 
 
-def _masked_moments(prefix: str, x: Column, y: Column | None, keep: Column) -> dict[str, Column]:
-    """Per-row terms of the running moment sums of ``x`` (and ``y``) over kept rows.
-
-    Excluded rows contribute exact zeros, so a window made only of them sums to exactly 0.
-    """
-    k = F.coalesce(keep, F.lit(False))
-    xv = F.when(k, x).otherwise(F.lit(0.0))
-    terms = {f"{prefix}_n": F.when(k, F.lit(1.0)).otherwise(F.lit(0.0)), f"{prefix}_x": xv, f"{prefix}_xx": xv * xv}
-    if y is not None:
-        yv = F.when(k, y).otherwise(F.lit(0.0))
-        terms.update({f"{prefix}_y": yv, f"{prefix}_yy": yv * yv, f"{prefix}_xy": xv * yv})
-    return terms
+class _Blocks:
+    """Trailing windows put together from blocks of a symbol's rows.
 
+    A window of the current and previous ``n - 1`` rows is the end of one block, perhaps a
+    whole block, and the beginning of the row's own.  The aggregates of these parts are
+    running ones, constant work per row, and nothing is ever subtracted, so a value that
+    dwarfs the others costs no digits once it has left the window.
 
-def _running_sums(df: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    """Add the running sum of every term over the symbol's rows in date order."""
-    acc = running(series())
-    return df.select("*", *[F.sum(t).over(acc).alias(name) for name, t in terms.items()])
-
-
-def _trailing(df: DataFrame, names: list[str], n: int) -> DataFrame:
-    """Replace running sums by sums over the current and previous ``n - 1`` rows.
-
-    A trailing sum is the running sum minus the running sum ``n`` rows earlier: one
-    ``lag`` per row instead of re-aggregating the whole frame on every row, so the cost
-    is linear in the history, not in history times window length.
+    All windows share the blocks, which have the length of the shortest.  Runs of blocks are
+    eras, after which exponential weights start again.  Windows over symbols, eras and blocks
+    name the same order of rows, so one sort serves them all, and a second one what follows a
+    row in its block.
     """
-    ts = series()
-    return df.withColumns({c: F.col(c) - F.lag(c, n, 0.0).over(ts) for c in names})
 
+    def __init__(self, *windows: int, restart: int = 1):
+        self.size = min(windows)
+        if max(windows) > 2 * self.size:
+            raise ValueError("a window spans more than two blocks of the shortest")
+        self.era_rows = math.ceil(restart / self.size) * self.size
+        self.history = Window.partitionBy("symbol").orderBy("_era", "_blk", "date")
+        self.era = Window.partitionBy("symbol", "_era").orderBy("_blk", "date")
+        self.block = Window.partitionBy("symbol", "_era", "_blk").orderBy("date")
+        self.backwards = Window.partitionBy("symbol", "_era", "_blk").orderBy(F.col("date").desc())
+
+    def aggregated(self, df: DataFrame, terms: dict[str, Callable[[WindowSpec], Column]]) -> DataFrame:
+        """Add each term over the block up to the row, ``<term>_after`` over what follows the
+        row, and ``<term>_block`` over the whole block.  Needs ``_row``."""
+        after = self.backwards.rowsBetween(Window.unboundedPreceding, -1)
+        whole = self.block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numbered = df.withColumns(
+            {"_blk": F.floor(F.col("_row") / self.size), "_era": F.floor(F.col("_row") / self.era_rows)}
+        )
+        return numbered.withColumns({f"{name}_after": term(after) for name, term in terms.items()}).withColumns(
+            {name: term(running(self.block)) for name, term in terms.items()}
+            | {f"{name}_block": term(whole) for name, term in terms.items()}
+        )
+
+    def parts(self, name: str, n: int) -> list[Column]:
+        """The aggregates that make up the trailing window of ``n`` rows; null for no rows."""
+        found = [F.col(name), F.lag(f"{name}_after", n).over(self.history)]
+        if n > self.size:
+            spanned = n - F.col("_row") % self.size > self.size
+            found.append(F.when(spanned, F.lag(f"{name}_block", self.size).over(self.history)))
+        return found
+
+
+def _total(parts: list[Column]) -> Column:
+    return reduce(operator.add, [F.coalesce(part, F.lit(0.0)) for part in parts])
+
+
+def _masked_moments(prefix: str, x: Column, y: Column, keep: Column) -> dict[str, Column]:
+    """Per-row terms of the moment sums of ``x`` and ``y`` over kept rows.
 
-def _trailing_sums(df: DataFrame, terms: dict[str, Column], n: int) -> DataFrame:
-    """Add the sum of every term over the current and previous ``n - 1`` rows.
-
-    As in :func:`with_trailing_max`, the window is the tail of one block of ``n`` rows and
-    the head of the next.  Nothing is subtracted, so a value that dwarfs the others costs
-    no digits once it has left the window.  Needs ``_rn``.
+    Excluded rows contribute exact zeros, so a window made only of them sums to exactly 0.
     """
-    head = Window.partitionBy("symbol", "_blk").orderBy("date")
-    after = Window.partitionBy("symbol", "_blk").orderBy(F.col("date").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = df.withColumn("_blk", F.floor((F.col("_rn") - 1) / n)).withColumns(
-        {c: F.sum(t).over(running(head)) for c, t in terms.items()}
-        | {f"{c}_after": F.sum(t).over(after) for c, t in terms.items()}
-    )
-    tails = {c: F.coalesce(F.lag(f"{c}_after", n).over(series()), F.lit(0.0)) for c in terms}
-    return blocks.withColumns({c: F.col(c) + tail for c, tail in tails.items()}).drop("_blk", *(f"{c}_after" for c in terms))
-
-
-def _sd(n: Column, s: Column, ss: Column) -> Column:
-    """Sample standard deviation from count, sum and sum of squares."""
-    var = F.try_divide(ss - F.try_divide(s * s, n), n - F.lit(1.0))
-    return F.when(n >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+    k = F.coalesce(keep, F.lit(False))
+    xv, yv = (F.when(k, v).otherwise(F.lit(0.0)) for v in (x, y))
+    return {
+        f"{prefix}_n": F.when(k, F.lit(1.0)).otherwise(F.lit(0.0)),
+        f"{prefix}_x": xv,
+        f"{prefix}_xx": xv * xv,
+        f"{prefix}_y": yv,
+        f"{prefix}_yy": yv * yv,
+        f"{prefix}_xy": xv * yv,
+    }
 
 
 def _pearson_sums(prefix: str) -> Column:
@@ -114,13 +131,38 @@ def _pearson_sums(prefix: str) -> Column:
     Null with fewer than two pairs or a standard deviation below :data:`NOISE`.
     """
     n, sx, sy = F.col(f"{prefix}_n"), F.col(f"{prefix}_x"), F.col(f"{prefix}_y")
-    sxx, syy, sxy = F.col(f"{prefix}_xx"), F.col(f"{prefix}_yy"), F.col(f"{prefix}_xy")
-    sdx, sdy = _sd(n, sx, sxx), _sd(n, sy, syy)
-    cov = F.try_divide(sxy - F.try_divide(sx * sy, n), n - F.lit(1.0))
-    return F.when((sdx >= NOISE) & (sdy >= NOISE), F.try_divide(cov, sdx * sdy))
+    # n (n - 1) times the variances and the covariance
+    varx = n * F.col(f"{prefix}_xx") - sx * sx
+    vary = n * F.col(f"{prefix}_yy") - sy * sy
+    least = n * (n - 1) * F.lit(NOISE * NOISE)
+    return F.when((varx > least) & (vary > least), (n * F.col(f"{prefix}_xy") - sx * sy) / F.sqrt(varx * vary))
+
+
+def _base(df: DataFrame, *, lags: tuple[int, ...] = (), returns: bool = False) -> DataFrame:
+    """Row number from 0, price change, lagged prices and, on request, daily returns of stock
+    and index: the per-row inputs of every market factor."""
+    ts = series()
+    cols = [
+        (F.row_number().over(ts) - 1).alias("_row"),
+        (F.col("adj_close") - F.lag("adj_close").over(ts)).alias("_chg"),
+        *[F.lag("adj_close", k).over(ts).alias(f"_lag{k}") for k in lags],
+    ]
+    if returns:
+        cols += [
+            growth("adj_close", F.lag("adj_close").over(ts)).alias("ret"),
+            growth("market_close", F.lag("market_close").over(ts)).alias("market_ret"),
+        ]
+    return df.select("*", *cols)
+
 
+def _rsi_restart(*lengths: int) -> int:
+    """The rows after which the weights of :func:`_with_rsi_sums` start again."""
+    if min(lengths) < 2:
+        raise ValueError("the RSI needs n >= 2")
+    return max(*lengths, int(_MAX_EXPONENT / math.log(min(lengths) / (min(lengths) - 1))))
 
-def _with_rsi_sums(df: DataFrame, *lengths: int) -> DataFrame:
+
+def _with_rsi_sums(df: DataFrame, blocks: _Blocks, *lengths: int) -> DataFrame:
     """Add the weighted sums of gains and of all changes that :func:`_rsi_value` divides.
 
     Wilder's recursion ``U = U_prev + (gain - U_prev) / n``, seeded with the mean of
@@ -128,86 +170,84 @@ def _with_rsi_sums(df: DataFrame, *lengths: int) -> DataFrame:
     ``w_j = (n / (n - 1)) ** max(j - n, 0)`` times a factor common to gains and losses,
     which cancels in ``U / (U + D)``.  So the RSI is two running sums, no recursion.
 
-    The weights grow without end, so they restart in every block of rows, and the totals
-    of the two blocks before are added at what they have decayed to.  What is older is
-    less than the rounding error.  Needs ``_rn`` and ``_chg``.
+    The weights grow without end, so they restart in every era, and the totals of the two
+    eras before are added at what they have decayed to.  What is older is less than the
+    rounding error.
     """
-    if min(lengths) < 2:
-        raise ValueError("the RSI needs n >= 2")
-    growths = {n: math.log(n / (n - 1)) for n in lengths}
-    size = max(max(lengths), int(_MAX_EXPONENT / max(growths.values())))
-    block = Window.partitionBy("symbol", "_blk").orderBy("date")
-    whole = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = blocks.era.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     change = F.coalesce(F.col("_chg"), F.lit(0.0))
 
     def grown(n: int, row: Column) -> Column:
-        return F.greatest(row - F.lit(n), F.lit(0)) * F.lit(growths[n])
+        return F.greatest(row - F.lit(n), F.lit(0)) * F.lit(math.log(n / (n - 1)))
 
     def start(back: int) -> Column:
-        return (F.col("_blk") - back) * size
+        return (F.col("_era") - back) * blocks.era_rows
 
-    sums, totals, carried = {}, {}, {}
+    sums, carried = {}, {}
     for n in lengths:
-        weight = F.exp(grown(n, F.col("_rn") - 1) - grown(n, start(0)))
+        weight = F.exp(grown(n, F.col("_row")) - grown(n, start(0)))
         for name, x in ((f"_rsi{n}_up", F.greatest(change, F.lit(0.0))), (f"_rsi{n}_all", F.abs(change))):
-            sums[name] = F.sum(weight * x).over(running(block))
-            totals[f"{name}_total"] = F.sum(weight * x).over(whole)
+            sums[name] = F.sum(weight * x).over(running(blocks.era))
+            sums[f"{name}_era"] = F.sum(weight * x).over(whole)
             carried[name] = F.col(name)
             for back in (1, 2):
-                earlier = F.coalesce(F.lag(f"{name}_total", back * size).over(series()), F.lit(0.0))
+                earlier = F.coalesce(F.lag(f"{name}_era", back * blocks.era_rows).over(blocks.history), F.lit(0.0))
                 carried[name] += earlier * F.exp(grown(n, start(back)) - grown(n, start(0)))
-    blocks = df.withColumn("_blk", F.floor((F.col("_rn") - 1) / size)).withColumns(sums | totals)
-    return blocks.withColumns(carried).drop("_blk", *totals)
+    return df.withColumns(sums).withColumns(carried)
 
 
 def _rsi_value(n: int) -> Column:
     """RSI from the running weighted sums; null before row ``n + 1`` and with no change."""
     up, total = F.col(f"_rsi{n}_up"), F.col(f"_rsi{n}_all")
-    return F.when((F.col("_rn") >= n + 1) & (total > 0), F.try_divide(F.lit(100.0) * up, total))
+    return F.when((F.col("_row") >= n) & (total > 0), F.try_divide(F.lit(100.0) * up, total))
 
 
-def _base(df: DataFrame, *, lags: tuple[int, ...] = (), returns: bool = False) -> DataFrame:
-    """Row number, price change, lagged prices and, on request, daily returns of stock
-    and index: the per-row inputs of every market factor."""
-    ts = series()
-    cols = [
-        F.row_number().over(ts).alias("_rn"),
-        (F.col("adj_close") - F.lag("adj_close").over(ts)).alias("_chg"),
-        *[F.lag("adj_close", k).over(ts).alias(f"_lag{k}") for k in lags],
-        # The symbol's mean price centres the running sums of the volatility.
-        F.avg("adj_close").over(Window.partitionBy("symbol")).alias("_centre"),
-    ]
-    if returns:
-        cols += [
-            growth("adj_close", F.lag("adj_close").over(ts)).alias("ret"),
-            growth("market_close", F.lag("market_close").over(ts)).alias("market_ret"),
-        ]
-    return df.select("*", *cols)
+def _moments() -> dict[str, Callable[[WindowSpec], Column]]:
+    """Count, mean and variance of the price level, from which those of joined blocks follow."""
+    return {
+        "_vol_n": lambda spec: F.count("adj_close").over(spec),
+        "_vol_mean": lambda spec: F.avg("adj_close").over(spec),
+        "_vol_var": lambda spec: F.var_pop("adj_close").over(spec),
+    }
+
 
+def _with_volatility(df: DataFrame, blocks: _Blocks, n: int = YEAR_ROWS) -> DataFrame:
+    """Add the sample standard deviation of the price level over ``n`` rows.
 
-def _volatility_terms() -> dict[str, Column]:
-    return _masked_moments("_vol", F.col("adj_close") - F.col("_centre"), None, F.lit(True))
+    The squared deviations of joined parts are those within each part and those of the
+    parts' means from the common mean.  No large sums are subtracted, so prices far above
+    the present ones, as before reverse splits, cost no digits.
+    """
+    parts = {name: blocks.parts(name, n) for name in _moments()}
+    places = range(len(parts["_vol_n"]))
+    split = df.withColumns({f"{name}_{i}": part for name in parts for i, part in enumerate(parts[name])})
+    mean = _total([F.col(f"_vol_n_{i}") * F.col(f"_vol_mean_{i}") for i in places]) / F.lit(float(n))
+    apart = [F.col(f"_vol_mean_{i}") - F.col("_mean") for i in places]
+    squares = _total([F.col(f"_vol_n_{i}") * (F.col(f"_vol_var_{i}") + apart[i] * apart[i]) for i in places])
+    deviation = F.when(F.col("_row") >= n - 1, F.sqrt(squares / F.lit(float(n - 1))))
+    return split.withColumn("_mean", mean).withColumn("market_1_y_volatility", deviation)
 
 
-def _beta_terms() -> dict[str, Column]:
+def _beta_terms() -> dict[str, Callable[[WindowSpec], Column]]:
     both = F.col("ret").isNotNull() & F.col("market_ret").isNotNull()
     up = _masked_moments("_up", F.col("ret"), F.col("market_ret"), both & (F.col("market_ret") >= 0))
     down = _masked_moments("_dn", F.col("ret"), F.col("market_ret"), both & (F.col("market_ret") <= 0))
-    return {**up, **down}
+    return {name: partial(_sum_over, x) for name, x in {**up, **down}.items()}
 
 
-def volatility_column(n: int = YEAR_ROWS) -> Column:
-    """Sample standard deviation of the price level over ``n`` rows, from trailing sums."""
-    return F.when(F.col("_rn") >= n, _sd(F.col("_vol_n"), F.col("_vol_x"), F.col("_vol_xx")))
+def _sum_over(x: Column, spec: WindowSpec) -> Column:
+    return F.sum(x).over(spec)
 
 
-def up_down_beta_column(n: int = BETA_ROWS) -> Column:
-    """Correlation with the market on up days minus that on down days over ``n`` rows.
+def _with_up_down_beta(df: DataFrame, blocks: _Blocks, n: int = BETA_ROWS) -> DataFrame:
+    """Add the correlation with the market on up days minus that on down days over ``n`` rows.
 
     Flat market days count in both; rows with a null return are skipped; null for the
     first ``n - 1`` rows and when either side has under two pairs or no variance.
     """
-    return F.when(F.col("_rn") >= n, _pearson_sums("_up") - _pearson_sums("_dn"))
+    summed = df.withColumns({name: _total(blocks.parts(name, n)) for name in _beta_terms()})
+    beta = F.when(F.col("_row") >= n - 1, _pearson_sums("_up") - _pearson_sums("_dn"))
+    return summed.withColumn("market_up_down_beta", beta)
 
 
 def momentum_column(long: int = YEAR_ROWS, short: int = MONTH_ROWS) -> Column:
@@ -216,49 +256,32 @@ def momentum_column(long: int = YEAR_ROWS, short: int = MONTH_ROWS) -> Column:
     return growth(p, F.col(f"_lag{long}")) - growth(p, F.col(f"_lag{short}"))
 
 
-def with_trailing_max(df: DataFrame, n: int, col: str = "adj_close", out: str = "_high") -> DataFrame:
-    """Add ``out``: the maximum of ``col`` over the current and previous ``n - 1`` rows.
-
-    Rows are cut into blocks of ``n`` by row number.  A window of ``n`` rows spans the
-    tail of one block and the head of the next, so its maximum is the larger of a
-    suffix maximum ``n - 1`` rows back and today's prefix maximum: two running maxima
-    and a ``lag`` (van Herk / Gil-Werman), constant work per row instead of a sliding
-    frame re-aggregated on every row.  Needs ``_rn``.
-    """
-    block = F.floor((F.col("_rn") - 1) / n)
-    head = Window.partitionBy("symbol", "_blk").orderBy("date")
-    tail = Window.partitionBy("symbol", "_blk").orderBy(F.col("date").desc())
-    blocks = df.withColumn("_blk", block).withColumns(
-        {"_pmax": F.max(col).over(running(head)), "_smax": F.max(col).over(running(tail))}
-    )
-    high = F.greatest(F.col("_pmax"), F.lag("_smax", n - 1).over(series()))
-    return blocks.withColumn(out, high).drop("_blk", "_pmax", "_smax")
+def _highest() -> dict[str, Callable[[WindowSpec], Column]]:
+    return {"_high": lambda spec: F.max("adj_close").over(spec)}
 
 
-def ulcer_column(n: int = ULCER_ROWS) -> Column:
-    """``sqrt(|100 (p - m) / m / n|)`` with m the ``n``-row high (``_high``): today's
-    drawdown only."""
-    m = F.col("_high")
-    scaled = safe_div(F.lit(100.0) * (F.col("adj_close") - m), m) / F.lit(float(n))
-    return F.when(F.col("_rn") >= n, F.sqrt(F.abs(scaled)))
+def _with_ulcer_index(df: DataFrame, blocks: _Blocks, n: int = ULCER_ROWS) -> DataFrame:
+    """Add ``sqrt(|100 (p - m) / m / n|)`` with m the ``n``-row high: today's drawdown only."""
+    high = df.withColumn("_high", F.greatest(*blocks.parts("_high", n)))
+    scaled = safe_div(F.lit(100.0) * (F.col("adj_close") - F.col("_high")), "_high") / F.lit(float(n))
+    return high.withColumn("market_lt_ulcer_index", F.when(F.col("_row") >= n - 1, F.sqrt(F.abs(scaled))))
 
 
 def wilder_rsi(clean: DataFrame, short: int = RSI_SHORT, long: int = RSI_LONG) -> DataFrame:
     """RSI over ``short`` and ``long`` rows and their difference, the RSI factor."""
-    s = _with_rsi_sums(_base(clean), short, long)
-    return s.select(
-        "symbol",
-        "date",
-        _rsi_value(short).alias(f"rsi_{short}"),
-        _rsi_value(long).alias(f"rsi_{long}"),
-    ).withColumn("market_lt_st_rsi", F.col(f"rsi_{short}") - F.col(f"rsi_{long}"))
+    blocks = _Blocks(max(short, long), restart=_rsi_restart(short, long))
+    return (
+        _with_rsi_sums(blocks.aggregated(_base(clean), {}), blocks, short, long)
+        .select("symbol", "date", _rsi_value(short).alias(f"rsi_{short}"), _rsi_value(long).alias(f"rsi_{long}"))
+        .withColumn("market_lt_st_rsi", F.col(f"rsi_{short}") - F.col(f"rsi_{long}"))
+    )
 
 
 def price_volatility(clean: DataFrame, n: int = YEAR_ROWS) -> DataFrame:
     """Trailing ``n``-row sample standard deviation of the price level."""
-    terms = _volatility_terms()
-    s = _trailing(_running_sums(_base(clean), terms), list(terms), n)
-    return s.select("symbol", "date", volatility_column(n).alias("market_1_y_volatility"))
+    blocks = _Blocks(n)
+    found = _with_volatility(blocks.aggregated(_base(clean), _moments()), blocks, n)
+    return found.select("symbol", "date", "market_1_y_volatility")
 
 
 def momentum_spread(clean: DataFrame, long: int = YEAR_ROWS, short: int = MONTH_ROWS) -> DataFrame:
@@ -269,37 +292,34 @@ def momentum_spread(clean: DataFrame, long: int = YEAR_ROWS, short: int = MONTH_
 
 def ulcer_index(clean: DataFrame, n: int = ULCER_ROWS) -> DataFrame:
     """Root of the scaled drawdown of today's price below its ``n``-row high."""
-    s = with_trailing_max(_base(clean), n)
-    return s.select("symbol", "date", ulcer_column(n).alias("market_lt_ulcer_index"))
+    blocks = _Blocks(n)
+    found = _with_ulcer_index(blocks.aggregated(_base(clean), _highest()), blocks, n)
+    return found.select("symbol", "date", "market_lt_ulcer_index")
 
 
 def up_down_beta(clean: DataFrame, market: DataFrame, n: int = BETA_ROWS) -> DataFrame:
     """Trailing up-day minus down-day correlation of stock and index returns."""
-    terms = _beta_terms()
-    s = _trailing_sums(_base(with_market(clean, market), returns=True), terms, n)
-    return s.select("symbol", "date", up_down_beta_column(n).alias("market_up_down_beta"))
+    blocks = _Blocks(n)
+    base = _base(with_market(clean, market), returns=True)
+    return _with_up_down_beta(blocks.aggregated(base, _beta_terms()), blocks, n).select("symbol", "date", "market_up_down_beta")
 
 
 def daily_price_factors(clean: DataFrame, market: DataFrame) -> DataFrame:
     """The five market factors on every clean price row, in one pass over each symbol.
 
-    All windows share the partitioning by symbol and the sort by date; a symbol whose
-    history is too short keeps its rows, with nulls.
+    All windows share the partitioning by symbol and one layout of blocks; a symbol whose
+    history is too short keeps its rows, with nulls.  Each factor is finished before the next
+    begins, which keeps the rows between the windows narrow.
     """
-    base = _base(with_market(clean, market), lags=(MONTH_ROWS, YEAR_ROWS), returns=True)
-    vol = _volatility_terms()
-    s = _trailing(_running_sums(base, vol), list(vol), YEAR_ROWS)
-    s = with_trailing_max(_with_rsi_sums(_trailing_sums(s, _beta_terms(), BETA_ROWS), RSI_SHORT, RSI_LONG), ULCER_ROWS)
-    return s.select(
-        "symbol",
-        "date",
-        "adj_close",
-        volatility_column().alias("market_1_y_volatility"),
-        momentum_column().alias("market_lt_st_momentum"),
-        (_rsi_value(RSI_SHORT) - _rsi_value(RSI_LONG)).alias("market_lt_st_rsi"),
-        ulcer_column().alias("market_lt_ulcer_index"),
-        up_down_beta_column().alias("market_up_down_beta"),
-    )
+    blocks = _Blocks(YEAR_ROWS, BETA_ROWS, ULCER_ROWS, restart=_rsi_restart(RSI_SHORT, RSI_LONG))
+    s = _base(with_market(clean, market), lags=(MONTH_ROWS, YEAR_ROWS), returns=True)
+    s = s.withColumn("market_lt_st_momentum", momentum_column())
+    s = blocks.aggregated(s, _beta_terms() | _moments() | _highest())
+    for finish in (_with_up_down_beta, _with_volatility, _with_ulcer_index):
+        s = finish(s, blocks)
+    s = _with_rsi_sums(s, blocks, RSI_SHORT, RSI_LONG)
+    s = s.withColumn("market_lt_st_rsi", _rsi_value(RSI_SHORT) - _rsi_value(RSI_LONG))
+    return s.select("symbol", "date", "adj_close", *MARKET_FACTORS)
 
 
 def last_of_month(df: DataFrame) -> DataFrame:

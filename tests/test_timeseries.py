@@ -197,3 +197,29 @@ def test_up_down_beta_recovers_from_an_extreme_price(spark):
         a, b = r[end - 30 : end], q[end - 30 : end]
         expected.append(np.corrcoef(a[b >= 0], b[b >= 0])[0, 1] - np.corrcoef(a[b <= 0], b[b <= 0])[0, 1])
     approx(found[75:], expected, tol=1e-9)
+
+
+def test_volatility_recovers_from_extreme_prices(spark):
+    rng = np.random.default_rng(6)
+    p = np.concatenate([1e7 * np.exp(-np.arange(300) / 20), 5 * np.exp(np.cumsum(rng.normal(0, 0.01, 900)))])
+    market = prices(spark, p[::-1]).select("date", "adj_close")
+    expected = [p[end - 336 : end].std(ddof=1) for end in range(700, 1201)]
+    alone = column(ts.price_volatility(prices(spark, p)), "market_1_y_volatility")
+    together = column(ts.daily_price_factors(prices(spark, p), market), "market_1_y_volatility")
+    approx(alone[699:], expected, tol=1e-12)
+    approx(together[699:], expected, tol=1e-12)
+
+
+def test_factors_agree_at_every_place_in_a_block(spark):
+    """Windows longer than the shared blocks end at every distance from a block's start."""
+    rng = np.random.default_rng(7)
+    p = 20 * np.exp(np.cumsum(rng.normal(0, 0.02, 1100)))
+    m = 1000 * np.exp(np.cumsum(rng.normal(0, 0.01, 1100)))
+    market = prices(spark, m).select("date", "adj_close")
+    found = ts.daily_price_factors(prices(spark, p), market)
+    ulcer = [None] * 299 + [math.sqrt(100 * (1 - p[i] / p[i - 299 : i + 1].max()) / 300) for i in range(299, 1100)]
+    approx(column(found, "market_lt_ulcer_index"), ulcer, tol=1e-9)
+    approx(column(found, "market_1_y_volatility")[335:], [p[i - 335 : i + 1].std(ddof=1) for i in range(335, 1100)], tol=1e-9)
+    short, long = wilder_loop(p, 84), wilder_loop(p, 336)
+    approx(column(found, "market_lt_st_rsi")[336:], [a - b for a, b in zip(short[336:], long[336:])], tol=1e-9)
+    approx(column(found, "market_up_down_beta"), column(ts.up_down_beta(prices(spark, p), market), "market_up_down_beta"), tol=1e-9)
