@@ -43,16 +43,16 @@ def quintile_returns(quintiled: DataFrame) -> DataFrame:
 
 
 def _spread(quintiled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per ``keys`` with the annualised return of quintiles 1-5 and q5 - q1.
+    """One row per ``keys`` with the annualised return of quintiles 1-5 and q5 - q1, null
+    where a quintile has no rows, also for a label that has no quintile at all.
 
     Conditional averages replace a pivot: one aggregation pass, fixed output columns.
     """
-    q = quintiled.where(F.col("quintile").isNotNull())
     means = [
         _annualised(F.avg(F.when(F.col("quintile") == k, F.col("one_month_fwd")))).alias(f"q{k}")
         for k in range(1, 6)
     ]
-    return q.groupBy(*keys).agg(*means).withColumn("fn_f1", F.col("q5") - F.col("q1"))
+    return quintiled.groupBy(*keys).agg(*means).withColumn("fn_f1", F.col("q5") - F.col("q1"))
 
 
 def quintile_spread_report(quintiled: DataFrame) -> DataFrame:

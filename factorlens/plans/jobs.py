@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import schemas
 from ..operators import cross_section as xs
 from ..operators import fundamentals as fm
 from ..operators import reports as rp
@@ -318,7 +319,7 @@ def stored_panel_import(spark: SparkSession, sf_dir: str) -> DataFrame:
     if k not in _reuse:
         path, aside = (store.scratch_path(spark, label) for label in ("imported-panel", "unreadable-panel-rows"))
         store.import_text_panel(spark, table_path(sf_dir, "stored_panels"), path, aside)
-        _reuse[k] = store.read_panel(spark, path)
+        _reuse[k] = store.read_stored(spark, path, schemas.PANEL)
     return _reuse[k]
 
 

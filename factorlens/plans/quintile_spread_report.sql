@@ -11,6 +11,6 @@ WITH q AS (
            pow(1 + avg(one_month_fwd) FILTER (WHERE quintile = 3), 12) - 1 AS q3,
            pow(1 + avg(one_month_fwd) FILTER (WHERE quintile = 4), 12) - 1 AS q4,
            pow(1 + avg(one_month_fwd) FILTER (WHERE quintile = 5), 12) - 1 AS q5
-    FROM q WHERE quintile IS NOT NULL GROUP BY ALL
+    FROM q GROUP BY ALL
 )
 SELECT *, q5 - q1 AS fn_f1 FROM r ORDER BY abs(fn_f1) DESC NULLS LAST, "group", factor

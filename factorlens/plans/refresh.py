@@ -7,8 +7,10 @@ distributed plan; a symbol that fails a check is listed in the quarantine with i
 reason and skipped, so one bad symbol never stops the batch.
 
 Stored layout under ``root``: ``members`` (history, partitioned by run day), ``quarantine``
-(partitioned by run day), ``panel`` (partitioned by symbol) and ``reports/<name>``.
-Every write is idempotent, so rerunning a stopped job ends with the same stored tables.
+(partitioned by run day), ``panel`` (in buckets of symbols), ``cleaned`` (feeds after the
+cleaning rules, so that a refresh of few symbols cleans only feeds that changed) and
+``reports/<name>``.  Every write is idempotent, so rerunning a stopped job ends with the same
+stored tables.  Intermediate tables are removed at the end of each job.
 """
 
 from __future__ import annotations
@@ -51,24 +53,21 @@ def record_members(fresh: DataFrame | None, root: str, now: dt.datetime) -> None
 
 
 def _feeds_with_history(feeds: Feeds, root: str) -> Feeds:
-    """The run's feeds, reading members from the stored history when one exists."""
+    """The run's feeds with cleaned ones stored under ``root``, reading members from the
+    stored history when one exists."""
     spark = feeds.spark
     path = members_path(root)
-    if store.is_empty(store.read_stored(spark, path, schemas.MEMBERS)):
-        return feeds
-    return Feeds(spark, feeds.root, {**feeds.paths, "members": path}, feeds.start, feeds.fmt)
+    known = not store.is_empty(store.read_stored(spark, path, schemas.MEMBERS))
+    paths = {**feeds.paths, "members": path} if known else feeds.paths
+    return Feeds(spark, feeds.root, paths, feeds.start, feeds.fmt, f"{root.rstrip('/')}/cleaned")
 
 
-def rebuild(feeds: Feeds, root: str, now: dt.datetime, symbols: DataFrame) -> DataFrame:
-    """Quarantine check, rebuild of the listed symbols and replacement of their rows.
-
-    Returns the quarantine list of the run.
-    """
+def rebuild(feeds: Feeds, root: str, now: dt.datetime, symbols: DataFrame) -> None:
+    """Quarantine check, rebuild of the listed symbols and replacement of their rows."""
     q = store.cut_lineage(pn.quarantine(feeds), "quarantine")
     store.write_quarantine(q, quarantine_path(root), now)
     todo = uv.without(symbols, q)
     store.replace_symbols(pn.panel_for(feeds, now, todo, excluded=q), panel_path(root))
-    return q
 
 
 def universe_refresh(feeds: Feeds, root: str, now: dt.datetime, fresh_members: DataFrame | None = None) -> DataFrame:
@@ -76,7 +75,8 @@ def universe_refresh(feeds: Feeds, root: str, now: dt.datetime, fresh_members: D
     stored rows.  Returns the stored panel after the run."""
     record_members(fresh_members, root, now)
     f = _feeds_with_history(feeds, root)
-    rebuild(f, root, now, uv.current_members(f.members()))
+    with store.job_scope(feeds.spark):
+        rebuild(f, root, now, uv.current_members(f.members()))
     return store.read_panel(feeds.spark, panel_path(root))
 
 
@@ -100,8 +100,9 @@ def stale_member_refresh(
     record_members(fresh_members, root, now)
     f = _feeds_with_history(feeds, root)
     stored = store.read_panel(feeds.spark, panel_path(root))
-    stale = store.cut_lineage(stale_members(f.members(), stored, today, days), "stale-members")
-    rebuild(f, root, now, stale)
+    with store.job_scope(feeds.spark):
+        stale = store.cut_lineage(stale_members(f.members(), stored, today, days), "stale-members")
+        rebuild(f, root, now, stale)
     return store.read_panel(feeds.spark, panel_path(root))
 
 
@@ -117,11 +118,13 @@ def choose_trial_symbols(eligible: DataFrame, seed: int, n: int = 3) -> list[str
 def trial_refresh(feeds: Feeds, root: str, now: dt.datetime, seed: int, n: int = 3) -> DataFrame:
     """Rebuild ``n`` randomly chosen current, unquarantined members and replace their
     stored rows; returns their new rows."""
-    q = store.cut_lineage(pn.quarantine(feeds), "quarantine")
-    chosen = choose_trial_symbols(uv.without(uv.current_members(feeds.members()), q), seed, n)
     spark = feeds.spark
-    symbols = spark.createDataFrame([(s,) for s in chosen], "symbol string")
-    store.replace_symbols(pn.panel_for(feeds, now, symbols, excluded=q), panel_path(root))
+    f = _feeds_with_history(feeds, root)
+    with store.job_scope(spark):
+        q = store.cut_lineage(pn.quarantine(f), "quarantine")
+        chosen = choose_trial_symbols(uv.without(uv.current_members(f.members()), q), seed, n)
+        symbols = spark.createDataFrame([(s,) for s in chosen], "symbol string")
+        store.replace_symbols(pn.panel_for(f, now, symbols, excluded=q), panel_path(root))
     return store.read_panel(spark, panel_path(root)).where(F.col("symbol").isin(chosen))
 
 
@@ -141,23 +144,24 @@ def daily_dashboard_run(
     """
     panel = stale_member_refresh(feeds, root, today, now, fresh_members)
     f = _feeds_with_history(feeds, root)
-    scores = store.cut_lineage(score(panel, f.members()).scores, "scores")
-    quintiled = store.cut_lineage(rp.score_quintiles(scores), "quintiles")
-    outputs = {
-        "factor_ic_report": rp.factor_ic_report(scores),
-        "quintile_spread_report": rp.quintile_spread_report(quintiled),
-        "invest_list": rp.invest_list(scores),
-        "alpha_quintile_curves": rp.alpha_quintile_curves(scores, from_date),
-        "benchmark_curve": rp.benchmark_curve(f.market(), from_date),
-        "data_age_report": uv.data_age(f.raw("price_history"), now),
-    }
-    summary = None
-    spark = feeds.spark
-    for name, df in outputs.items():
-        path = report_path(root, name)
-        df.write.mode("overwrite").parquet(path)
-        part = spark.read.parquet(path).groupBy().count().select(
-            F.lit(name).alias("report"), F.lit(path).alias("path"), F.col("count").cast("long").alias("rows")
-        )
-        summary = part if summary is None else summary.unionByName(part)
+    with store.job_scope(feeds.spark):
+        scores = store.cut_lineage(score(panel, f.members()).scores, "scores")
+        quintiled = store.cut_lineage(rp.score_quintiles(scores), "quintiles")
+        outputs = {
+            "factor_ic_report": rp.factor_ic_report(scores),
+            "quintile_spread_report": rp.quintile_spread_report(quintiled),
+            "invest_list": rp.invest_list(scores),
+            "alpha_quintile_curves": rp.alpha_quintile_curves(scores, from_date),
+            "benchmark_curve": rp.benchmark_curve(f.market(), from_date),
+            "data_age_report": uv.data_age(f.raw("price_history"), now),
+        }
+        summary = None
+        spark = feeds.spark
+        for name, df in outputs.items():
+            path = report_path(root, name)
+            df.write.mode("overwrite").parquet(path)
+            part = spark.read.parquet(path).groupBy().count().select(
+                F.lit(name).alias("report"), F.lit(path).alias("path"), F.col("count").cast("long").alias("rows")
+            )
+            summary = part if summary is None else summary.unionByName(part)
     return summary

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import finite
+from .store import kept_table, table_state
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -120,6 +121,9 @@ class Feeds:
     ``paths`` overrides single tables with stored Parquet tables.  Every accessor returns
     the same DataFrame object on each call, so one job plan refers to a single scan of
     each table.
+
+    With ``cleaned``, a folder, cleaned feeds are stored there under the state of the landed
+    table that they come from, and read from there until that table changes.
     """
 
     def __init__(
@@ -129,12 +133,14 @@ class Feeds:
         paths: Mapping[str, str] | None = None,
         start: str = "1900-01-01",
         fmt: str = "parquet",
+        cleaned: str | None = None,
     ):
         self.spark = spark
         self.root = root
         self.paths = dict(paths or {})
         self.start = start
         self.fmt = fmt
+        self.cleaned = cleaned
         self._memo: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -148,6 +154,13 @@ class Feeds:
             self._memo[key] = build()
         return self._memo[key]
 
+    def _cleaned(self, name: str, build: Callable[[], DataFrame], label: str = "") -> DataFrame:
+        """A cleaned feed, from the store of cleaned feeds if there is one."""
+        if self.cleaned is None:
+            return build()
+        state = table_state(self.spark, self.path(name))
+        return kept_table(self.spark, f"{self.cleaned.rstrip('/')}/{name}{label}-{state}", build)
+
     def raw(self, name: str) -> DataFrame:
         schema = schemas.FEEDS[name]
         reader = read_optional if name == "employee_filings" else read_table
@@ -155,7 +168,14 @@ class Feeds:
 
     def prices(self) -> DataFrame:
         """Each symbol's latest delivery: :func:`latest_price_deliveries`."""
-        return self._cached("prices", lambda: latest_price_deliveries(self.raw("price_history"), self.start))
+        return self._cached(
+            "prices",
+            lambda: self._cleaned(
+                "price_history",
+                lambda: latest_price_deliveries(self.raw("price_history"), self.start),
+                f"-from-{self.start}",
+            ),
+        )
 
     def clean_prices(self) -> DataFrame:
         """Latest-delivery rows with a price; the daily rows every factor is computed on."""
@@ -172,7 +192,9 @@ class Feeds:
         """A fundamental feed after the cleaning rules, with the conflict flag kept."""
         key = schemas.FEED_KEYS[name]
         values = [c for c in schemas.numeric_columns(schemas.FEEDS[name]) if c not in key]
-        return self._cached("flagged:" + name, lambda: flag_conflicts(self.raw(name), key, values))
+        return self._cached(
+            "flagged:" + name, lambda: self._cleaned(name, lambda: flag_conflicts(self.raw(name), key, values))
+        )
 
     def fundamentals(self, name: str) -> DataFrame:
         """A fundamental feed after the cleaning rules: one row per key, numeric columns only."""

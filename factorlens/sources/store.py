@@ -6,18 +6,22 @@ stored tables:
 
 * the member history is appended one run at a time, partitioned by run day, and a run
   whose stamp is already stored is not appended again;
-* the panel is partitioned by symbol and written with dynamic partition overwrite, so a
-  write replaces exactly the incoming symbols and leaves every other symbol untouched.
-
-Plain Parquet has no transactions; one writer per table at a time is assumed.
+* the panel is kept in buckets of symbols.  A write rewrites the buckets of the incoming
+  symbols in a new folder and then puts a new manifest in place, which names the folder of
+  every bucket.  Readers follow the newest manifest, so they see a write as a whole or not at
+  all, and of two writers at once the later one fails.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,6 +59,28 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+#: Folders that :func:`cut_lineage` wrote since the current :func:`job_scope` began.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
+
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """A job whose intermediate tables are removed at its end, also when it fails.
+
+    Only what :func:`cut_lineage` wrote within the scope is removed, so a job's result must
+    not read from there: a refresh returns its stored table.  Scopes may be nested.
+    """
+    made: list[str] = []
+    outer = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(outer)
+        for path in made:
+            files, found = _file_system(spark, path)
+            files.delete(found, True)
+
+
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder
     and return a frame reading it.
@@ -66,6 +92,8 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
+    if (made := _made.get()) is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -106,6 +134,31 @@ def folder_state(spark: SparkSession, path: str) -> tuple:
     )
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """A short text that differs once a landed table has changed; an absent one has its own."""
+    if not _exists(spark, path):
+        return "absent"
+    files, found = _file_system(spark, path)
+    content = files.getContentSummary(found)
+    state = (files.getFileStatus(found).getModificationTime(), content.getLength(), content.getFileCount())
+    return hashlib.sha256(repr(state).encode()).hexdigest()[:16]
+
+
+def kept_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``path``, which is built and written if there is none.
+
+    It is written under another name and renamed once complete, so a stopped write leaves
+    nothing at ``path``; if another run was faster, its table stays.
+    """
+    if not _exists(spark, path):
+        writing = f"{path}-{uuid.uuid4().hex[:12]}"
+        build().write.parquet(writing)
+        files, found = _file_system(spark, path)
+        if _exists(spark, path) or not files.rename(_file_system(spark, writing)[1], found):
+            files.delete(_file_system(spark, writing)[1], True)
+    return spark.read.parquet(path)
+
+
 def append_snapshot(df: DataFrame, path: str) -> bool:
     """Append a stamped member snapshot to the history at ``path``, partitioned by
     ``retrieved_sys_date``.
@@ -125,26 +178,104 @@ def append_snapshot(df: DataFrame, path: str) -> bool:
     return True
 
 
+#: Buckets of symbols in a newly stored panel.
+PANEL_BUCKETS = 64
+
+
+def _manifests(spark: SparkSession, path: str) -> list[str]:
+    """The manifests of the panel at ``path``, oldest first."""
+    folder = f"{path.rstrip('/')}/manifests"
+    if not _exists(spark, folder):
+        return []
+    files, found = _file_system(spark, folder)
+    names = [status.getPath().getName() for status in files.listStatus(found)]
+    return sorted(f"{folder}/{name}" for name in names if name.endswith(".json"))
+
+
+def _read_manifest(spark: SparkSession, path: str) -> dict:
+    """Which folder holds each bucket, and into how many buckets symbols are divided."""
+    manifests = _manifests(spark, path)
+    if not manifests:
+        return {"version": 0, "buckets": PANEL_BUCKETS, "folders": {}}
+    files, found = _file_system(spark, manifests[-1])
+    stream = files.open(found)
+    try:
+        return json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def _write_manifest(spark: SparkSession, path: str, manifest: dict) -> None:
+    """Put a new manifest in place at once; an error if another writer took its number."""
+    final = f"{path.rstrip('/')}/manifests/{manifest['version']:012d}.json"
+    files, draft = _file_system(spark, f"{final}-{uuid.uuid4().hex[:12]}")
+    stream = files.create(draft)
+    stream.write(bytearray(json.dumps(manifest).encode()))
+    stream.close()
+    if _exists(spark, final) or not files.rename(draft, _file_system(spark, final)[1]):
+        files.delete(draft, False)
+        raise RuntimeError(f"another job has written to {path} meanwhile; run this one again")
+
+
 def replace_symbols(df: DataFrame, path: str) -> None:
     """Replace all stored panel rows of each incoming symbol with the incoming rows.
 
-    The panel is partitioned by symbol and written with dynamic partition overwrite: the
-    folders of incoming symbols are replaced, including months the new rows lack, and
-    every other symbol keeps its rows.  Writing the same rows again gives the same table;
-    an empty input leaves the table as it is.
+    Months that the new rows lack go too, and every other symbol keeps its rows.  Writing the
+    same rows again gives the same table; an empty input leaves the table as it is.
+
+    Only the buckets of incoming symbols are read and written again.  What was stored before
+    stays where it is: see :func:`superseded_folders`.
     """
-    (
-        df.select(*schemas.PANEL_COLUMNS)
-        .repartition("symbol")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("symbol")
-        .parquet(path)
-    )
+    spark = df.sparkSession
+    manifest = _read_manifest(spark, path)
+    bucket = F.pmod(F.xxhash64("symbol"), F.lit(manifest["buckets"])).cast("int")
+    with job_scope(spark):
+        incoming = cut_lineage(df.select(*schemas.PANEL_COLUMNS), "incoming-panel")
+        # at most one row for each bucket
+        touched = {str(row.bucket) for row in incoming.select(bucket.alias("bucket")).distinct().collect()}
+        if not touched:
+            return
+        stored = _read_buckets(spark, path, {b: f for b, f in manifest["folders"].items() if b in touched})
+        kept = stored.join(incoming.select("symbol").distinct(), "symbol", "left_anti")
+        folder = f"data/{manifest['version'] + 1:012d}-{uuid.uuid4().hex[:12]}"
+        (
+            kept.select(*schemas.PANEL_COLUMNS)
+            .unionByName(incoming)
+            .withColumn("bucket", bucket)
+            .repartition(len(touched), "bucket")
+            .sortWithinPartitions("bucket", "symbol", "date")
+            .write.partitionBy("bucket")
+            .parquet(f"{path.rstrip('/')}/{folder}")
+        )
+    folders = manifest["folders"] | {b: f"{folder}/bucket={b}" for b in touched}
+    _write_manifest(spark, path, manifest | {"version": manifest["version"] + 1, "folders": folders})
+
+
+def _read_buckets(spark: SparkSession, path: str, folders: dict[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], schemas.PANEL)
+    paths = [f"{path.rstrip('/')}/{folder}" for folder in folders.values()]
+    return spark.read.schema(schemas.PANEL).parquet(*paths).select(*schemas.PANEL_COLUMNS)
 
 
 def read_panel(spark: SparkSession, path: str) -> DataFrame:
-    return read_stored(spark, path, schemas.PANEL)
+    """The panel as of the last complete write; an absent one reads as empty."""
+    return _read_buckets(spark, path, _read_manifest(spark, path)["folders"])
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of the panel that its newest manifest no longer names.
+
+    Jobs that began before the last write may still read them; whoever looks after the
+    storage can remove them once those have ended.
+    """
+    used = {folder.split("/")[1] for folder in _read_manifest(spark, path)["folders"].values()}
+    data = f"{path.rstrip('/')}/data"
+    if not _exists(spark, data):
+        return []
+    files, found = _file_system(spark, data)
+    names = [status.getPath().getName() for status in files.listStatus(found)]
+    return sorted(f"{data}/{name}" for name in names if name not in used)
 
 
 def import_text_panel(spark: SparkSession, source: str, path: str, aside: str) -> None:

@@ -208,3 +208,12 @@ def test_pair_correlation_of_a_constant_factor_is_null(spark):
     a, b, c = (label[1] for label in labels)
     assert found[a, b] is None and found[a, c] is None
     assert abs(found[b, c] - np.corrcoef([r[1] for r in values], [r[2] for r in values])[0, 1]) < 1e-12
+
+
+def test_spreads_keep_labels_without_quintiles(spark):
+    rows = [("Tech", "Value", "A", 1, 0.01), ("Tech", "Value", "A", 5, 0.02), ("Tech", "Value", "B", None, 0.02)]
+    quintiled = spark.createDataFrame(rows, "sector string, group string, factor string, quintile int, one_month_fwd double")
+    for report in (rp.quintile_spread_report, rp.sector_quintile_spreads):
+        found = {row.factor: row for row in report(quintiled).collect()}
+        assert found["A"].fn_f1 == pytest.approx(1.02**12 - 1.01**12) and found["A"].q3 is None
+        assert [found["B"][name] for name in ("q1", "q5", "fn_f1")] == [None] * 3

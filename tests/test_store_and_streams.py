@@ -227,3 +227,68 @@ def test_new_deliveries_are_seen_in_the_same_session(spark, scratch_dir):
     fewer.write.parquet(os.path.join(scratch_dir, "price_history.parquet"))
     assert before > 2 == jobs.latest_price_deliveries(spark, scratch_dir).select("symbol").distinct().count()
     assert jobs.stored_panel(spark, scratch_dir).select("symbol").distinct().count() <= 2
+
+
+def test_stopped_panel_write_leaves_the_old_table(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "panel")
+    when = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    rows = [panel_row(spark, f"S{i}", dt.date(2023, 12, 1), float(i), when) for i in range(3)]
+    store.replace_symbols(rows[0].unionByName(rows[1]).unionByName(rows[2]), path)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(store, "_write_manifest", stop)
+        store.replace_symbols(panel_row(spark, "S1", dt.date(2024, 1, 1), 9.0, when), path)
+    assert {r.symbol: r.adj_close for r in store.read_panel(spark, path).collect()} == {"S0": 0.0, "S1": 1.0, "S2": 2.0}
+    before = store.read_panel(spark, path)
+    assert len(store.superseded_folders(spark, path)) == 1
+    store.replace_symbols(panel_row(spark, "S1", dt.date(2024, 1, 1), 9.0, when), path)
+    assert {r.symbol: r.adj_close for r in store.read_panel(spark, path).collect()} == {"S0": 0.0, "S1": 9.0, "S2": 2.0}
+    assert {r.adj_close for r in before.collect()} == {0.0, 1.0, 2.0}
+
+
+def test_second_writer_of_a_panel_fails(spark, scratch_dir, monkeypatch):
+    path = os.path.join(scratch_dir, "panel")
+    row = panel_row(spark, "A", dt.date(2023, 12, 1), 1.0, dt.datetime(2024, 1, 1, tzinfo=UTC))
+    seen = store._read_manifest(spark, path)
+    store.replace_symbols(row, path)
+    monkeypatch.setattr(store, "_read_manifest", lambda *_: seen)
+    with pytest.raises(RuntimeError, match="another job"):
+        store.replace_symbols(row, path)
+
+
+def test_job_scope_removes_its_tables_only(spark):
+    kept = store.cut_lineage(spark.range(2), "kept")
+    with pytest.raises(ValueError), store.job_scope(spark):
+        with store.job_scope(spark):
+            inner = store.cut_lineage(spark.range(3), "inner")
+        outer = store.cut_lineage(spark.range(4), "outer")
+        assert outer.count() == 4
+        raise ValueError
+    folders = [frame.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0] for frame in (kept, inner, outer)]
+    assert [os.path.exists(folder) for folder in folders] == [True, False, False]
+
+
+def test_only_changed_feeds_are_cleaned_again(spark, scratch_dir, monkeypatch):
+    from factorlens.sources import feeds as reader
+
+    source, root = data_dir("sf0.001"), os.path.join(scratch_dir, "landed")
+    os.makedirs(root)
+    for name in ("ratios", "key_metrics"):
+        spark.read.parquet(table_path(source, name)).write.parquet(table_path(root, name))
+    cleaned, clean, flag = [], os.path.join(scratch_dir, "cleaned"), reader.flag_conflicts
+    monkeypatch.setattr(reader, "flag_conflicts", lambda df, key, values: cleaned.append(values) or flag(df, key, values))
+
+    def read():
+        feeds = Feeds(spark, root, cleaned=clean)
+        return [feeds.fundamentals(name).toPandas() for name in ("ratios", "key_metrics")]
+
+    first, again = read(), read()
+    assert len(cleaned) == 2
+    for a, b in zip(first, again):
+        assert_same_rows(a, b)
+    spark.read.parquet(table_path(source, "ratios")).limit(3).write.mode("append").parquet(table_path(root, "ratios"))
+    read()
+    assert len(cleaned) == 3 and "quick_ratio" in cleaned[2]
