@@ -61,8 +61,8 @@ def daily_returns(clean: DataFrame, market: DataFrame) -> DataFrame:
 class _Blocks:
     """Trailing windows put together from blocks of a symbol's rows.
 
-    A window of the current and previous ``n - 1`` rows is the end of one block, perhaps a
-    whole block, and the beginning of the row's own.  The aggregates of these parts are
+    A window of the current and previous ``n - 1`` rows is the end of one block, perhaps some
+    whole blocks, and the beginning of the row's own.  The aggregates of these parts are
     running ones, constant work per row, and nothing is ever subtracted, so a value that
     dwarfs the others costs no digits once it has left the window.
 
@@ -74,8 +74,6 @@ class _Blocks:
 
     def __init__(self, *windows: int, restart: int = 1):
         self.size = min(windows)
-        if max(windows) > 2 * self.size:
-            raise ValueError("a window spans more than two blocks of the shortest")
         self.era_rows = math.ceil(restart / self.size) * self.size
         self.history = Window.partitionBy("symbol").orderBy("_era", "_blk", "date")
         self.era = Window.partitionBy("symbol", "_era").orderBy("_blk", "date")
@@ -98,9 +96,9 @@ class _Blocks:
     def parts(self, name: str, n: int) -> list[Column]:
         """The aggregates that make up the trailing window of ``n`` rows; null for no rows."""
         found = [F.col(name), F.lag(f"{name}_after", n).over(self.history)]
-        if n > self.size:
-            spanned = n - F.col("_row") % self.size > self.size
-            found.append(F.when(spanned, F.lag(f"{name}_block", self.size).over(self.history)))
+        for back in range(self.size, n, self.size):
+            spanned = n - F.col("_row") % self.size > back
+            found.append(F.when(spanned, F.lag(f"{name}_block", back).over(self.history)))
         return found
 
 
@@ -322,6 +320,53 @@ def daily_price_factors(clean: DataFrame, market: DataFrame) -> DataFrame:
     return s.select("symbol", "date", "adj_close", *MARKET_FACTORS)
 
 
+def market_model_factors(clean: DataFrame, market: DataFrame, n: int = BETA_ROWS, recent: int = RSI_SHORT) -> DataFrame:
+    """The least-squares line of each stock's daily return on the index's, at every month end.
+
+    The line is fitted on the last ``n`` daily rows where both returns are known.  Returned are
+    its intercept and slope, the residuals' sample standard deviation, their sum over the last
+    ``recent`` rows, and that sum over the deviation.  All are null with fewer than ``n`` rows,
+    fewer than three pairs, or an index that does not move.
+    """
+    blocks = _Blocks(n, recent)
+    known = F.col("ret").isNotNull() & F.col("market_ret").isNotNull()
+    terms = {name: partial(_sum_over, x) for name, x in _masked_moments("_m", F.col("market_ret"), F.col("ret"), known).items()}
+    s = blocks.aggregated(_base(with_market(clean, market), returns=True), terms)
+    s = s.withColumns(
+        {name: _total(blocks.parts(name, n)) for name in terms}
+        | {f"{name}_recent": _total(blocks.parts(name, recent)) for name in ("_m_n", "_m_x", "_m_y")}
+    )
+    count, sx, sy = F.col("_m_n"), F.col("_m_x"), F.col("_m_y")
+    s = month_end_rows(s).withColumns(
+        {
+            "_xx": F.when((F.col("_row") >= n - 1) & (count >= 3), F.col("_m_xx") - sx * sx / count),
+            "_xy": F.when(count > 0, F.col("_m_xy") - sx * sy / count),
+            "_yy": F.when(count > 0, F.col("_m_yy") - sy * sy / count),
+        }
+    )
+    moves = F.col("_xx") > (count - 1) * F.lit(NOISE * NOISE)
+    s = s.withColumn("market_slope", F.when(moves, F.col("_xy") / F.col("_xx")))
+    s = s.withColumn("market_intercept", (sy - F.col("market_slope") * sx) / F.when(count > 0, count))
+    unexplained = F.col("_yy") - F.col("market_slope") * F.col("_xy")
+    # what is left of a perfect fit is rounding
+    residual = F.when(unexplained > F.col("_yy") * F.lit(1e-13), unexplained).when(unexplained.isNotNull(), F.lit(0.0))
+    momentum = F.col("_m_y_recent") - F.col("market_intercept") * F.col("_m_n_recent") - F.col("market_slope") * F.col("_m_x_recent")
+    deviation = F.col("market_residual_volatility")
+    return (
+        s.withColumn("market_residual_volatility", F.sqrt(residual / F.when(count > 1, count - 1)))
+        .withColumn("market_residual_momentum", momentum)
+        .select(
+            "symbol",
+            "date",
+            "market_intercept",
+            "market_slope",
+            "market_residual_momentum",
+            "market_residual_volatility",
+            F.when(deviation >= NOISE, F.col("market_residual_momentum") / deviation).alias("market_residual_ratio"),
+        )
+    )
+
+
 def last_of_month(df: DataFrame) -> DataFrame:
     """Each symbol's last row of every calendar month, keeping its own date.
 

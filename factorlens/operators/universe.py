@@ -63,6 +63,46 @@ def member_sector_pairs(members: DataFrame) -> DataFrame:
     return daily.select("symbol", F.col("name").alias("company"), "sector").distinct()
 
 
+def member_periods(members: DataFrame) -> DataFrame:
+    """From when to when each symbol was listed under which company, sector and sub-sector.
+
+    A period is a longest stretch of consecutive runs that list the symbol with the same
+    values; nulls equal each other.  It ends with the first run after it, or not yet
+    (``valid_to`` null).  ``reason`` tells how it began: with the first run (``start``), after a
+    run that doesn't list the symbol (``joined``), or with other values (``changed``).
+
+    Runs are few, one or so a day, so numbering them in one window is no burden.
+    """
+    values = ("name", "cik", "sector", "sub_sector")
+    every_run = Window.partitionBy(F.lit(0)).orderBy("retrieved_date")
+    runs = (
+        members.select("retrieved_date")
+        .distinct()
+        .select("retrieved_date", F.row_number().over(every_run).alias("run"), F.lead("retrieved_date").over(every_run).alias("next"))
+    )
+    listed = members.select("retrieved_date", "symbol", *values).distinct().join(runs, "retrieved_date")
+    history = Window.partitionBy("symbol").orderBy("run")
+    before, company = F.lag("run").over(history), F.struct(*values)
+    reason = (
+        F.when(F.col("run") == 1, "start")
+        .when(before.isNull() | (before < F.col("run") - 1), "joined")
+        .when(~company.eqNullSafe(F.lag(company).over(history)), "changed")
+    )
+    return (
+        listed.withColumn("reason", reason)
+        .withColumn("period", F.count("reason").over(history))
+        .groupBy("symbol", "period")
+        .agg(
+            *(F.min_by(name, "run").alias(name) for name in values),
+            F.min("retrieved_date").alias("valid_from"),
+            F.max_by("next", "run").alias("valid_to"),
+            F.count("*").alias("runs"),
+            F.min_by("reason", "run").alias("reason"),
+        )
+        .drop("period")
+    )
+
+
 def join_meta(members: DataFrame, df: DataFrame) -> DataFrame:
     """Company and sector pairs on the left, joined to ``df`` on the columns they share."""
     meta = member_sector_pairs(members)

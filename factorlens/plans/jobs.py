@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..operators import cross_section as xs
+from ..operators import events as ev
 from ..operators import fundamentals as fm
 from ..operators import reports as rp
 from ..operators import timeseries as ts
 from ..operators import universe as uv
 from ..operators.deliveries import delivery_restatements as _restatements
 from ..sources import store
-from ..sources.feeds import Feeds, table_path
+from ..sources.feeds import Feeds, finite_doubles, table_path
 from . import panel as pn
 from . import walk_forward as wf
 from .scoring import Scoring, score
@@ -134,6 +135,12 @@ def daily_price_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ts.daily_price_factors(f.clean_prices(), f.market())
 
 
+def market_model_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stock's market intercept, slope and residual measures at every month end."""
+    f = feeds(spark, sf_dir)
+    return ts.market_model_factors(f.clean_prices(), f.market())
+
+
 def month_end_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ts.month_end_prices(feeds(spark, sf_dir).clean_prices())
 
@@ -207,6 +214,13 @@ def piotroski_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return fm.piotroski_scores(*[f.fundamentals(n) for n in ("income_statements", "cash_flows", "balance_sheets")])
 
 
+def earnings_surprise_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Returns against the market after companies beat or missed their estimated earnings."""
+    f = feeds(spark, sf_dir)
+    reports = finite_doubles(f.raw("earnings_reports"))
+    return ev.surprise_drift(ev.surprises(reports, f.clean_prices(), f.market()))
+
+
 # Members and quarantine -----------------------------------------------------------
 
 
@@ -222,6 +236,11 @@ def member_sector_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return uv.member_sector_pairs(feeds(spark, sf_dir).members())
 
 
+def member_periods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """From when to when each symbol was listed under which company and sector."""
+    return uv.member_periods(feeds(spark, sf_dir).members())
+
+
 def symbol_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pn.quarantine(feeds(spark, sf_dir))
 

@@ -1,15 +1,17 @@
 """Structured Streaming consumers of landed price deliveries and member snapshots.
 
-Each stream keeps, in Spark's checkpointed state store, the best row per key seen so
-far (a ``max`` over a struct led by the version stamp), and emits only keys whose best
-row changed.  Every micro-batch of changes is written to its own ``batch=<id>`` folder;
-a retried batch overwrites its own folder, so a restart from the checkpoint neither
-loses nor double counts rows.  Readers fold the change folders with the same ``max``,
-which is associative, so the result does not depend on arrival order or batch sizes.
-
-* deliveries: best row per ``(symbol, date)`` by ``(retrieved_at, delivery_id)``; the
-  reader keeps the rows of each symbol's latest delivery, so dates only an older delivery
-  had are dropped, exactly as in the batch job;
+Every micro-batch is written to its own ``batch=<id>`` folder; a retried batch overwrites its
+own folder, so a restart from the checkpoint neither loses nor double counts rows.  Readers
+fold the folders with the ``max`` that reduced each batch, which is associative, so the result
+does not depend on arrival order or batch sizes.
+
+* deliveries: each batch is reduced to every symbol's latest delivery in it, and the reader
+  reduces the folders in the same way, so dates that only an older delivery had are dropped,
+  exactly as in the batch job.  The stream holds no state, however many symbols and days there are;
+
+The other streams keep, in Spark's checkpointed state store, the best row per key seen so far (a
+``max`` over a struct led by the version stamp), and emit only keys whose best row changed:
+
 * month ends: per ``(symbol, month)``, the last clean row of the newest delivery seen in
   that month; the reader keeps months of the symbol's latest delivery, so a restated
   delivery revises every month and months it lacks disappear;
@@ -19,27 +21,28 @@ which is associative, so the result does not depend on arrival order or batch si
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..functions import month_label
-from ..sources.feeds import finite_doubles
+from ..sources.feeds import finite_doubles, latest_price_deliveries
 
-_PRICE_VALUES = ("open", "high", "low", "close", "adj_close", "volume")
-
-
-def _batch_writer(sink: str) -> Callable[[DataFrame, int], None]:
+def _batch_writer(sink: str, reduce: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame, int], None]:
     def write(changes: DataFrame, batch_id: int) -> None:
-        changes.write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
+        (reduce(changes) if reduce else changes).write.mode("overwrite").parquet(f"{sink.rstrip('/')}/batch={batch_id}")
 
     return write
 
 
-def _run(agg: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = agg.writeStream.outputMode("update").foreachBatch(_batch_writer(sink))
+def _run(
+    rows: DataFrame, sink: str, checkpoint: str, available_now: bool, reduce: Callable[[DataFrame], DataFrame] | None = None
+) -> StreamingQuery:
+    writer = rows.writeStream.outputMode("update").foreachBatch(_batch_writer(sink, reduce))
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -61,51 +64,39 @@ def start_price_delivery_stream(
     files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Consume price files landing in ``source``; keep the best row per symbol and date."""
-    rows = _price_stream(spark, source, files_per_batch).where(F.col("date") >= F.lit(start).cast("date"))
-    best = F.max(F.struct("retrieved_at", "delivery_id", *_PRICE_VALUES)).alias("best")
-    return _run(rows.groupBy("symbol", "date").agg(best), sink, checkpoint, available_now)
-
-
-_BEST = "struct<retrieved_at:timestamp,delivery_id:bigint,open:double,high:double,low:double,close:double," \
-    "adj_close:double,volume:bigint>"
+    """Consume price files landing in ``source``; keep each symbol's latest delivery in every
+    batch.  A delivery may be split among batches."""
+    rows = _price_stream(spark, source, files_per_batch)
+    return _run(rows, sink, checkpoint, available_now, partial(latest_price_deliveries, start=start))
 
 
-def _price_changes(spark: SparkSession, sink: str, after: int | None = None) -> DataFrame:
-    """Best rows of the change folders, optionally only of batches after ``after``; the
-    batch filter prunes whole folders."""
-    changes = spark.read.schema(f"symbol string, date date, best {_BEST}, batch bigint").parquet(sink)
-    if after is not None:
-        changes = changes.where(F.col("batch") > F.lit(after))
-    return changes.select("symbol", "date", "best")
+def _written(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.schema(StructType([*schemas.PRICE_HISTORY.fields, StructField("batch", LongType())])).parquet(sink)
 
 
 def compact_price_delivery_sink(spark: SparkSession, sink: str, snapshot: str) -> int:
-    """Fold every change folder written so far into one table at ``snapshot`` (a new
-    path), so readers scan the snapshot plus newer batches instead of every batch ever
-    written.  Returns the last batch folded; change folders are left in place.
+    """Fold every folder written so far into one table at ``snapshot`` (a new path), so readers
+    scan the snapshot plus newer batches instead of every batch ever written.  Returns the last
+    batch folded; the folders are left in place.
     """
-    last = spark.read.schema("batch bigint").parquet(sink).agg(F.max("batch")).first()[0]
-    changes = spark.read.schema(f"symbol string, date date, best {_BEST}, batch bigint").parquet(sink)
-    folded = changes.where(F.col("batch") <= F.lit(last)).groupBy("symbol", "date").agg(F.max("best").alias("best"))
-    folded.withColumn("through_batch", F.lit(last).cast("long")).write.parquet(snapshot)
+    last = _written(spark, sink).agg(F.max("batch")).first()[0]
+    folded = latest_price_deliveries(_written(spark, sink).where(F.col("batch") <= F.lit(last)))
+    folded.withColumn("batch", F.lit(last).cast("bigint")).write.parquet(snapshot)
     return int(last)
 
 
 def read_price_delivery_stream(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
-    """Each symbol's latest delivery, one row per ``(symbol, date)``, from the change
-    folders of :func:`start_price_delivery_stream` (and a compacted ``snapshot``)."""
-    if snapshot is None:
-        changes = _price_changes(spark, sink)
-    else:
-        snap = spark.read.schema(f"symbol string, date date, best {_BEST}, through_batch bigint").parquet(snapshot)
-        through = snap.agg(F.max("through_batch")).first()[0]
-        changes = snap.select("symbol", "date", "best").unionByName(_price_changes(spark, sink, through))
-    rows = changes.groupBy("symbol", "date").agg(F.max("best").alias("best"))
-    key = F.struct("best.retrieved_at", "best.delivery_id")
-    latest = rows.groupBy("symbol").agg(F.max(key).alias("_latest"))
-    kept = rows.join(latest, "symbol").where(key == F.col("_latest"))
-    return kept.select("symbol", "date", *[f"best.{c}" for c in _PRICE_VALUES], "best.delivery_id", "best.retrieved_at")
+    """Each symbol's latest delivery, one row per ``(symbol, date)``, from the folders of
+    :func:`start_price_delivery_stream` (and a compacted ``snapshot``)."""
+    rows = _written(spark, sink)
+    if snapshot is not None:
+        folded = _written(spark, snapshot)
+        # a filter on the batch prunes whole folders
+        rows = folded.unionByName(rows.where(F.col("batch") > F.lit(folded.agg(F.max("batch")).first()[0])))
+    latest = latest_price_deliveries(rows.drop("batch"))
+    return latest.select(
+        "symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "delivery_id", "retrieved_at"
+    )
 
 
 def start_month_end_close_stream(

@@ -22,7 +22,7 @@ JOBS = (
     "quintile_spread_report", "sector_quintile_spreads", "factor_ic_report", "monthly_ic_series",
     "score_autocorrelation", "invest_list", "top_quintile_history", "top_quintile_turnover",
     "alpha_quintile_curves", "factor_quintile_curves", "factor_pair_correlations", "factor_coverage_by_month",
-    "approx_coverage_counts", "approx_quintile_breaks",
+    "approx_coverage_counts", "approx_quintile_breaks", "market_model_factors", "earnings_surprise_drift",
 )
 # Series with one row per month or per index day may be ordered in a single window.
 CALENDAR_SERIES = {"coverage_cutoff", "benchmark_curve", "top_quintile_turnover"}
