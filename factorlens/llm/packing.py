@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,10 @@ from .words import text_slices
 #: How the byte-pair vocabulary expects text to be split before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that is split off and encoded by itself.  The pattern looks ahead at the end of
+#: white space, and far longer runs overflow the stack of the tokeniser.
+LONG_SPACE = re.compile(r"(\s{100000})")
+
 GROUP_TOKENS = 4_000_000
 
 ROWS = (
@@ -65,7 +70,8 @@ def packed_tokens(
         for part in text_slices(batches, text, 4 << 20):
             for doc, value in zip(part.column(key).to_pylist(), part.column(text).to_pylist(), strict=True):
                 if value:
-                    group.append((doc, np.array(encoding.encode_ordinary(value), "<i4")))
+                    ids = [np.array(encoding.encode_ordinary(piece), "<i4") for piece in LONG_SPACE.split(value)]
+                    group.append((doc, np.concatenate(ids)))
                     size += len(group[-1][1])
                 if size >= GROUP_TOKENS:
                     yield from _rows(group, row_length, len(ranks))
