@@ -53,7 +53,10 @@ def linked_groups(links: DataFrame) -> DataFrame:
 
 
 def groups_of_similar(
-    keys: DataFrame, verify: Callable[[DataFrame], DataFrame], near: F.Column | None = None
+    keys: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    near: F.Column | None = None,
+    details: DataFrame | None = None,
 ) -> DataFrame:
     """Groups of nodes that are connected by verified links, without comparing all pairs.
 
@@ -65,7 +68,8 @@ def groups_of_similar(
     each copy.  Next come the other least nodes, where they are in another group.  Then nodes that are still in different
     groups are compared with each other.  So any two similar nodes with a common key end
     in one group, though most are never compared.  ``near`` is a cheap condition on ``l``
-    and ``r``, rows of ``keys``, that similar nodes meet.
+    and ``r``, rows of ``keys``, that similar nodes meet; it may also name the columns of
+    ``details``, which has one row for every ``node``.
     """
     heads = keys.groupBy("key").agg(F.min("node").alias("head"), F.max("node").alias("last"))
     shared = cut_lineage(keys.join(heads.where("head < last").drop("last"), "key"), "shared-keys")
@@ -89,6 +93,9 @@ def groups_of_similar(
         F.min_by("group", "node").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
     rows = cut_lineage(labelled.join(mixed.where("low < high").select("key", "main"), "key"), "mixed")
+    if details is not None:
+        _, needed = split_by_keys(details, "node", rows.select("node").distinct())
+        rows = cut_lineage(rows.join(needed, "node"), "detailed")
     once = (F.col("r.group") == F.col("r.main")) | (F.col("l.node") < F.col("r.node"))
     pairs = (
         rows.where("group <> main").alias("l")

@@ -10,7 +10,9 @@ words differ.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -33,10 +35,11 @@ SIMILARITY = 0.8
 SAMPLES = 32
 SAMPLED = 3
 
-#: Each sample also gives two bits of a sketch.  Sketches differ in 32 bits on average if
-#: documents have no runs in common, in 6 if they have four fifths, and then never in more
-#: than this.  So most documents that only share a common passage are not aligned.
-MOST_BITS = 24
+#: Longs of 64 bits that tell, for words hashed to as many places, whether a text has an odd
+#: number of them.  An edit changes two bits at most, so texts whose bits differ in more than
+#: twice the edits allowed need not be aligned.  That leaves out most documents of up to about
+#: a thousand words that only share a common passage, and never a similar pair.
+PARITIES = 16
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -51,13 +54,12 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     Copies are always found, and pairs with four fifths of their runs of five words in common
     practically always.  Scattered changes break more runs: in texts of 400 words, 90 % of
     pairs share a sample with a tenth of the words changed, 51 % with 15 % and 21 % with a
-    fifth.  If neither text is the least with the sample, the sketches have to be alike too,
-    which leaves 83, 35 and 9 %.
+    fifth.
     """
     kind = documents.schema[key].dataType.simpleString()
     sampled = cut_lineage(
         documents.select(F.col(key).alias("node"), F.col(text).alias("text")).mapInArrow(
-            _sampled, f"node {kind}, same binary, letters string, samples array<long>, sketch long"
+            _sampled, f"node {kind}, same binary, letters string, samples array<long>, parities array<long>"
         ),
         "samples",
     )
@@ -67,16 +69,25 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     of_copy = of_copy.select("node", F.coalesce("first", "node").alias("first"))
 
     distinct = of_copy.where("node = first").select("node").distinct()
-    keys = sampled.select("node", F.length("letters").alias("size"), "sketch", F.explode("samples").alias("key"))
+    keys = sampled.select("node", F.explode("samples").alias("key"))
     keys = cut_lineage(keys.join(distinct, "node", "left_semi"), "sample-keys")
-    near = (F.least("l.size", "r.size") >= SIMILARITY * F.greatest("l.size", "r.size")) & (
-        F.bit_count(F.col("l.sketch").bitwiseXOR(F.col("r.sketch"))) <= MOST_BITS
+    bits = [F.col("parities")[i].alias(f"bits{i}") for i in range(PARITIES)]
+    details = sampled.select("node", F.length("letters").alias("size"), *bits)
+    unlike = [F.bit_count(F.col(f"l.bits{i}").bitwiseXOR(F.col(f"r.bits{i}"))) for i in range(PARITIES)]
+    longer = F.greatest("l.size", "r.size")
+    near = (longer - F.least("l.size", "r.size") <= _most_edits(longer)) & (
+        reduce(operator.add, unlike) <= 2 * _most_edits(longer)
     )
-    groups = groups_of_similar(keys, lambda pairs: _aligned(pairs, sampled.select("node", "letters")), near)
+    groups = groups_of_similar(keys, lambda pairs: _aligned(pairs, sampled.select("node", "letters")), near, details)
     groups = groups.withColumnRenamed("node", "first")
     return of_copy.join(groups, "first", "left").select(F.col("node").alias(key), F.coalesce("group", "first").alias("class_id"))
 
 
+def _most_edits(words: F.Column) -> F.Column:
+    """The edits that similar texts have at most, if the longer has so many words."""
+    return F.floor((1 - SIMILARITY) * words + 1e-9).cast("int")
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose words align with few enough edits."""
     pairs = cut_lineage(pairs, "candidates")
@@ -84,9 +95,8 @@ def _aligned(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     _, needed = split_by_keys(texts, "node", nodes)
     needed = cut_lineage(needed, "candidate-texts")
     both = pairs.join(needed.toDF("a", "left_letters"), "a").join(needed.toDF("b", "right_letters"), "b")
-    edits = F.floor((1 - SIMILARITY) * F.greatest(F.length("left_letters"), F.length("right_letters")) + 1e-9).cast("int")
     return (
-        both.withColumn("most", edits)
+        both.withColumn("most", _most_edits(F.greatest(F.length("left_letters"), F.length("right_letters"))))
         .where(F.abs(F.length("left_letters") - F.length("right_letters")) <= F.col("most"))
         .where("levenshtein(left_letters, right_letters, most) >= 0")
         .select("a", "b")
@@ -100,16 +110,16 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, starts = window_hashes(hashes, bounds, SHINGLE)
         runs = _labelled(runs, owners(bounds)[starts])
         ends = np.searchsorted(starts, bounds)
-        samples, sketches = zip(*(_order_minhash(runs[a:b]) for a, b in zip(ends, ends[1:], strict=False)), strict=True)
+        samples = [_order_minhash(runs[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
         yield pa.RecordBatch.from_arrays(
             [
                 part.column("node"),
                 _digests(words, bounds),
                 _letters(hashes, bounds),
                 pa.array(samples, pa.list_(pa.int64())),
-                pa.array(np.array(sketches, np.uint64).view(np.int64)),
+                _parities(hashes, bounds),
             ],
-            ["node", "same", "letters", "samples", "sketch"],
+            ["node", "same", "letters", "samples", "parities"],
         )
 
 
@@ -128,15 +138,11 @@ def _labelled(runs: np.ndarray, owner: np.ndarray) -> np.ndarray:
 _FUNCTIONS = np.random.default_rng(5).integers(0, 2**64, SAMPLES, np.uint64) | np.uint64(1)
 
 
-_BITS = np.arange(0, 2 * SAMPLES, 2, np.uint64)
-
-
-def _order_minhash(runs: np.ndarray) -> tuple[np.ndarray, int]:
-    """For each hash function, one number for its lowest runs in text order; and a sketch of
-    two bits of each function's very lowest run."""
+def _order_minhash(runs: np.ndarray) -> np.ndarray:
+    """For each hash function, one number for its lowest runs in text order."""
     if len(runs) == 0:
-        return np.zeros(0, np.int64), 0
-    samples, least = [], []
+        return np.zeros(0, np.int64)
+    samples = []
     for functions in np.array_split(_FUNCTIONS, min(SAMPLES, 1 + len(runs) // 100_000)):  # long texts a few at a time
         ranked = runs * functions[:, None]
         if len(runs) > SAMPLED:
@@ -146,9 +152,17 @@ def _order_minhash(runs: np.ndarray) -> tuple[np.ndarray, int]:
         for column in ranked.T:
             sample = (sample ^ (column >> np.uint64(29)) ^ column) * np.uint64(0x9E3779B97F4A7C15)
         samples.append(sample)
-        least.append(ranked.min(axis=1))
-    bits = mixed(np.concatenate(least)) >> np.uint64(62)
-    return np.concatenate(samples).view(np.int64), int(np.bitwise_or.reduce(bits << _BITS))
+    return np.concatenate(samples).view(np.int64)
+
+
+def _parities(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """For each text, which of ``64 * PARITIES`` places its words fall into an odd number of times."""
+    places = 64 * PARITIES
+    at = (mixed(hashes) % np.uint64(places)).astype(np.int64) + owners(bounds) * places
+    counts = np.zeros((len(bounds) - 1) * places, np.uint8)
+    np.add.at(counts, at, 1)  # wraps at 256, which is even
+    bits = np.packbits(counts & 1, bitorder="little").view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(bounds)) * PARITIES, pa.int32()), pa.array(bits))
 
 
 def _digests(words: pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -199,6 +199,28 @@ def test_near_duplicates_need_four_fifths(spark):
     assert [found[i].class_id for i in range(4)] == [0, 0, 0, 3]
 
 
+def test_parities_never_exclude_similar_texts():
+    """One edit changes two of the bits at most, so twice the edits bound them."""
+    from factorlens.llm.near_duplicates import PARITIES, _parities
+
+    draw = np.random.default_rng(2)
+    for length in (5, 60, 400, 3000):
+        words = draw.integers(0, 2**63, length).astype(np.uint64)
+        words[length // 2 :] = words[: length - length // 2]  # repeated words
+        for edits in (1, length // 10, length // 5):
+            changed = list(words)
+            for _ in range(edits):
+                at, kind = draw.integers(len(changed)), draw.integers(3)
+                if kind == 0:
+                    del changed[at]
+                else:
+                    changed[at : at + kind - 1] = [np.uint64(draw.integers(2**63))]
+            bounds = np.array([0, length, length + len(changed)])
+            a, b = _parities(np.concatenate([words, np.array(changed, np.uint64)]), bounds).to_pylist()
+            assert len(a) == PARITIES
+            assert sum(((x ^ y) & (2**64 - 1)).bit_count() for x, y in zip(a, b, strict=True)) <= 2 * edits
+
+
 def test_mix(documents):
     rows = mixed_documents(documents, word_count(F.col("text"))).collect()
     sizes = {s: sum(len(spaced(t)) for i, t in enumerate(texts()) if i % 3 == j) for j, s in enumerate(["a", "b", None])}
@@ -242,6 +264,22 @@ def test_packed_tokens_round_trip(documents):
         assert encoding.decode(ids) == (text or "")
 
 
+def test_long_white_space_is_packed(spark):
+    """Runs of white space that the tokeniser can't take in one piece."""
+    from factorlens.llm import packing
+
+    long = [" " * 1_000_000, "a" + " \n" * 500_000 + "b", "\u3000" * 250_000 + "end"]
+    rows = packed_tokens(spark.createDataFrame(list(enumerate(long)), "doc_id long, text string")).collect()
+    pieces = [
+        (doc, at, np.frombuffer(row.tokens, "<i4")[start:end].tolist())
+        for row in rows
+        for doc, at, start, end in zip(row.doc_ids, row.doc_offsets, row.segment_ends, row.segment_ends[1:], strict=False)
+    ]
+    encoding = _encoding(packing.SPLIT_PATTERN)
+    for i, text in enumerate(long):
+        assert encoding.decode([x for doc, _, part in sorted(pieces) if doc == i for x in part]) == text
+
+
 def _encoding(pattern):
     import base64
     import os
