@@ -328,6 +328,17 @@ def current_alpha_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wf.current_ranking(s.long, universe, _walk_forward(spark, sf_dir))
 
 
+def group_premia(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each score group adds to monthly returns with the other groups held equal."""
+    return wf.group_premia(_walk_forward(spark, sf_dir))
+
+
+def return_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every stock's return of the month ahead, forecast from what earlier months taught."""
+    s, universe = scoring(spark, sf_dir), uv.latest_universe(feeds(spark, sf_dir).members())
+    return wf.return_forecast(s.zscores, wf.latest_zscores(s.long, universe))
+
+
 # Panels stored by older installations ----------------------------------------------
 
 

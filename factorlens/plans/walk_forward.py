@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..catalog import group_labels
+from ..catalog import FACTOR_COLUMNS, group_labels, split_label
 from ..operators import cross_section as xs
+from ..operators import regression as rg
 from ..sources.store import cut_lineage
 
 
@@ -77,14 +78,56 @@ def backtest(scored: WalkForward) -> DataFrame:
     )
 
 
+def latest_zscores(long: DataFrame, universe: DataFrame) -> DataFrame:
+    """Sector z-scores of the panel's latest month, whose returns are not known yet."""
+    now = long.where(F.col("date") == long.agg(F.max("date")).scalar())
+    return xs.zscore(xs.attach_universe(xs.with_labels(now), universe))
+
+
+def group_premia(scored: WalkForward) -> DataFrame:
+    """Monthly premium of each group score with the others held equal, over the sectors that had
+    factor weights the month before."""
+    weighted = _a_month_later(scored.factor_weights, scored.dates)
+    weighted = weighted.select("date", F.col("sector").alias("_sector")).distinct()
+    scores = scored.group_scores.alias("g").join(
+        weighted.alias("w"),
+        (F.col("g.date") == F.col("w.date")) & F.col("g.sector").eqNullSafe(F.col("w._sector")),
+        "left_semi",
+    )
+    every = scored.group_scores.select("group").distinct()
+    return every.join(rg.monthly_premia(scores, group_labels()), "group", "left").withColumn(
+        "months", F.coalesce("months", F.lit(0))
+    )
+
+
+def return_forecast(zscores: DataFrame, latest: DataFrame) -> DataFrame:
+    """Each month's return of every stock against the average stock, forecast from its factors.
+
+    A month's coefficients are learnt from the months before it only.  ``latest`` has the
+    z-scores of the month whose returns are not known yet.
+    """
+    labels = [split_label(name) for name in FACTOR_COLUMNS]
+    known = cut_lineage(
+        rg.less_mean(
+            rg.label_values(zscores, labels, ["sector", "one_month_fwd"]).withColumn("x", rg.bounded_values()),
+            {"y": F.col("one_month_fwd")},
+        ).select("symbol", "date", "sector", "x", "y", "one_month_fwd"),
+        "factor-rows",
+    )
+    now = rg.label_values(latest, labels, ["sector"]).withColumn("x", rg.bounded_values())
+    coefficients = cut_lineage(rg.ridge_by_month(known, now, len(labels)), "forecast-coefficients")
+    new = now.join(known.select("date").distinct(), "date", "left_anti")
+    found = rg.forecasts(known.drop("y").unionByName(new, allowMissingColumns=True), coefficients)
+    return found.select("symbol", "date", "sector", "forecast", "one_month_fwd")
+
+
 def current_ranking(long: DataFrame, universe: DataFrame, scored: WalkForward) -> DataFrame:
     """Group scores, alpha and its quintile within the sector for every symbol with a factor
     value in the latest month, with the weights of the last month whose returns are known.
 
     Alpha is null in a sector without group weights.
     """
-    now = long.where(F.col("date") == long.agg(F.max("date")).scalar())
-    z = xs.zscore(xs.attach_universe(xs.with_labels(now), universe))
+    z = latest_zscores(long, universe)
     last = F.col("date") == scored.dates.agg(F.max("date")).scalar()
     company = ("name", "sector", "sub_sector")
     groups = xs.weighted_composite(
