@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.store import cut_lineage
+from .links import split_by_keys
 from .words import owners, plain_words, text_slices, window_hashes, word_hashes
 
 GRAM = 3
@@ -214,16 +216,37 @@ def _word_count(text: F.Column) -> F.Column:
 
 
 def _verified(spans: DataFrame, rows: DataFrame) -> DataFrame:
-    """The spans whose words, joined by spaces, are close enough to their template's."""
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), F.lit(0))
-    there = F.array_join(F.slice("words", F.col("first_word") + 1, F.col("last_word") - F.col("first_word") + 1), " ")
+    """The spans whose words, joined by spaces, are close enough to their template's.
+
+    Only texts with spans are shuffled, and each is taken apart once for all of them.
+    """
+    kinds = {field.name: field.dataType.simpleString() for field in spans.schema.fields}
+    span = ",".join(f"{name}:{kinds[name]}" for name in spans.columns if name != "key")
+    grouped = cut_lineage(
+        spans.groupBy("key").agg(F.collect_list(F.struct(*(c for c in spans.columns if c != "key"))).alias("spans")), "spans"
+    )
+    _, needed = split_by_keys(rows, "key", grouped.select("key"))
     longest = F.greatest(F.length("there"), F.length("wording"))
     return (
-        spans.join(rows, "key")
-        .withColumn("words", words)
-        .withColumn("there", there)
+        needed.join(grouped, "key")
+        .mapInArrow(_worded_spans, f"key {kinds['key']}, span struct<{span}>, there string")
+        .select("key", "span.*", "there")
         .withColumn("similarity", 1 - F.levenshtein("there", "wording") / longest)
         .where(F.col("similarity") >= F.when(F.col("size") >= LONG_TEMPLATE, LEAST_SIMILARITY).otherwise(1.0))
         .select("key", "template", "label", "copy", F.col("first_word").cast("long"), F.col("last_word").cast("long"), "similarity")
     )
+
+
+def _worded_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every span with the words that stand there."""
+    for part in text_slices(batches, "text", 4 << 20):
+        words, bounds = plain_words(part.column("text"))
+        spelled = words.to_pylist()
+        lists = part.column("spans")
+        owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+        spans = lists.flatten()
+        first, last = (spans.field(name).to_numpy() + bounds[owner] for name in ("first_word", "last_word"))
+        there = [" ".join(spelled[a : b + 1]) for a, b in zip(first.tolist(), last.tolist(), strict=True)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column("key").take(pa.array(owner)), spans, pa.array(there, pa.string())], ["key", "span", "there"]
+        )
