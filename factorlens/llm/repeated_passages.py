@@ -41,7 +41,7 @@ SLICE_BITS = 19
 TEXT_BYTES = 4 << 20
 
 #: Windows that a task marks at once.
-MARKED = 8_000_000
+MARKED = 3_000_000
 
 
 def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW) -> DataFrame:
