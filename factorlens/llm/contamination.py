@@ -42,6 +42,9 @@ NEAR_SPAN = 40
 
 INDEX = "doc_ids array<long>, doc_ends binary, words binary, word_ends binary, postings binary"
 
+#: Postings that are compared with windows at once.
+LISTED = 1_000_000
+
 
 def word_index(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The positional index of all words of ``text``, one row per block of documents.
@@ -218,7 +221,7 @@ def _lookup(row: tuple) -> pd.DataFrame:
     words, bounds = plain_words(pa.array(list(row.item_texts), pa.string()))
     spelled = np.array(words.to_pylist(), object)
     numbers = block.numbers(spelled)
-    starts, lengths, item = _phrases(block, numbers, bounds)
+    starts, lengths, exact = _phrases(block, numbers, bounds)
     hit = covered(starts, lengths, block.size)
     opens = hit & ~np.append(False, hit[:-1])
     heads = block.doc_starts[block.doc_starts < block.size]
@@ -228,7 +231,6 @@ def _lookup(row: tuple) -> pd.DataFrame:
     falls = np.append(np.flatnonzero(~hit), block.size)
     run_ends = np.minimum(falls[np.searchsorted(falls, run_starts)], block.doc_ends[doc])
 
-    exact = {*zip(block.doc_of(starts).tolist(), item.tolist(), strict=True)}
     counts = dict(zip(row.known_words, row.known_counts, strict=True))
     near = {*_neighbours(block, spelled, numbers, bounds, counts)} - exact
     out = pd.DataFrame({"doc_id": block.doc_ids, "n_words": block.doc_ends - block.doc_starts})
@@ -243,8 +245,15 @@ def _lookup(row: tuple) -> pd.DataFrame:
     return out
 
 
-def _phrases(block: Postings, numbers: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where windows of the items occur: start, length and item."""
+def _phrases(
+    block: Postings, numbers: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, set[tuple[int, int]]]:
+    """Where windows of the items occur, by start and length, and the pairs of a document and an
+    item that has a window there.
+
+    Equal windows are looked up once, and as many at a time as have ``LISTED`` postings of their
+    rarest words, so repetitive items and texts need no more memory than others.
+    """
     lengths = np.minimum(np.diff(bounds), WINDOW)
     counts = np.where(lengths > 0, np.diff(bounds) - lengths + 1, 0)
     item = np.repeat(np.arange(len(counts)), counts)
@@ -253,23 +262,43 @@ def _phrases(block: Postings, numbers: np.ndarray, bounds: np.ndarray) -> tuple[
     inside = place < lengths[item][:, None]
     terms = np.where(inside, numbers[np.minimum(first[:, None] + place, max(0, len(numbers) - 1))] if len(numbers) else -1, -1)
     possible = (terms >= 0).sum(1) == lengths[item]
-    terms, item, inside = terms[possible], item[possible], inside[possible]
-    if len(item) == 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), item
-    order = np.argsort(np.where(inside, block.sizes[terms], np.iinfo(np.int64).max), axis=1, kind="stable")
-    every = np.arange(len(item))
-    positions, window = block.listed(terms[every, order[:, 0]])
+    if not possible.any():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), set()
+    windows, which = np.unique(terms[possible], axis=0, return_inverse=True)
+    owned, owner = np.unique(np.stack([which.ravel(), item[possible]]), axis=1)
+    owned_from = np.searchsorted(owned, np.arange(len(windows) + 1))
+    lengths = (windows >= 0).sum(1)
+
+    rarest = np.argsort(np.where(windows >= 0, block.sizes[windows], np.iinfo(np.int64).max), axis=1, kind="stable")
+    group = np.cumsum(block.sizes[windows[np.arange(len(windows)), rarest[:, 0]]]) // LISTED
+    edges = np.flatnonzero(np.diff(group, prepend=-1, append=-1))
+    found, pairs = [], set()
+    for low, high in zip(edges, edges[1:], strict=False):
+        starts, window = _occurrences(block, windows[low:high], lengths[low:high], rarest[low:high])
+        window += low
+        found.append((starts, lengths[window]))
+        docs, there = np.unique(np.stack([block.doc_of(starts), window]), axis=1)
+        for doc, at in zip(docs.tolist(), there.tolist(), strict=True):
+            pairs.update((doc, i) for i in owner[owned_from[at] : owned_from[at + 1]].tolist())
+    return *(np.concatenate(column) for column in zip(*found, strict=True)), pairs
+
+
+def _occurrences(
+    block: Postings, windows: np.ndarray, lengths: np.ndarray, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each window occurs, from the postings of its rarest word on, and which it is."""
+    positions, window = block.listed(windows[np.arange(len(windows)), order[:, 0]])
     starts = positions - order[window, 0]
     for step in range(WINDOW):
         if step == 0:  # the whole window has to lie in one document
-            last = starts + lengths[item[window]] - 1
+            last = starts + lengths[window] - 1
             alive = (starts >= 0) & (last < block.size) & (block.doc_of(starts) == block.doc_of(last))
         else:
             at = order[window, step]
             wanted = starts + at
-            alive = ~inside[window, at] | block.stands_within(terms[window, at], wanted, wanted)
+            alive = (at >= lengths[window]) | block.stands_within(windows[window, at], wanted, wanted)
         starts, window = starts[alive], window[alive]
-    return starts, lengths[item[window]], item[window]
+    return starts, window
 
 
 def _neighbours(

@@ -374,3 +374,19 @@ def test_empty_tables(spark, documents):
     ]
     assert [frame.count() for frame in frames] == [0] * len(frames)
     assert contamination(documents, items).where("n_hit > 0").count() == 0
+
+
+def test_repetitive_items_and_texts(spark):
+    """Each of 1,600 equal windows would list all places of its word."""
+    rows = [(0, "a " * 20_000), (1, "a b " * 5_000), (2, "a " * 9 + "end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("x", "a " * 1_600), ("y", "A, " * 12), ("z", "b a " * 300)], "item_id string, text string")
+    found = by_id(contamination(docs, items))
+    assert [(found[i].n_hit, found[i]["items"]) for i in range(3)] == [(20_000, ["x", "y"]), (10_000, ["z"]), (0, [])]
+
+
+def test_many_license_phrases_in_one_text(spark):
+    text = "so cc by nc it is " * 10_000
+    found = license_scan(spark.createDataFrame([(1, text), (2, "none")], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert (found[0].n_phrases, found[0].first_word, found[0].last_word) == (10_000, 1, 6 * 9_999 + 1)
+    assert found[0].phrase_labels == ["cc-by-nc"] and found[1].n_phrases == 0
