@@ -58,7 +58,8 @@ def best_matches(
 
     chosen = rows.select("row", "vector").orderBy(F.xxhash64("row"), "row").limit(pivots).toArrow()
     centres = _lifted(integers(chosen["vector"], width, scale), longest)
-    placed = f"row long, vector {vectors.schema[vector].dataType.simpleString()}, cell int, distance double"
+    # cells are longs here and in the plan: keys of other types would not meet in one task
+    placed = f"row long, vector {vectors.schema[vector].dataType.simpleString()}, cell long, distance double"
     data = rows.mapInArrow(_cells(centres, width, scale, longest), placed)
     asked = rows.where("asks").mapInArrow(_cells(centres, width, scale, None), placed)
     plan, groups = _plan(_summary(data, len(centres)), _summary(asked, len(centres)), centres, k)
@@ -121,7 +122,7 @@ def _cells(
             distances = _distances(_lifted(integers(batch["vector"], width, scale), longest), centres)
             cells = distances.argmin(axis=1)
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], batch["vector"], pa.array(cells, pa.int32()), pa.array(distances.min(axis=1))],
+                [batch["row"], batch["vector"], pa.array(cells, pa.int64()), pa.array(distances.min(axis=1))],
                 ["row", "vector", "cell", "distance"],
             )
 

@@ -62,7 +62,15 @@ def ranked(anchor, rows):
     return sorted(((int(anchor[1] @ v), i) for i, v, *_ in rows if i != anchor[0]), key=lambda x: (-x[0], x[1]))
 
 
-def test_best_matches(table, small_blocks):
+@pytest.fixture
+def many_partitions(spark):
+    """Small tables otherwise end in one partition, where all groups meet."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_best_matches(table, small_blocks, many_partitions):
     rows = [(i, whole(v)) for i, v, _ in vectors() if whole(v) is not None]
     expected = {
         (anchor[0], rank, i, score)
@@ -84,7 +92,7 @@ def test_far_cells_are_left_out():
     assert groups.to_dict("list") == {"group": [0], "cell": [0]}
 
 
-def test_hard_negatives(table, small_blocks):
+def test_hard_negatives(table, small_blocks, many_partitions):
     rows = [(i, whole(v), label) for i, v, label in vectors() if whole(v) is not None and label is not None]
     labels = {i: label for i, _, label in rows}
     expected = set()
