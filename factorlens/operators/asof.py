@@ -10,6 +10,11 @@ one window ordered by ``(date, is_price_row)``.  Feed rows dated on a trading da
 before that day's price row, so they count as known on that day.  The whole alignment is
 one shuffle by symbol and one sort, however many feeds are stacked, and the work per task
 is bounded by one symbol's history.
+
+A value may become known after the date that it belongs to, as a quarter's figures do.  Its
+row is then dated by when it is known, and names the other date in ``BELONGS_TO``.  A row
+takes the value of the latest date that it belongs to among those known, so figures filed
+late don't replace those of a newer quarter.
 """
 
 from __future__ import annotations
@@ -23,6 +28,9 @@ from ..functions import running, series
 
 _PRICE_ROW = "_is_price_row"
 
+#: The optional column of feed rows with the date that their values belong to.
+BELONGS_TO = "belongs_to"
+
 
 def stack_feeds(daily: DataFrame, feeds: Sequence[DataFrame]) -> DataFrame:
     """Price rows and feed rows of each symbol in one frame, flagged by ``_is_price_row``.
@@ -47,16 +55,20 @@ def asof_fill(daily: DataFrame, feeds: Sequence[DataFrame], columns: Sequence[st
     if columns is None:
         seen: list[str] = []
         for feed in feeds:
-            seen += [c for c in feed.columns if c not in ("symbol", "date") and c not in seen]
+            seen += [c for c in feed.columns if c not in ("symbol", "date", BELONGS_TO) and c not in seen]
         columns = seen
     daily_cols = [c for c in daily.columns if c not in columns]
     spec = running(series(order=("date", _PRICE_ROW)))
     stacked = stack_feeds(daily, feeds)
-    filled = stacked.select(
-        *daily_cols,
-        _PRICE_ROW,
-        *[F.last(c, ignorenulls=True).over(spec).alias(c) for c in columns],
-    )
+    if BELONGS_TO in stacked.columns:
+        of = F.coalesce(BELONGS_TO, "date").alias("of")
+        filled = [
+            F.max(F.when(F.col(c).isNotNull(), F.struct(of, F.col(c).alias("value")))).over(spec)["value"].alias(c)
+            for c in columns
+        ]
+    else:
+        filled = [F.last(c, ignorenulls=True).over(spec).alias(c) for c in columns]
+    filled = stacked.select(*daily_cols, _PRICE_ROW, *filled)
     return filled.where(F.col(_PRICE_ROW)).drop(_PRICE_ROW)
 
 

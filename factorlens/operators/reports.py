@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from .. import catalog
-from ..functions import NOISE, percent_text, rolling, running
+from ..functions import NOISE, factor_labels, percent_text, rolling, running
 from .cross_section import XS, correlation, quintiles
 from .universe import latest_version
 
@@ -72,6 +72,40 @@ def factor_ic_report(scores: DataFrame) -> DataFrame:
     return ic.orderBy(F.abs("cor").desc_nulls_last(), "group", "factor")
 
 
+def lookahead_report(
+    panel: DataFrame, public: DataFrame, zscores: DataFrame, public_zscores: DataFrame, tolerance: float = 1e-9
+) -> DataFrame:
+    """How much of each factor's correlation with the next month's return came from figures
+    that were not public yet.
+
+    ``panel`` and ``public`` are monthly panels with the same rows, the latter of public
+    figures only.  One row per factor: how many values each has, in how many rows they differ,
+    and the pooled correlation with either panel's z-scores.
+    """
+    keys, labels = ["symbol", "date"], ["group", "factor"]
+    both = panel.select(*keys, *catalog.FACTOR_COLUMNS).alias("x").join(
+        public.select(*keys, *catalog.FACTOR_COLUMNS).alias("y"), keys, "full"
+    )
+
+    def counts(key: str) -> Column:
+        x, y = F.col(f"x.{key}"), F.col(f"y.{key}")
+        close = F.abs(x - y) <= tolerance * F.greatest(F.abs(x), F.abs(y))
+        changed = (x.isNotNull() | y.isNotNull()) & ~F.coalesce(close, F.lit(False))
+        return F.struct(
+            F.lit(key).alias("key"), F.count(x).alias("filled"), F.count(y).alias("filled_public"),
+            F.count_if(changed).alias("changed"),
+        )
+
+    # one row of 36 counts, also for empty panels
+    counted = both.agg(F.array(*map(counts, catalog.FACTOR_COLUMNS)).alias("factors")).select(F.inline("factors"))
+    group, factor = factor_labels("key")
+    return (
+        counted.select(group.alias("group"), factor.alias("factor"), "filled", "filled_public", "changed")
+        .join(correlation(zscores, labels, out="cor"), labels, "left")
+        .join(correlation(public_zscores, labels, out="cor_public"), labels, "left")
+    )
+
+
 def alpha_rows(scores: DataFrame) -> DataFrame:
     return scores.where((F.col("group") == ALPHA) & (F.col("factor") == ALPHA))
 

@@ -20,6 +20,7 @@ from .. import schemas
 from ..operators import cross_section as xs
 from ..operators import events as ev
 from ..operators import fundamentals as fm
+from ..operators import portfolio as pf
 from ..operators import reports as rp
 from ..operators import timeseries as ts
 from ..operators import universe as uv
@@ -28,7 +29,7 @@ from ..sources import store
 from ..sources.feeds import Feeds, finite_doubles, table_path
 from . import panel as pn
 from . import walk_forward as wf
-from .scoring import Scoring, score
+from .scoring import Scoring, score, standardised
 
 UTC = dt.timezone.utc
 # The run clock and calendar day of the landed snapshot.
@@ -70,6 +71,16 @@ def stored_panel(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Da
     return _reuse[k]
 
 
+def public_panel(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> DataFrame:
+    """The monthly panel with only what was public on each date, stored as a table of its own."""
+    k = _key(spark, "public panel", sf_dir, now)
+    if k not in _reuse:
+        f = feeds(spark, sf_dir)
+        panel = pn.monthly_factor_panel(f, now, published=pn.publication_dates(f))
+        _reuse[k] = store.cut_lineage(panel, "public-panel")
+    return _reuse[k]
+
+
 def scoring(spark: SparkSession, sf_dir: str, now: dt.datetime = NOW) -> Scoring:
     """The scoring run over the stored panel and the member history, built once."""
     k = _key(spark, "scoring", sf_dir, now)
@@ -328,6 +339,14 @@ def current_alpha_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
     return wf.current_ranking(s.long, universe, _walk_forward(spark, sf_dir))
 
 
+def minimum_risk_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each stock on the current buy list to hold for the least risk."""
+    ranking = current_alpha_ranking(spark, sf_dir).where("quintile = 5").select("symbol", "name", "sector", "alpha")
+    market = market_index_cache(spark, sf_dir)
+    stocks = pf.return_vectors(daily_returns(spark, sf_dir), market, ranking)
+    return pf.minimum_risk_weights(stocks).select("symbol", "name", "sector", "alpha", "daily_sd", "weight")
+
+
 def group_premia(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each score group adds to monthly returns with the other groups held equal."""
     return wf.group_premia(_walk_forward(spark, sf_dir))
@@ -391,6 +410,13 @@ def factor_ic_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.factor_ic_report(scoring(spark, sf_dir).scores)
 
 
+def filing_lookahead_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each factor's correlation with returns owes to figures that were not filed yet."""
+    public = public_panel(spark, sf_dir)
+    _, _, public_zscores = standardised(public, feeds(spark, sf_dir).members())
+    return rp.lookahead_report(stored_panel(spark, sf_dir), public, scoring(spark, sf_dir).zscores, public_zscores)
+
+
 def monthly_ic_series(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rp.monthly_ic_series(scoring(spark, sf_dir).scores)
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from .. import catalog, schemas
 from ..functions import month_label, safe_div
 from ..operators import fundamentals as fm
-from ..operators.asof import asof_fill, carry_forward
+from ..operators.asof import BELONGS_TO, asof_fill, carry_forward
 from ..operators.timeseries import daily_price_factors, last_of_month
 from ..operators.universe import stamp_snapshot, symbol_quarantine, without
 from ..sources.feeds import Feeds
@@ -93,6 +93,31 @@ def efficiency_columns() -> dict:
     }
 
 
+def publication_dates(feeds: Feeds) -> DataFrame:
+    """When each quarter (``symbol``, ``date``) was ``published``: once every statement there
+    is for it had been filed for the first time."""
+    filings = [
+        feeds.raw(name).select("symbol", "date", "filing_date", F.lit(name).alias("statement"))
+        for name in ("cash_flows", "balance_sheets", "income_statements")
+    ]
+    first = filings[0].union(filings[1]).union(filings[2]).groupBy("symbol", "date", "statement").agg(
+        F.min("filing_date").alias("filed")
+    )
+    return first.groupBy("symbol", "date").agg(F.max("filed").alias("published"))
+
+
+def _once_published(frames: list[DataFrame], published: DataFrame | None) -> list[DataFrame]:
+    """Rows of quarters, dated by when they were published; those that never were go."""
+    if published is None:
+        return frames
+    return [
+        frame.join(published, ["symbol", "date"])
+        .withColumns({BELONGS_TO: F.col("date"), "date": F.greatest("date", "published")})
+        .drop("published")
+        for frame in frames
+    ]
+
+
 def _restrict(frames: list[DataFrame], symbols: DataFrame | None) -> list[DataFrame]:
     if symbols is None:
         return frames
@@ -118,7 +143,9 @@ def asof_key_metrics(feeds: Feeds, daily: DataFrame) -> DataFrame:
     return asof_fill(daily.select("symbol", "date", "adj_close"), [km])
 
 
-def monthly_factors(feeds: Feeds, daily: DataFrame, symbols: DataFrame | None = None) -> DataFrame:
+def monthly_factors(
+    feeds: Feeds, daily: DataFrame, symbols: DataFrame | None = None, published: DataFrame | None = None
+) -> DataFrame:
     """All 36 factors on each symbol's last clean daily row of every month.
 
     Every factor takes the latest non-null value for its symbol dated on or before that
@@ -132,9 +159,13 @@ def monthly_factors(feeds: Feeds, daily: DataFrame, symbols: DataFrame | None =
 
     ``symbols``, when given, limits the feed rows to those symbols before they are
     stacked, so a partial rebuild windows only the rebuilt symbols' feeds.
+
+    With ``published``, the :func:`publication_dates`, the figures of a quarter count only
+    from the day on which they were public.
     """
     market = daily_price_factors(daily, feeds.market())
-    eff_frames = _restrict(efficiency_feeds(feeds), symbols)
+    *quarterly, employment = efficiency_feeds(feeds)
+    eff_frames = _restrict([*_once_published(quarterly, published), employment], symbols)
     eff_inputs = ["revenue", "total_stockholders_equity", "free_cash_flow", "employee_count"]
     on_days = asof_fill(market, eff_frames, [*catalog.MARKET_FACTORS, *eff_inputs])
     ratios = efficiency_columns()
@@ -153,10 +184,11 @@ def monthly_factors(feeds: Feeds, daily: DataFrame, symbols: DataFrame | None =
     )
     quality = fm.key_metric_measures(key_metrics)
     stm = statement_frame(feeds).drop("total_stockholders_equity", "free_cash_flow")
-    stacked = _restrict([km, ratio_feed, stm, est, quality] + yield_feeds(feeds)[:2], symbols)
+    quarterly = _once_published([km, ratio_feed, stm, quality], published)
+    stacked = _restrict([*quarterly, est, *yield_feeds(feeds)[:2]], symbols)
     fill: list[str] = []
     for frame in stacked:
-        fill += [c for c in frame.columns if c not in ("symbol", "date") and c not in fill]
+        fill += [c for c in frame.columns if c not in ("symbol", "date", BELONGS_TO) and c not in fill]
     filled = asof_fill(month_ends, stacked, fill)
     plain = {f: F.col(col) for f, (_, col) in catalog.RENAMED_COLUMNS.items()}
     plain.update({f: F.col(col) for f, col in catalog.ESTIMATE_FACTORS.items()})
@@ -165,15 +197,18 @@ def monthly_factors(feeds: Feeds, daily: DataFrame, symbols: DataFrame | None =
     return filled.select("symbol", month_label("date").alias("date"), "adj_close", *exprs)
 
 
-def monthly_factor_panel(feeds: Feeds, now: dt.datetime, excluded: DataFrame | None = None) -> DataFrame:
+def monthly_factor_panel(
+    feeds: Feeds, now: dt.datetime, excluded: DataFrame | None = None, published: DataFrame | None = None
+) -> DataFrame:
     """The monthly panel of every priced, unquarantined symbol, stamped with ``now``.
 
-    ``excluded`` lists symbols to leave out (default: the run's quarantine).
+    ``excluded`` lists symbols to leave out (default: the run's quarantine).  With
+    ``published`` it holds only what was public, as in :func:`monthly_factors`.
     """
     if excluded is None:
         excluded = quarantine(feeds)
     daily = without(feeds.clean_prices(), excluded)
-    monthly = monthly_factors(feeds, daily)
+    monthly = monthly_factors(feeds, daily, published=published)
     return stamp_snapshot(monthly, now).select(*schemas.PANEL_COLUMNS)
 
 

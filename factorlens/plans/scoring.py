@@ -16,6 +16,7 @@ recomputing the panel.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,14 +41,21 @@ class Scoring:
     scores: DataFrame
 
 
+def standardised(
+    panel: DataFrame, members: DataFrame, keep: Callable[[DataFrame, str], DataFrame] = cut_lineage
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The long panel, its coverage by month, and its z-scores."""
+    long = keep(xs.factor_long_panel(panel), "long-panel")
+    coverage = xs.coverage_cutoff(xs.coverage_counts(long))
+    return long, coverage, keep(xs.sector_zscores(long, latest_universe(members), coverage), "zscores")
+
+
 def score(panel: DataFrame, members: DataFrame, checkpoint: bool = True) -> Scoring:
     """Run the scoring chain on a stored panel and the member history."""
     def keep(df: DataFrame, label: str) -> DataFrame:
         return cut_lineage(df, label) if checkpoint else df
 
-    long = keep(xs.factor_long_panel(panel), "long-panel")
-    coverage = xs.coverage_cutoff(xs.coverage_counts(long))
-    zs = keep(xs.sector_zscores(long, latest_universe(members), coverage), "zscores")
+    long, coverage, zs = standardised(panel, members, keep)
     fic = xs.factor_ic(zs)
     fw = xs.factor_weights(fic)
     groups = keep(xs.group_scores(zs, fw), "group-scores")

@@ -105,10 +105,9 @@ def combine(scores, w, match, by):
     return first.join(out).reset_index()
 
 
-@pytest.fixture(scope="module")
-def expected_scores(spark, folder, expected_panel):
-    sf = data_dir(folder)
-    panel = expected_panel.sort_values(["symbol", "date"]).copy()
+def standardised(spark, sf: str, panel: pd.DataFrame) -> pd.DataFrame:
+    """Sector z-scores with a known return, up to the last month whose coverage did not fall."""
+    panel = panel.sort_values(["symbol", "date"]).copy()
     panel["one_month_fwd"] = panel.groupby("symbol").adj_close.shift(-1) / panel.adj_close - 1
     long = panel.melt(["date", "symbol", "adj_close", "one_month_fwd"], list(catalog.FACTOR_COLUMNS), "key", "value")
     long = long.dropna(subset=["value"])
@@ -125,7 +124,13 @@ def expected_scores(spark, folder, expected_panel):
     g = long.groupby(xs, dropna=False).value
     mean, sd = g.transform("mean"), g.transform(lambda s: s.std(ddof=1))
     long["z_score"] = np.where(sd >= NOISE, (long.value - mean) / sd, np.nan)
-    z = long[long.one_month_fwd.notna() & ((cutoff is None) | (long.date <= cutoff))].copy()
+    return long[long.one_month_fwd.notna() & ((cutoff is None) | (long.date <= cutoff))].copy()
+
+
+@pytest.fixture(scope="module")
+def expected_scores(spark, folder, expected_panel):
+    z = standardised(spark, data_dir(folder), expected_panel)
+    xs = ["date", "sector", "group", "factor"]
     fic = z.groupby(xs, dropna=False).apply(lambda d: corr(d.z_score, d.one_month_fwd), include_groups=False)
     fic = fic.rename("ic").reset_index()
     fw = weights(fic, ["sector", "group", "factor"], ["sector", "group", "date"])
@@ -143,3 +148,81 @@ def expected_scores(spark, folder, expected_panel):
 def test_scores_match_pandas(spark, folder, expected_scores):
     got = pdf(jobs.complete_scores(spark, data_dir(folder)))
     assert_same_rows(got, expected_scores, rtol=1e-6, atol=1e-8)
+
+
+@pytest.fixture(scope="module")
+def expected_public_panel(spark, folder, expected_panel):
+    """The panel with quarterly figures looked up among those filed by each day, one by one."""
+    sf = data_dir(folder)
+    f = Feeds(spark, sf)
+    filed = pd.concat([
+        pdf(f.raw(name)).groupby(["symbol", "date"]).filing_date.min().rename(name)
+        for name in ("cash_flows", "balance_sheets", "income_statements")
+    ], axis=1).apply(pd.to_datetime).max(axis=1).rename("filed").reset_index()
+    prices = pdf(f.clean_prices())
+    daily = prices[prices.symbol.isin(expected_panel.symbol)].sort_values(["symbol", "date"]).reset_index(drop=True)
+
+    def latest_public(days: pd.DataFrame, source: pd.DataFrame, column: str) -> pd.Series:
+        known = source[["symbol", "date", column]].dropna().merge(filed, on=["symbol", "date"]).sort_values("date")
+        quarters = dict(list(known.groupby("symbol")))
+        found = np.full(len(days), np.nan)
+        for i, (symbol, day) in enumerate(zip(days.symbol, days.date, strict=True)):
+            if symbol in quarters:
+                rows = quarters[symbol]
+                public = rows[column].to_numpy()[((rows.date <= day) & (rows.filed <= day)).to_numpy()]
+                found[i] = public[-1] if len(public) else np.nan
+        return pd.Series(found, days.index)
+
+    key_metrics, ratios = pdf(f.fundamentals("key_metrics")), pdf(f.fundamentals("ratios"))
+    statements, income = pdf(jobs.statement_measures(spark, sf)), pdf(f.fundamentals("income_statements"))
+    quality = pdf(jobs.key_metric_measures(spark, sf))
+    month = daily.date.dt.to_period("M")
+    last = daily.groupby(["symbol", month]).tail(1).copy()
+    values = {}
+    for factor, (feed, column) in catalog.RENAMED_COLUMNS.items():
+        values[factor] = latest_public(last, key_metrics if feed == "key_metrics" else ratios, column)
+    for factor, column in catalog.YIELD_INPUTS.items():
+        if column in key_metrics:
+            values[factor] = latest_public(last, key_metrics, column) / last.adj_close
+    for source, factors in ((statements, catalog.STATEMENT_FACTORS), (quality, catalog.QUALITY_FACTORS)):
+        values |= {factor: latest_public(last, source, factor) for factor in factors}
+    equity = latest_public(daily, statements, "total_stockholders_equity").replace(0, np.nan)
+    cash = latest_public(daily, statements, "free_cash_flow")
+    heads = carry(daily, pdf(f.employment()), "employee_count").astype(float).replace(0, np.nan)
+    for factor, ratio in (
+        ("efficiency_equity_turnover", latest_public(daily, income, "revenue") / equity),
+        ("efficiency_cash_flow_employee", cash / heads),
+    ):
+        values[factor] = ratio.groupby(daily.symbol).ffill().loc[last.index]
+    last = last.assign(**values, date=(month.loc[last.index] + 1).dt.to_timestamp())
+    others = [c for c in expected_panel.columns if c not in values and c != "adj_close"]
+    return last.merge(expected_panel[others], on=["symbol", "date"])[expected_panel.columns]
+
+
+def test_public_panel_matches_pandas(spark, folder, expected_public_panel):
+    got = pdf(jobs.public_panel(spark, data_dir(folder)))[list(expected_public_panel.columns)]
+    assert_same_rows(got, expected_public_panel, rtol=1e-7)
+
+
+def test_filing_lookahead_report(spark, folder, expected_panel, expected_public_panel):
+    sf, keys = data_dir(folder), ["symbol", "date"]
+    x, y = (p.set_index(keys)[list(catalog.FACTOR_COLUMNS)].sort_index() for p in (expected_panel, expected_public_panel))
+    same = (x.isna() & y.isna()) | np.isclose(x, y, rtol=1e-9, atol=0)
+    cors = [
+        standardised(spark, sf, panel).groupby(["group", "factor"]).apply(
+            lambda d: corr(d.z_score, d.one_month_fwd), include_groups=False)
+        for panel in (expected_panel, expected_public_panel)
+    ]
+    labels = [catalog.split_label(c) for c in catalog.FACTOR_COLUMNS]
+    expected = pd.DataFrame({
+        "group": [group for group, _ in labels],
+        "factor": [factor for _, factor in labels],
+        "filled": x.notna().sum().to_numpy(),
+        "filled_public": y.notna().sum().to_numpy(),
+        "changed": (~same).sum().to_numpy(),
+        "cor": [cors[0].get(label, np.nan) for label in labels],
+        "cor_public": [cors[1].get(label, np.nan) for label in labels],
+    })
+    # market factors are not taken from filings
+    expected.loc[expected.group == "Market", "changed"] = 0
+    assert_same_rows(pdf(jobs.filing_lookahead_report(spark, sf)), expected)
