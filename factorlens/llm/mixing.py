@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from ..sources.store import cut_lineage
 
-#: Parts into which the seeded order divides each source.  Only the part in which the
-#: selection ends is sorted, so no task ever holds a whole source.
-PARTS = 1024
+#: Parts into which the seeded order divides each source.  Their sizes are a small table for
+#: any source, and only the part in which the selection ends is sorted: a millionth of it.
+PARTS = 1 << 20
 
 
 def source_targets(sources: DataFrame, share: float, most_repeats: float) -> DataFrame:
