@@ -118,29 +118,30 @@ def _once_published(frames: list[DataFrame], published: DataFrame | None) -> lis
     ]
 
 
-def _restrict(frames: list[DataFrame], symbols: DataFrame | None) -> list[DataFrame]:
-    if symbols is None:
-        return frames
-    return [f.join(symbols, "symbol", "left_semi") for f in frames]
+def _restrict(feeds: Feeds, frames: list[DataFrame], symbols: DataFrame | None) -> list[DataFrame]:
+    """The rows of the listed symbols, divided like the prices."""
+    if symbols is not None:
+        frames = [f.join(symbols, "symbol", "left_semi") for f in frames]
+    return [feeds.by_symbol(f) for f in frames]
 
 
 def price_yields(feeds: Feeds, daily: DataFrame) -> DataFrame:
     """The eight price yields on every clean daily row, from as-of per-share inputs."""
-    filled = asof_fill(daily.select("symbol", "date", "adj_close"), yield_feeds(feeds))
+    filled = asof_fill(daily.select("symbol", "date", "adj_close"), _restrict(feeds, yield_feeds(feeds), None))
     return filled.select("symbol", "date", *[e.alias(f) for f, e in yield_columns().items()])
 
 
 def efficiency_ratios(feeds: Feeds, daily: DataFrame) -> DataFrame:
     """Equity turnover and free cash flow per employee on every clean daily row; the
     operands may come from different dates."""
-    filled = asof_fill(daily.select("symbol", "date", "adj_close"), efficiency_feeds(feeds))
+    filled = asof_fill(daily.select("symbol", "date", "adj_close"), _restrict(feeds, efficiency_feeds(feeds), None))
     return filled.select("symbol", "date", *[e.alias(f) for f, e in efficiency_columns().items()])
 
 
 def asof_key_metrics(feeds: Feeds, daily: DataFrame) -> DataFrame:
     """Every clean daily row with the latest known value of each key-metrics column."""
     km = feeds.fundamentals("key_metrics").select("symbol", "date", *schemas.KEY_METRIC_VALUES)
-    return asof_fill(daily.select("symbol", "date", "adj_close"), [km])
+    return asof_fill(daily.select("symbol", "date", "adj_close"), [feeds.by_symbol(km)])
 
 
 def monthly_factors(
@@ -165,7 +166,7 @@ def monthly_factors(
     """
     market = daily_price_factors(daily, feeds.market())
     *quarterly, employment = efficiency_feeds(feeds)
-    eff_frames = _restrict([*_once_published(quarterly, published), employment], symbols)
+    eff_frames = _restrict(feeds, [*_once_published(quarterly, published), employment], symbols)
     eff_inputs = ["revenue", "total_stockholders_equity", "free_cash_flow", "employee_count"]
     on_days = asof_fill(market, eff_frames, [*catalog.MARKET_FACTORS, *eff_inputs])
     ratios = efficiency_columns()
@@ -185,7 +186,7 @@ def monthly_factors(
     quality = fm.key_metric_measures(key_metrics)
     stm = statement_frame(feeds).drop("total_stockholders_equity", "free_cash_flow")
     quarterly = _once_published([km, ratio_feed, stm, quality], published)
-    stacked = _restrict([*quarterly, est, *yield_feeds(feeds)[:2]], symbols)
+    stacked = _restrict(feeds, [*quarterly, est, *yield_feeds(feeds)[:2]], symbols)
     fill: list[str] = []
     for frame in stacked:
         fill += [c for c in frame.columns if c not in ("symbol", "date", BELONGS_TO) and c not in fill]
