@@ -5,7 +5,7 @@ A cross-section is the symbols sharing ``(date, sector, group, factor)``.  Stati
 cross-section are computed with ``groupBy`` aggregates (partial aggregation, so no task
 holds a whole cross-section) and joined back; the joined tables hold one row per
 cross-section, a count bounded by months x sectors x labels, never by the number of
-symbols, and adaptive execution broadcasts them at run time when they are small.  A null
+symbols, so they are broadcast and the scores stay where they are.  A null
 sector is one sector of its own everywhere, so joins on ``sector`` are null-safe.
 """
 
@@ -86,13 +86,14 @@ def attach_universe(long: DataFrame, universe: DataFrame) -> DataFrame:
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on ``keys`` where ``sector`` matches null to null; other keys are equi-keys."""
+    """Join on ``keys`` where ``sector`` matches null to null; other keys are equi-keys.
+    ``right`` has a row for each cross-section at most."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = None
     for k in keys:
         term = left[k].eqNullSafe(r[f"_r_{k}"]) if k == "sector" else left[k] == r[f"_r_{k}"]
         cond = term if cond is None else cond & term
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+    return left.join(F.broadcast(r), cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def zscore(df: DataFrame, partition: Sequence[str] = XS, value: str = "value", out: str = "z_score") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from factorlens import schemas
+from factorlens.operators import cross_section as xs
 from factorlens.operators.asof import asof_fill
 from factorlens.sources import feeds
 
@@ -29,3 +30,20 @@ def test_tasks_by_symbol_follow_the_delivered_rows(spark, scratch_dir, monkeypat
     filled = asof_fill(f.clean_prices(), [f.by_symbol(sales)])
     assert filled.rdd.getNumPartitions() == 30
     assert filled.where("sales = 5").count() == 4
+
+
+def test_scores_stay_in_place_to_meet_figures_of_their_cross_section(spark):
+    """Larger tables than those of a test are not broadcast unless that is asked for."""
+    values = spark.createDataFrame(
+        [("A", None, 1.0), ("B", None, 3.0), ("C", "x", 5.0)], "symbol string, sector string, value double"
+    ).withColumns({"date": F.lit("2024-01-01").cast("date"), "group": F.lit("g"), "factor": F.lit("f")})
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        scored = xs.zscore(values)
+        assert "SortMergeJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+        found = {row.symbol: row.z_score and round(row.z_score, 4) for row in scored.collect()}
+    finally:
+        spark.conf.set(key, before)
+    assert found == {"A": -0.7071, "B": 0.7071, "C": None}
