@@ -11,6 +11,7 @@ from collections import Counter
 from pydoc_data.topics import topics
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from factorlens.llm.packing import best_fit, packed_tokens
 from factorlens.llm.quality import good_documents, quality_report
 from factorlens.llm.repeated_passages import without_repeats
 from factorlens.llm.toxicity import ToxicityChain
+from factorlens.llm.words import text_slices
 
 #: Extra columns named like columns that the operations use themselves.
 SCHEMA = "doc_id long, text string, source string, key string, node long, size string, words string"
@@ -390,3 +392,11 @@ def test_many_license_phrases_in_one_text(spark):
     found = license_scan(spark.createDataFrame([(1, text), (2, "none")], "doc_id long, text string")).orderBy("doc_id").collect()
     assert (found[0].n_phrases, found[0].first_word, found[0].last_word) == (10_000, 1, 6 * 9_999 + 1)
     assert found[0].phrase_labels == ["cc-by-nc"] and found[1].n_phrases == 0
+
+
+def test_few_megabytes_of_text_are_taken_apart_at_once():
+    """Words take some 40 times the memory of their text."""
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 2_000] * 1_000 + [None]})
+    slices = list(text_slices([batch], "text"))
+    assert sum(part.num_rows for part in slices) == 1_001
+    assert max(part.num_rows for part in slices) * 10_000 <= 5 << 20
