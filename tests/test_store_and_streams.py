@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -292,3 +293,17 @@ def test_only_changed_feeds_are_cleaned_again(spark, scratch_dir, monkeypatch):
     spark.read.parquet(table_path(source, "ratios")).limit(3).write.mode("append").parquet(table_path(root, "ratios"))
     read()
     assert len(cleaned) == 3 and "quick_ratio" in cleaned[2]
+
+
+def test_a_stored_stage_leaves_no_shuffle_files(spark):
+    def shuffled():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {name for folder in folders for _, _, names in os.walk(folder) for name in names if name.startswith("shuffle_")}
+
+    before = shuffled()
+    stored = store.cut_lineage(spark.range(1000).repartition(4, "id"), "probe")
+    for _ in range(50):  # files are removed in the background
+        if left := shuffled() - before:
+            time.sleep(0.2)
+    assert not left
+    assert stored.count() == 1000
