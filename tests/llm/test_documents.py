@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from factorlens.llm.contamination import contamination
 from factorlens.llm.fuzzy_lines import repeated_lines, without_lines
 from factorlens.llm.licenses import NOTICES, license_scan
+from factorlens.llm.links import split_by_keys
 from factorlens.llm.mixing import mixed_documents, word_count
 from factorlens.llm.near_duplicates import near_duplicates
 from factorlens.llm.packing import best_fit, packed_tokens
 from factorlens.llm.quality import good_documents, quality_report
-from factorlens.llm.repeated_passages import without_repeats
+from factorlens.llm.repeated_passages import _unpacked, without_repeats
 from factorlens.llm.toxicity import ToxicityChain
 from factorlens.llm.words import text_slices
 
@@ -400,3 +401,16 @@ def test_few_megabytes_of_text_are_taken_apart_at_once():
     slices = list(text_slices([batch], "text"))
     assert sum(part.num_rows for part in slices) == 1_001
     assert max(part.num_rows for part in slices) * 10_000 <= 5 << 20
+
+
+def test_the_sketch_of_windows_leaves_room_in_a_task():
+    assert _unpacked({}).nbytes <= 64 << 20
+
+
+def test_rows_are_split_by_keys_without_python(spark):
+    rows = spark.range(1000).selectExpr("nullif(id, 7) as id", "id as text")
+    others, wanted = split_by_keys(rows, "id", spark.range(0, 1000, 100))
+    assert {row.id for row in wanted.collect()} >= set(range(0, 1000, 100))
+    assert wanted.count() < 20
+    assert sorted(row.text for row in others.union(wanted).collect()) == list(range(1000))
+    assert "InArrow" not in others._jdf.queryExecution().toString()
