@@ -13,12 +13,14 @@ One lazy plan for all symbols at once:
 
 Everything is partitioned by symbol.  A symbol's daily history is bounded by the trading
 calendar, so no task grows with the size of the universe; the stacked feed rows are
-already hash-partitioned by symbol, so the unions add no shuffle.
+already hash-partitioned by symbol, so the unions add no shuffle.  Month-end rows are shuffled
+once more, so that step 6 has tasks of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -118,23 +120,23 @@ def _once_published(frames: list[DataFrame], published: DataFrame | None) -> lis
     ]
 
 
-def _restrict(feeds: Feeds, frames: list[DataFrame], symbols: DataFrame | None) -> list[DataFrame]:
-    """The rows of the listed symbols, divided like the prices."""
+def _restrict(frames: list[DataFrame], symbols: DataFrame | None, divide: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+    """The rows of the listed symbols, divided like the rows that they are to meet."""
     if symbols is not None:
         frames = [f.join(symbols, "symbol", "left_semi") for f in frames]
-    return [feeds.by_symbol(f) for f in frames]
+    return [divide(f) for f in frames]
 
 
 def price_yields(feeds: Feeds, daily: DataFrame) -> DataFrame:
     """The eight price yields on every clean daily row, from as-of per-share inputs."""
-    filled = asof_fill(daily.select("symbol", "date", "adj_close"), _restrict(feeds, yield_feeds(feeds), None))
+    filled = asof_fill(daily.select("symbol", "date", "adj_close"), _restrict(yield_feeds(feeds), None, feeds.by_symbol))
     return filled.select("symbol", "date", *[e.alias(f) for f, e in yield_columns().items()])
 
 
 def efficiency_ratios(feeds: Feeds, daily: DataFrame) -> DataFrame:
     """Equity turnover and free cash flow per employee on every clean daily row; the
     operands may come from different dates."""
-    filled = asof_fill(daily.select("symbol", "date", "adj_close"), _restrict(feeds, efficiency_feeds(feeds), None))
+    filled = asof_fill(daily.select("symbol", "date", "adj_close"), _restrict(efficiency_feeds(feeds), None, feeds.by_symbol))
     return filled.select("symbol", "date", *[e.alias(f) for f, e in efficiency_columns().items()])
 
 
@@ -166,7 +168,7 @@ def monthly_factors(
     """
     market = daily_price_factors(daily, feeds.market())
     *quarterly, employment = efficiency_feeds(feeds)
-    eff_frames = _restrict(feeds, [*_once_published(quarterly, published), employment], symbols)
+    eff_frames = _restrict([*_once_published(quarterly, published), employment], symbols, feeds.by_symbol)
     eff_inputs = ["revenue", "total_stockholders_equity", "free_cash_flow", "employee_count"]
     on_days = asof_fill(market, eff_frames, [*catalog.MARKET_FACTORS, *eff_inputs])
     ratios = efficiency_columns()
@@ -175,7 +177,7 @@ def monthly_factors(
                        *[e.alias(f) for f, e in ratios.items()]),
         list(ratios),
     )
-    month_ends = last_of_month(on_days)
+    month_ends = feeds.months_by_symbol(last_of_month(on_days))
 
     key_metrics = feeds.fundamentals("key_metrics")
     km = key_metrics.select("symbol", "date", *_KEY_METRIC_INPUTS)
@@ -186,7 +188,7 @@ def monthly_factors(
     quality = fm.key_metric_measures(key_metrics)
     stm = statement_frame(feeds).drop("total_stockholders_equity", "free_cash_flow")
     quarterly = _once_published([km, ratio_feed, stm, quality], published)
-    stacked = _restrict(feeds, [*quarterly, est, *yield_feeds(feeds)[:2]], symbols)
+    stacked = _restrict([*quarterly, est, *yield_feeds(feeds)[:2]], symbols, feeds.months_by_symbol)
     fill: list[str] = []
     for frame in stacked:
         fill += [c for c in frame.columns if c not in ("symbol", "date", BELONGS_TO) and c not in fill]

@@ -52,3 +52,9 @@ def test_price_scan_reads_only_needed_columns(spark):
     for line in scans:
         read = re.search(r"ReadSchema: struct<([^>]*)>", line).group(1)
         assert "open" not in read and "volume" not in read and "high" not in read
+
+
+def test_work_on_month_ends_has_tasks_of_its_own(spark):
+    plan = plan_of(spark, "monthly_factor_panel")
+    parts = {int(n) for n in re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\), REPARTITION_BY_NUM", plan)}
+    assert parts == {8, 2}
