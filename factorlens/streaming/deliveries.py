@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import schemas
 from ..functions import month_label
-from ..sources.feeds import finite_doubles, latest_price_deliveries
+from ..sources.feeds import finite_doubles, latest_price_deliveries, symbol_tasks
 
 def _batch_writer(sink: str, reduce: Callable[[DataFrame], DataFrame] | None) -> Callable[[DataFrame, int], None]:
     def write(changes: DataFrame, batch_id: int) -> None:
@@ -80,7 +80,8 @@ def compact_price_delivery_sink(spark: SparkSession, sink: str, snapshot: str) -
     batch folded; the folders are left in place.
     """
     last = _written(spark, sink).agg(F.max("batch")).first()[0]
-    folded = latest_price_deliveries(_written(spark, sink).where(F.col("batch") <= F.lit(last)))
+    rows = _written(spark, sink).where(F.col("batch") <= F.lit(last))
+    folded = latest_price_deliveries(rows, tasks=symbol_tasks(rows))
     folded.withColumn("batch", F.lit(last).cast("bigint")).write.parquet(snapshot)
     return int(last)
 
@@ -93,7 +94,7 @@ def read_price_delivery_stream(spark: SparkSession, sink: str, snapshot: str | N
         folded = _written(spark, snapshot)
         # a filter on the batch prunes whole folders
         rows = folded.unionByName(rows.where(F.col("batch") > F.lit(folded.agg(F.max("batch")).first()[0])))
-    latest = latest_price_deliveries(rows.drop("batch"))
+    latest = latest_price_deliveries(rows.drop("batch"), tasks=symbol_tasks(rows))
     return latest.select(
         "symbol", "date", "open", "high", "low", "close", "adj_close", "volume", "delivery_id", "retrieved_at"
     )

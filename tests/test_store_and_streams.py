@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from factorlens import schemas
 from factorlens.operators.asof import asof_fill
 from factorlens.plans import jobs, refresh
-from factorlens.sources import store
+from factorlens.sources import feeds, store
 from factorlens.sources.feeds import Feeds, table_path
 from factorlens.streaming import deliveries as streams
 
@@ -209,6 +209,26 @@ def test_stale_refresh_rerun_changes_nothing(spark, scratch_dir):
     assert refreshed and refreshed <= members
 
 
+def test_older_deliveries_are_dropped_before_any_shuffle_of_prices(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to be broadcast
+    try:
+        prices = Feeds(spark, data_dir("sf0.001")).raw("price_history")
+        plan = feeds.latest_price_deliveries(prices)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_tasks_of_the_price_stream_reader_follow_the_rows(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(feeds, "TASK_ROWS", 100)
+    sink = os.path.join(scratch_dir, "sink")
+    prices = Feeds(spark, data_dir("sf0.001")).raw("price_history")
+    feeds.latest_price_deliveries(prices).limit(3000).write.parquet(f"{sink}/batch=0")
+    assert streams.read_price_delivery_stream(spark, sink).rdd.getNumPartitions() == 30
+
+
 def test_shared_folder_is_the_sessions_setting(spark):
     folder = store.shared_folder(spark)
     assert spark.conf.get("spark.checkpoint.dir") in folder
