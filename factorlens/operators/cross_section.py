@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from .. import catalog
 from ..functions import NOISE, clip_score, factor_labels, growth, rolling, series, sign, zero_noise
@@ -189,12 +190,16 @@ def weighted_composite(scores: DataFrame, weights: DataFrame, match: Sequence[st
                        carry: Sequence[str] = ()) -> DataFrame:
     """``sum(weight * clip(lvrb * z_score))`` per ``by`` over rows that have a weight and a
     z-score; 0, not null, when there are none.  ``carry`` columns are constant within
-    ``by`` and pass through."""
+    ``by`` and pass through.
+
+    Text among them is grouped by: Spark sorts all rows of a task to aggregate text, but adds
+    up numbers in a hash table, which holds the groups only."""
     j = _null_safe_join(scores, weights.select(*match, "weight", "lvrb"), match)
     term = F.col("weight") * clip_score(F.col("lvrb") * F.col("z_score"))
+    texts = [c for c in carry if c not in by and isinstance(scores.schema[c].dataType, StringType)]
     aggs = [F.coalesce(F.sum(term), F.lit(0.0)).alias("z_score")]
-    aggs += [F.first(c, ignorenulls=True).alias(c) for c in carry]
-    return j.groupBy(*by).agg(*aggs)
+    aggs += [F.first(c, ignorenulls=True).alias(c) for c in carry if c not in texts]
+    return j.groupBy(*by, *texts).agg(*aggs).select(*by, "z_score", *carry)
 
 
 def group_scores(zs: DataFrame, weights: DataFrame) -> DataFrame:
