@@ -170,8 +170,9 @@ def symbol_quarantine(
 
 
 def without(df: DataFrame, symbols: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose symbol is not listed in ``symbols``."""
-    return df.join(symbols.select("symbol").distinct(), "symbol", "left_anti")
+    """Rows of ``df`` whose symbol is not listed in ``symbols``.  The list has a short row for
+    each company at most and is broadcast, so the rows stay where they are."""
+    return df.join(F.broadcast(symbols.select("symbol").distinct()), "symbol", "left_anti")
 
 
 def only(df: DataFrame, symbols: DataFrame) -> DataFrame:

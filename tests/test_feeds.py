@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from factorlens import schemas
 from factorlens.operators import cross_section as xs
 from factorlens.operators.asof import asof_fill
+from factorlens.operators.timeseries import daily_price_factors
+from factorlens.operators.universe import without
 from factorlens.sources import feeds
 
 
@@ -47,3 +49,17 @@ def test_scores_stay_in_place_to_meet_figures_of_their_cross_section(spark):
     finally:
         spark.conf.set(key, before)
     assert found == {"A": -0.7071, "B": 0.7071, "C": None}
+
+
+def test_daily_prices_stay_in_place_to_meet_the_index_and_the_quarantine(spark):
+    prices = spark.range(3).selectExpr("string(id) symbol", "date'2020-01-01' date", "1.0D adj_close").repartition(5, "symbol")
+    index = spark.range(3).selectExpr("date_add(date'2020-01-01', int(id)) date", "1.0D adj_close")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = daily_price_factors(without(prices, spark.range(1).selectExpr("string(id) symbol")), index)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "hashpartitioning(date" not in plan
+    assert {r.symbol for r in found.collect()} == {"1", "2"}
