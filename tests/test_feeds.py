@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from factorlens import schemas
@@ -51,6 +53,12 @@ def test_scores_stay_in_place_to_meet_figures_of_their_cross_section(spark):
     assert found == {"A": -0.7071, "B": 0.7071, "C": None}
 
 
+def test_rows_of_a_delivery_are_reduced_without_sorting_them(spark):
+    prices = spark.createDataFrame([], schemas.PRICE_HISTORY)
+    plan = feeds.latest_price_deliveries(prices)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[symbol#\d+, delivery_id#\d+L\], functions=\[partial_max\(retrieved_at", plan)
+
+
 def test_daily_prices_stay_in_place_to_meet_the_index_and_the_quarantine(spark):
     prices = spark.range(3).selectExpr("string(id) symbol", "date'2020-01-01' date", "1.0D adj_close").repartition(5, "symbol")
     index = spark.range(3).selectExpr("date_add(date'2020-01-01', int(id)) date", "1.0D adj_close")
